@@ -30,17 +30,11 @@ def ascii_key(col: Column) -> Column:
 
 def grams(col: Column, n: int = GRAM) -> Column:
     """Every substring of `col` of length 1 to n (for blocking containment)."""
-    return F.flatten(
-        F.array(
-            *[
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(col) - F.lit(k - 1), F.lit(1))),
-                    lambda i, k=k: F.substring(col, i, k),
-                )
-                for k in range(1, n + 1)
-            ]
-        )
-    )
+    def of_length(k: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(col) - F.lit(k - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(col, i, k))
+
+    return F.flatten(F.array(*[of_length(k) for k in range(1, n + 1)]))
 
 
 def head_gram(col: Column, n: int = GRAM) -> Column:

@@ -829,3 +829,43 @@ SELECT CAST(year(checkin_date) AS INTEGER) AS year, status, COUNT(*) AS stays,
   CAST(ROUND(SUM(cleaning_fee_gross), 0) AS DECIMAL(14,0)) AS cleaning
 FROM {CUR} c WHERE source_system = 'guesty' AND year(checkin_date) BETWEEN 2022 AND 2027 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- reservation_export
+
+
+def reservation_export(cur: DataFrame, properties: DataFrame, guests: DataFrame) -> DataFrame:
+    """Every current reservation with property, guest and money columns, newest check-in first.
+
+    The final ordering is a range-partitioned sort, so the export stays
+    distributed and can be written as ordered part files.
+    """
+    p = properties.select(
+        F.col("id").alias("_pid"),
+        F.col("canonical_name").alias("property_name"),
+        F.col("city").alias("property_city"),
+        F.col("region").alias("property_region"),
+        "tipologia",
+        "bedrooms",
+        "max_guests",
+        F.col("current_tier").alias("tier"),
+    )
+    s = with_guest(cur, guests)
+    g = lookup(
+        s, guests, "guest_id", "reservation_id",
+        {"guest_bookings": "total_bookings", "is_vip": "is_vip"},
+    )
+    j = g.join(p, g["property_id"] == p["_pid"], "left")
+    return j.select(
+        "reservation_id", "source_system", "channel", "booked_at", "status", "checkin_date", "checkout_date",
+        "nights", "adults", "children", "pax", "gross_total", "cleaning_fee_gross", "channel_commission",
+        "channel_commission_pct", "net_stay", "pa_revenue_gross", "owner_share", "pa_commission_rate",
+        "property_name", "property_city", "property_region", "tipologia", "bedrooms", "max_guests", "tier",
+        "guest_name", "guest_email", "guest_phone", F.col("country_code").alias("guest_country"),
+        F.col("city").alias("guest_city"), "guest_bookings", "is_vip",
+    ).orderBy(F.col("checkin_date").desc(), F.col("reservation_id"))
+
+
+def run_reservation_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reservation_export(t.current, t.properties, t.guests)

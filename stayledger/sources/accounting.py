@@ -22,6 +22,7 @@ from stayledger.functions.cleanse import (
     sheet_date,
     trimmed,
 )
+from stayledger.operators.text_match import ascii_key, containment_pairs
 from stayledger.sources.sheets import cell, data_rows, is_number
 
 RR_DATE_FORMATS = ("yyyy-MM-dd", "d/M/yyyy")
@@ -290,3 +291,39 @@ SELECT file, row_no, category, 2026 AS year, CAST(month AS INTEGER) AS month,
        CAST(round(TRY_CAST(n AS DECIMAL(24,6)), 2) AS DECIMAL(12,2)) AS amount
 FROM d WHERE TRY_CAST(n AS DECIMAL(24,6)) IS NOT NULL AND n <> ''
 """
+
+
+# ---------------------------------------------------------------- property labels
+
+ALIAS_COLUMNS = ("display_name", "canonical_name", "building", "doc_unico_id", "rental_ready_id", "guesty_id")
+
+
+def property_aliases(properties: DataFrame, columns=ALIAS_COLUMNS) -> DataFrame:
+    """Normalised name and ID aliases; an alias shared by several properties belongs to the smallest id."""
+    a = properties.select("id", F.explode(F.array(*[ascii_key(F.col(c)) for c in columns])).alias("alias"))
+    a = a.filter(F.col("alias").isNotNull() & (F.col("alias") != ""))
+    return a.groupBy("alias").agg(F.min("id").alias("property_id"))
+
+
+def resolve_property_labels(history_rows: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each distinct property label of the history CSV resolved to a property.
+
+    Exact alias match first; otherwise the owner of the shortest alias that
+    contains the label or is contained in it (then smallest id).  Containment
+    candidates come from a gram-blocked equi-join, never a full product.
+    """
+    raw = F.col("rental_pk_as_float")
+    parts = F.split(raw, " - ", 2)
+    label = F.trim(F.when(F.size(parts) == 2, F.get(parts, 1)).otherwise(raw))
+    labels = history_rows.select(label.alias("label")).filter(F.col("label").isNotNull()).distinct()
+    labels = labels.withColumn("lk", ascii_key(F.col("label")))
+    aliases = property_aliases(properties)
+    exact = labels.join(aliases, labels["lk"] == aliases["alias"]).select(
+        "label", "property_id", F.lit("exact").alias("match_kind")
+    )
+    misses = labels.join(exact.select("label"), "label", "left_anti")
+    cand = containment_pairs(misses, "lk", aliases, "alias")
+    best = cand.groupBy("label").agg(F.min(F.struct(F.length("alias").alias("n"), "property_id")).alias("b"))
+    contains = best.select("label", F.col("b.property_id").alias("property_id"), F.lit("contains").alias("match_kind"))
+    matched = exact.unionByName(contains)
+    return labels.select("label").join(matched, "label", "left")

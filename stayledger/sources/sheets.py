@@ -102,7 +102,7 @@ WITH h(sheet, header_row) AS (VALUES ('Alojamentos', 2), ('Clientes', 2), ('Rese
 SELECT c.file, c.sheet, c.row_no, c.cells, CAST(len(c.cells) AS INTEGER) AS n_cells
 FROM sheet_cells c JOIN h USING (sheet)
 WHERE c.row_no > h.header_row
-  AND len(list_filter(c.cells, x -> x IS NOT NULL AND trim(x) <> '')) > 0
+  AND len(list_filter(c.cells, lambda x: x IS NOT NULL AND trim(x) <> '')) > 0
 """
 
 SHEET_HEADER_MAP_SQL = """

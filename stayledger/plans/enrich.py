@@ -112,11 +112,12 @@ def property_audit_diff(properties: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- revenue split
 
 
-def revenue_split(states: DataFrame, rate_default: str = DEFAULT_PA_RATE) -> DataFrame:
-    """Recompute net stay, split base, manager revenue and owner share (NULL parts as 0).
+def split_columns(rate_default: str = DEFAULT_PA_RATE) -> dict[str, Column]:
+    """Net stay, split base, manager revenue and owner share as column expressions.
 
-    Each result rounds to cents on its own, halves away from zero, so the two
-    shares may add to one cent more than the split.
+    NULL parts count as 0 and the rate defaults to 0.40.  Each result rounds to
+    cents on its own, halves away from zero, so the two shares may add to one
+    cent more than the split.
     """
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
@@ -124,14 +125,19 @@ def revenue_split(states: DataFrame, rate_default: str = DEFAULT_PA_RATE) -> Dat
     rate = F.coalesce(F.col("pa_commission_rate"), F.lit(rate_default).cast("decimal(5,4)"))
     net = F.round(z("gross_total") - z("vat_stay") - z("cleaning_fee_gross"), 2).cast("decimal(10,2)")
     split = F.round(net - z("channel_commission"), 2).cast("decimal(10,2)")
-    return states.select(
-        "id",
-        net.alias("net_stay"),
-        split.alias("liquido_split"),
-        F.round(split * rate, 2).cast("decimal(10,2)").alias("pa_revenue_gross"),
-        F.round(split * (F.lit(1) - rate), 2).cast("decimal(10,2)").alias("owner_share"),
-        rate.cast("decimal(5,4)").alias("pa_commission_rate"),
-    )
+    return {
+        "net_stay": net,
+        "liquido_split": split,
+        "pa_revenue_gross": F.round(split * rate, 2).cast("decimal(10,2)"),
+        "owner_share": F.round(split * (F.lit(1) - rate), 2).cast("decimal(10,2)"),
+        "pa_commission_rate": rate.cast("decimal(5,4)"),
+    }
+
+
+def revenue_split(states: DataFrame, rate_default: str = DEFAULT_PA_RATE) -> DataFrame:
+    """(id, net_stay, liquido_split, pa_revenue_gross, owner_share, pa_commission_rate) per state."""
+    cols = split_columns(rate_default)
+    return states.select("id", *[c.alias(n) for n, c in cols.items()])
 
 
 def revenue_split_backfill(states: DataFrame) -> DataFrame:

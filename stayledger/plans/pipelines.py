@@ -12,34 +12,17 @@ cluster is the shared folder named by `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import inspect
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.current import current_stays_full
-from stayledger.plans import dedupe, enrich, reports
-from stayledger.session import checkpoint_dir
+from stayledger.plans import dedupe, enrich, ingest, reports
+from stayledger.session import stage, work_folder
 from stayledger.sources import accounting
 from stayledger.sources.tables import Tables
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the session's checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` and read it back: a durable cut in the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def stable_id(*cols: Column) -> Column:
-    """A deterministic id from natural-key columns (retries give the same id)."""
-    return F.sha2(F.concat_ws("\u001f", *[c.cast("string") for c in cols]), 256).substr(1, 32)
-
-
 # ---------------------------------------------------------------- enrichment
 
 
@@ -148,100 +131,60 @@ def resolve_history_stays(history_rows: DataFrame, properties: DataFrame) -> Dat
     return stays.join(labels, "property_label", "left")
 
 
-def route_incoming_stays(incoming: DataFrame, reservations: DataFrame, cur: DataFrame, source: str = SOURCE) -> DataFrame:
-    """Route each incoming stay: `updated` when its source ID is known (as the header's own
-    ID or its cross-reference), `matched` when a stay of another source at the same
-    property lies within a day on both dates and has no ID from this source yet (one
-    incoming per target, nearest first), `skipped` without a property, else `inserted`."""
-    xref = {"rental_ready": "rr_source_id", "doc_unico": "doc_unico_source_id", "guesty": "guesty_source_id"}[source]
-    known = reservations.filter(F.col("source_system") == source).select(
-        F.col("source_id").alias("_sid"), F.col("id").alias("_known_id")
-    ).unionByName(
-        reservations.filter(F.col(xref).isNotNull()).select(F.col(xref).alias("_sid"), F.col("id").alias("_known_id"))
-    ).groupBy("_sid").agg(F.min("_known_id").alias("_known_id"))
-    s = incoming.join(known, incoming["source_id"] == known["_sid"], "left").drop("_sid")
-    open_new = s.filter(F.col("_known_id").isNull() & F.col("property_id").isNotNull())
-    targets = cur.filter((F.col("source_system") != source) & F.col(xref).isNull()).select(
-        F.col("reservation_id").alias("target_reservation_id"), "property_id",
-        F.col("checkin_date").alias("t_in"), F.col("checkout_date").alias("t_out"),
-    )
-    shifted = open_new.select(
-        "source_id", "property_id", "checkin_date", "checkout_date",
-        F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_d"),
-    ).withColumn("t_in", F.date_add("checkin_date", F.col("_d")))
-    pairs = shifted.join(targets, ["property_id", "t_in"]).filter(
-        F.abs(F.datediff("t_out", "checkout_date")) <= 1
-    ).select(
-        "source_id", "target_reservation_id",
-        (F.abs(F.col("_d")) + F.abs(F.datediff("t_out", "checkout_date"))).alias("distance"),
-    )
-    best = pairs.groupBy("source_id").agg(F.min(F.struct("distance", "target_reservation_id")).alias("b"))
-    won = best.groupBy(F.col("b.target_reservation_id").alias("target_reservation_id")).agg(
-        F.min(F.struct(F.col("b.distance").alias("distance"), "source_id")).alias("w")
-    ).select(F.col("w.source_id").alias("source_id"), F.col("target_reservation_id").alias("_matched_id"))
-    r = s.join(won, "source_id", "left")
-    outcome = (
-        F.when(F.col("_known_id").isNotNull(), "updated")
-        .when(F.col("property_id").isNull(), "skipped")
-        .when(F.col("_matched_id").isNotNull(), "matched")
-        .otherwise("inserted")
-    )
-    new_id = stable_id(F.lit(source), F.col("source_id"))
-    rid = F.coalesce(F.col("_known_id"), F.col("_matched_id"), F.when(F.col("property_id").isNotNull(), new_id))
-    return r.select("*", outcome.alias("outcome"), rid.alias("reservation_id")).drop("_known_id", "_matched_id")
-
-
-def routing_counts(routed: DataFrame) -> DataFrame:
-    return routed.groupBy("outcome").agg(F.count(F.lit(1)).alias("stays"))
-
-
 def run_ingest_stays_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     incoming = resolve_history_stays(t.history_rows, t.properties)
-    routed = route_incoming_stays(incoming, t.reservations, t.current)
+    routed = ingest.route_incoming_stays(incoming, t.reservations, t.current, SOURCE)
     return routed.select("source_id", "property_id", "checkin_date", "checkout_date", "outcome", "reservation_id")
 
 
 def history_import(history_rows: DataFrame, properties: DataFrame, contracts: DataFrame,
-                   reservations: DataFrame, states: DataFrame, now=None) -> dict[str, DataFrame]:
+                   reservations: DataFrame, states: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
     """Headers, states and routing for the booking-history CSV.
 
-    Each source ID is kept once; inserted stays get a header, every routed stay
-    with a property gets a new open state (the previous open state of an
-    updated stay closes at the new state's start).  The manager rate is frozen
-    from the contract in force at check-in, and the split follows it.
+    Each source ID is kept once; inserted stays get a header, and every routed
+    stay with a property gets a new open state starting at its booking time
+    (the open state of an updated or matched stay closes there).  The manager
+    rate is frozen from the contract in force at check-in and the split
+    follows it.  With `root`, the routed stays are written once and read back,
+    so headers and states do not each recompute the routing.
     """
     cur = current_stays_full(reservations, states)
-    routed = route_incoming_stays(resolve_history_stays(history_rows, properties), reservations, cur)
+    routed = ingest.route_incoming_stays(resolve_history_stays(history_rows, properties), reservations, cur, SOURCE)
+    if root is not None:
+        routed = stage(routed, f"{root}/routed")
     loadable = routed.filter(F.col("outcome") != "skipped")
-    rate = enrich.contract_rate_as_of(loadable, contracts)
-    s = loadable.join(rate, "reservation_id", "left")
+    rate = enrich.contract_rate_as_of(loadable, contracts).select(
+        "reservation_id", F.col("pa_commission_rate").alias("_rate")
+    )
+    s = loadable.join(rate, "reservation_id", "left").withColumn("pa_commission_rate", F.col("_rate")).drop("_rate")
     headers = s.filter(F.col("outcome") == "inserted").select(
         F.col("reservation_id").alias("id"), F.lit(None).cast("string").alias("entity_id"),
         F.lit(SOURCE).alias("source_system"), "source_id", "property_id", F.lit(None).cast("string").alias("guest_id"),
-        "channel", "booked_at", F.current_timestamp().alias("created_at"),
+        "channel", "booked_at", F.col("booked_at").alias("created_at"),
         F.col("source_id").alias("rr_source_id"), F.lit(None).cast("string").alias("doc_unico_source_id"),
         F.lit(None).cast("string").alias("guesty_source_id"),
     )
-    new_states = s.select(
-        F.abs(F.xxhash64(F.lit(SOURCE), "source_id", "booked_at")).alias("id"),
-        "reservation_id", "status", "checkin_date", "checkout_date",
+    split = enrich.split_columns()
+    new_states = s.withColumn("vat_stay", F.lit(0).cast("decimal(10,2)")).select(
+        ingest.state_id(SOURCE, F.col("source_id"), F.col("booked_at")).alias("id"),
+        "reservation_id", "outcome", "status", "checkin_date", "checkout_date",
         F.datediff("checkout_date", "checkin_date").alias("nights"),
-        "gross_total", F.lit(0).cast("decimal(10,2)").alias("vat_stay"),
-        "cleaning_fee_gross", "channel_commission", "pa_commission_rate",
+        "gross_total", "vat_stay", "cleaning_fee_gross", "channel_commission",
+        *[c.alias(n) for n, c in split.items()],
         F.col("booked_at").alias("effective_from"), F.lit(SOURCE).alias("source_system"),
     )
-    split = enrich.revenue_split(new_states.withColumn("pa_revenue_gross", F.lit(None)))
-    new_states = new_states.drop("pa_commission_rate").join(split, "id")
     return {"routed": routed, "headers": headers, "states": new_states}
 
 
 def run_rr_history_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """The states the history import appends, with their routing outcome."""
     t = Tables(spark, base_dir)
-    out = history_import(t.history_rows, t.properties, t.owner_contracts, t.reservations, t.reservation_states)
-    routed = out["routed"].select("reservation_id", "outcome")
-    return out["states"].join(routed, "reservation_id").select(
+    out = history_import(
+        t.history_rows, t.properties, t.owner_contracts, t.reservations, t.reservation_states,
+        root=work_folder(spark, "history-import"),
+    )
+    return out["states"].select(
         "reservation_id", "outcome", "status", "checkin_date", "checkout_date", "nights", "gross_total",
         "cleaning_fee_gross", "channel_commission", "net_stay", "liquido_split", "pa_revenue_gross", "owner_share",
         "pa_commission_rate", "effective_from",
@@ -265,18 +208,19 @@ def _report(name: str, cur: DataFrame, properties: DataFrame, guests: DataFrame)
     return fn(*[args[p] for p in params])
 
 
-def write_report_bundle(spark: SparkSession, base_dir: str, names, out_dir: str, fmt: str = "parquet") -> DataFrame:
+def write_report_tables(spark: SparkSession, reservations: DataFrame, states: DataFrame, properties: DataFrame,
+                        guests: DataFrame, out_dir: str, names=MASTER_EXPORT + MARKETING_REPORT,
+                        fmt: str = "parquet") -> DataFrame:
     """Write each named report as its own dataset from one persisted base of current stays.
 
     Returns one row per dataset with its path and row count.
     """
-    t = Tables(spark, base_dir)
-    cur = t.current.persist()
+    cur = current_stays_full(reservations, states).persist()
     rows = []
     try:
         for name in names:
             path = f"{out_dir.rstrip('/')}/{name}"
-            _report(name, cur, t.properties, t.guests).write.mode("overwrite").format(fmt).save(path)
+            _report(name, cur, properties, guests).write.mode("overwrite").format(fmt).save(path)
             rows.append((name, path))
     finally:
         cur.unpersist()
@@ -290,6 +234,12 @@ def write_report_bundle(spark: SparkSession, base_dir: str, names, out_dir: str,
     return index.join(counts, "dataset")
 
 
+def write_report_bundle(spark: SparkSession, base_dir: str, names, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write the named reports over the tables of a warehouse folder."""
+    t = Tables(spark, base_dir)
+    return write_report_tables(spark, t.reservations, t.reservation_states, t.properties, t.guests, out_dir, names, fmt)
+
+
 def run_master_export_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_report_bundle(spark, base_dir, MASTER_EXPORT, work_folder(spark, "master-export"))
 

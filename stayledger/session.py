@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job depends on; sizes are per-cluster knobs and are left to the caller.
 REQUIRED_CONF = {
@@ -19,6 +20,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A union does not claim its children's partitioning: with adaptive
+    # coalescing the children can end with different partition counts, and a
+    # join relying on the claim would then fail to line its inputs up.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -62,3 +67,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         current = tempfile.mkdtemp(prefix="stayledger-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(current)
     return current
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` and read it back: a durable cut in the lineage, so later steps
+    (and a retry after a lost executor) start from the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

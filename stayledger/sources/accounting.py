@@ -305,17 +305,14 @@ def property_aliases(properties: DataFrame, columns=ALIAS_COLUMNS) -> DataFrame:
     return a.groupBy("alias").agg(F.min("id").alias("property_id"))
 
 
-def resolve_property_labels(history_rows: DataFrame, properties: DataFrame) -> DataFrame:
-    """Each distinct property label of the history CSV resolved to a property.
+def resolve_labels(labels: DataFrame, properties: DataFrame) -> DataFrame:
+    """(label, property_id, match_kind) for each distinct non-NULL `label`.
 
     Exact alias match first; otherwise the owner of the shortest alias that
     contains the label or is contained in it (then smallest id).  Containment
     candidates come from a gram-blocked equi-join, never a full product.
     """
-    raw = F.col("rental_pk_as_float")
-    parts = F.split(raw, " - ", 2)
-    label = F.trim(F.when(F.size(parts) == 2, F.get(parts, 1)).otherwise(raw))
-    labels = history_rows.select(label.alias("label")).filter(F.col("label").isNotNull()).distinct()
+    labels = labels.select("label").filter(F.col("label").isNotNull()).distinct()
     labels = labels.withColumn("lk", ascii_key(F.col("label")))
     aliases = property_aliases(properties)
     exact = labels.join(aliases, labels["lk"] == aliases["alias"]).select(
@@ -327,3 +324,20 @@ def resolve_property_labels(history_rows: DataFrame, properties: DataFrame) -> D
     contains = best.select("label", F.col("b.property_id").alias("property_id"), F.lit("contains").alias("match_kind"))
     matched = exact.unionByName(contains)
     return labels.select("label").join(matched, "label", "left")
+
+
+def history_label(raw: Column) -> Column:
+    """The history CSV's property label: text after the first ' - ', else the whole value, trimmed."""
+    parts = F.split(raw, " - ", 2)
+    return F.trim(F.when(F.size(parts) == 2, F.get(parts, 1)).otherwise(raw))
+
+
+def resolve_property_labels(history_rows: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each distinct property label of the history CSV resolved to a property."""
+    labels = history_rows.select(history_label(F.col("rental_pk_as_float")).alias("label"))
+    return resolve_labels(labels, properties)
+
+
+def orphan_labels(resolved: DataFrame) -> DataFrame:
+    """One row: labels that resolved to no property."""
+    return resolved.agg(F.count_if(F.col("property_id").isNull()).alias("orphans"))

@@ -186,15 +186,28 @@ def legacy_guests_load(sheet_cells: DataFrame) -> DataFrame:
 LEGACY_REJECTS = ("missing_id", "missing_date", "bad_status", "year_gt_2030", "nights_gt_365")
 
 
+LEGACY_STAY_COLUMNS = (
+    "file", "row_no", "source_id", "property_ref", "status", "checkin_date", "checkout_date", "booked_at",
+    "adults", "children", "babies", "gross_total", "channel_commission", "reject_reason",
+)
+
+
 def legacy_stays_typed(sheet_cells: DataFrame) -> DataFrame:
     """Typed legacy stays with a reject reason (NULL for rows that load).
 
     Gross is the with-VAT total, else the without-VAT total, else 0.  A missing
     booking date defaults to midnight 14 days before check-in.
     """
+    return legacy_stay_rows(sheet_cells).select(*LEGACY_STAY_COLUMNS)
+
+
+def legacy_stay_rows(sheet_cells: DataFrame) -> DataFrame:
+    """As `legacy_stays_typed`, plus the client ID and the origin (booking channel) text."""
     rows = data_rows(sheet_cells, "Reservas").select(
         "file",
         "row_no",
+        trimmed(cell(4)).alias("client_id"),
+        trimmed(cell(17)).alias("origin"),
         trimmed(cell(2)).alias("source_id"),
         trimmed(cell(3)).alias("property_ref"),
         sheet_date(cell(6), is_number(6)).alias("booked_date"),
@@ -219,6 +232,8 @@ def legacy_stays_typed(sheet_cells: DataFrame) -> DataFrame:
     return rows.select(
         "file",
         "row_no",
+        "client_id",
+        "origin",
         "source_id",
         "property_ref",
         "status",

@@ -4,7 +4,8 @@ Spark's exact `percentile` keeps every distinct value of a group in one
 aggregation buffer, so a large group (the all-countries row, or a country
 holding a third of the stays) would land whole on one reducer.  Here the median
 is found in two passes: a histogram of unit-wide buckets locates the bucket
-holding the middle positions, then only that bucket's rows are ranked.
+holding the middle positions, then only that bucket's distinct values are
+ranked, weighted by their counts.
 """
 
 from __future__ import annotations
@@ -42,12 +43,18 @@ def exact_median(df: DataFrame, group: str, value: str, bucket_width: float = 1.
     ).filter(F.col("_lo_at").isNotNull() | F.col("_hi_at").isNotNull())
     # At most two buckets per group qualify, so the target list is as small as the
     # group list; adaptive execution broadcasts it once its measured size allows.
+    # Inside a target bucket rows collapse to (value, count) before ranking, so
+    # repeated values never pile up in one task: the window sees one row per
+    # distinct value.
     picked = v.join(targets, ["_g", "_b"], "inner")
-    rank = F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_v")) - 1
-    picked = picked.withColumn("_r", rank).filter(
-        (F.col("_r") == F.col("_lo_at")) | (F.col("_r") == F.col("_hi_at"))
-    )
-    return picked.groupBy("_g").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo_at"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_hi_at"), F.col("_v"))).alias("_vhi"),
+    vals = picked.groupBy("_g", "_b", "_lo_at", "_hi_at", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    vals = vals.withColumn("_end", F.sum("_c").over(upto)).withColumn("_start", F.col("_end") - F.col("_c"))
+
+    def holds(pos):
+        return (pos >= F.col("_start")) & (pos < F.col("_end"))
+
+    return vals.groupBy("_g").agg(
+        F.max(F.when(holds(F.col("_lo_at")), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(holds(F.col("_hi_at")), F.col("_v"))).alias("_vhi"),
     ).select(F.col("_g").alias(group), ((F.col("_vlo") + F.col("_vhi")) / 2).alias("median"))

@@ -20,6 +20,7 @@ from stayledger.functions.cleanse import (
     history_channel,
     int_truncated,
     sheet_date,
+    strip_ws,
     trimmed,
 )
 from stayledger.operators.text_match import ascii_key, containment_pairs
@@ -98,7 +99,7 @@ def rr_sheet_stays_typed(sheet_cells: DataFrame) -> DataFrame:
 def property_label(raw: Column) -> Column:
     """The text after the first ' - ' of a property cell, else the whole value, trimmed."""
     parts = F.split(raw, " - ", 2)
-    return trimmed(F.when(F.size(parts) == 2, F.get(parts, 1)).otherwise(raw))
+    return strip_ws(F.when(F.size(parts) == 2, F.get(parts, 1)).otherwise(raw))
 
 
 def history_screened(history_rows: DataFrame) -> DataFrame:
@@ -328,8 +329,7 @@ def resolve_labels(labels: DataFrame, properties: DataFrame) -> DataFrame:
 
 def history_label(raw: Column) -> Column:
     """The history CSV's property label: text after the first ' - ', else the whole value, trimmed."""
-    parts = F.split(raw, " - ", 2)
-    return F.trim(F.when(F.size(parts) == 2, F.get(parts, 1)).otherwise(raw))
+    return property_label(raw)
 
 
 def resolve_property_labels(history_rows: DataFrame, properties: DataFrame) -> DataFrame:

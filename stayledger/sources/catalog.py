@@ -1,0 +1,127 @@
+"""Cost catalogues from the operations workbook: the cleaning rate card, consumables
+per typology and laundry rates.
+
+Each returns the rows to load with `effective_from` set to the load date;
+closing earlier versions is `ledger.refresh_rate_card`.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stayledger.functions.cleanse import (
+    CLEANING_SERVICE_RULES,
+    classify_by_keyword,
+    clean_amount,
+    flag,
+    int_truncated,
+    tier_alias,
+    trimmed,
+)
+from stayledger.sources.sheets import cell, data_rows
+
+
+def _money(col: Column, precision: int = 8) -> Column:
+    return F.round(col, 2).try_cast(f"decimal({precision},2)")
+
+
+def load_cleaning_rates(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Master", header_row: int = 3) -> DataFrame:
+    """The tier x typology x service rate card.
+
+    Rows need a typology and a service text (tier banner rows have neither), a
+    known tier, a service that maps, and hours, staff and net cost; the other
+    costs default to 0.  A repeated (tier, typology, service) keeps its last row.
+    """
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+        "file", "row_no",
+        tier_alias(cell(1)).alias("tier"),
+        trimmed(cell(2)).alias("tipologia"),
+        clean_amount(cell(3)).alias("hours"),
+        int_truncated(cell(4)).alias("staff_count"),
+        clean_amount(cell(5)).alias("cost_net"),
+        clean_amount(cell(6)).alias("vat6"),
+        clean_amount(cell(7)).alias("vat23"),
+        flag(cell(8)).alias("has_laundry"),
+        clean_amount(cell(9)).alias("labor"),
+        clean_amount(cell(10)).alias("products"),
+        clean_amount(cell(11)).alias("transport"),
+        trimmed(cell(12)).alias("service_text"),
+    )
+    rows = rows.withColumn("service_type", classify_by_keyword(F.col("service_text"), CLEANING_SERVICE_RULES))
+    rows = rows.filter(
+        F.col("tipologia").isNotNull() & F.col("service_text").isNotNull() & F.col("tier").isNotNull()
+        & F.col("service_type").isNotNull() & F.col("hours").isNotNull() & F.col("staff_count").isNotNull()
+        & F.col("cost_net").isNotNull()
+    )
+    keys = ["tier", "tipologia", "service_type"]
+    vals = ["hours", "staff_count", "has_laundry", "labor", "products", "transport", "cost_net", "vat6", "vat23"]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*vals), F.struct("row_no", "file")).alias("r"))
+    z = F.lit(0)
+    return last.select(
+        *keys,
+        F.round("r.hours", 2).cast("decimal(4,2)").alias("hours"),
+        F.col("r.staff_count").cast("smallint").alias("staff_count"),
+        F.coalesce(F.col("r.has_laundry"), F.lit(False)).alias("has_laundry"),
+        _money(F.coalesce(F.col("r.labor"), z)).alias("labor_cost"),
+        _money(F.coalesce(F.col("r.products"), z)).alias("cleaning_products_cost"),
+        _money(F.coalesce(F.col("r.transport"), z)).alias("transport_cost"),
+        _money(F.col("r.cost_net")).alias("cost_net"),
+        _money(F.coalesce(F.col("r.vat6"), z)).alias("cost_with_vat_6"),
+        _money(F.coalesce(F.col("r.vat23"), z)).alias("cost_with_vat_23"),
+        F.lit(as_of).alias("effective_from"),
+        F.lit(None).cast("date").alias("effective_to"),
+    )
+
+
+def load_consumables(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Consumiveis", header_row: int = 3,
+                     first_column: int = 5) -> DataFrame:
+    """Consumables cost per booking for each typology column.
+
+    Each header from `first_column` on that starts with T is a typology (its
+    first line), with bathrooms from `<n> WC` (default 1).  Each column sums
+    its data rows, skipping section dividers and rows without an article;
+    totals above 0 are kept, rounded to cents.  Cells are exploded and joined
+    to the header columns, so the sum is an ordinary grouped aggregate.
+    """
+    heads = sheet_cells.filter((F.col("sheet") == sheet) & (F.col("row_no") == header_row)).select(
+        "file", F.posexplode("cells").alias("pos", "text")
+    ).select("file", (F.col("pos") + 1).alias("col"), trimmed(F.col("text")).alias("text"))
+    heads = heads.filter((F.col("col") >= first_column) & F.upper(F.col("text")).startswith("T")).select(
+        "file", "col",
+        F.trim(F.split_part(F.col("text"), F.lit("\n"), F.lit(1))).alias("tipologia"),
+        F.coalesce(F.regexp_substr(F.upper(F.col("text")), F.lit(r"\d+(?=\s*WC)")).cast("int"), F.lit(1)).alias("bathrooms"),
+    )
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select("file", "cells", trimmed(cell(1)).alias("article"))
+    rows = rows.filter(F.col("article").isNotNull() & ~F.col("article").startswith("──"))
+    vals = rows.select("file", F.posexplode("cells").alias("pos", "text")).select(
+        "file", (F.col("pos") + 1).alias("col"), clean_amount(F.col("text")).alias("v")
+    ).filter(F.col("v").isNotNull())
+    totals = vals.join(F.broadcast(heads), ["file", "col"]).groupBy("tipologia", "bathrooms").agg(F.sum("v").alias("t"))
+    return totals.filter(F.col("t") > 0).select(
+        "tipologia", "bathrooms", _money(F.col("t")).alias("cost_per_booking_net"),
+        F.lit(as_of).alias("effective_from"), F.lit(None).cast("date").alias("effective_to"),
+    )
+
+
+def load_laundry_rates(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Lavandaria", header_row: int = 4) -> DataFrame:
+    """Laundry rate per typology: needs weight and net cost; bedrooms and VAT prices default to 0."""
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+        trimmed(cell(1)).alias("tipologia"),
+        F.coalesce(int_truncated(cell(2)), F.lit(0)).alias("bedrooms"),
+        clean_amount(cell(3)).alias("kg"),
+        clean_amount(cell(4)).alias("net"),
+        clean_amount(cell(5)).alias("vat23"),
+        clean_amount(cell(6)).alias("vat6"),
+        trimmed(cell(7)).alias("notes"),
+    ).filter(F.col("tipologia").isNotNull() & F.col("kg").isNotNull() & F.col("net").isNotNull())
+    return rows.select(
+        "tipologia", "bedrooms",
+        F.round("kg", 2).cast("decimal(6,2)").alias("kg_roupa"),
+        _money(F.col("net")).alias("cost_net"),
+        _money(F.coalesce(F.col("vat6"), F.lit(0))).alias("cost_with_vat_6"),
+        _money(F.coalesce(F.col("vat23"), F.lit(0))).alias("cost_with_vat_23"),
+        F.lit(as_of).alias("effective_from"), F.lit(None).cast("date").alias("effective_to"), "notes",
+    )

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.cleanse import (
+    ACTIVITY_RULES,
     blank_city,
+    classify_by_keyword,
     clean_amount,
     country_exact,
     int_truncated,
+    legacy_channel,
     legacy_status,
     sheet_date,
     trimmed,
@@ -319,3 +322,89 @@ SELECT r.file, r.row_no, r.source_id,
 FROM r LEFT JOIN m ON m.k = r.lodge
 WHERE r.lodge IS NOT NULL AND r.date_text IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- laundry, expenses, experiences
+
+
+def load_laundry(sheet_cells: DataFrame, default_property_id: str, sheet: str = "Lavandaria",
+                 header_row: int = 3) -> DataFrame:
+    """Company laundry rows, all attached to one default property.
+
+    Needs a date and a total; the payment date is kept only when the paid flag
+    is YES.
+    """
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+        "file", "row_no",
+        sheet_date(cell(2), is_number(2)).alias("service_date"),
+        clean_amount(cell(6)).alias("unit_price"),
+        clean_amount(cell(7)).alias("total_paid"),
+        F.upper(trimmed(cell(8))).alias("_paid"),
+        sheet_date(cell(9), is_number(9)).alias("_paid_at"),
+        trimmed(cell(11)).alias("notes"),
+    ).filter(F.col("service_date").isNotNull() & F.col("total_paid").isNotNull())
+    return rows.select(
+        "file", "row_no", F.lit(default_property_id).alias("property_id"), "service_date",
+        _money(F.col("unit_price")).alias("unit_price"), _money(F.col("total_paid")).alias("total_paid"),
+        F.when(F.col("_paid") == "YES", F.col("_paid_at")).alias("paid_at"), "notes",
+    )
+
+
+def load_expenses(sheet_cells: DataFrame, properties: DataFrame, sheet: str = "Despesas",
+                  header_row: int = 3) -> DataFrame:
+    """Property expenses resolved by lodge name (NULL property for an orphan).
+
+    Needs lodge, date and gross; VAT is gross minus net; the category is the
+    upper-cased type, OTHER when blank; the payment date is kept on YES or SIM.
+    """
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+        "file", "row_no",
+        sheet_date(cell(2), is_number(2)).alias("expense_date"),
+        F.upper(trimmed(cell(3))).alias("lodge_key"),
+        F.upper(F.coalesce(trimmed(cell(4)), F.lit("OTHER"))).alias("category"),
+        trimmed(cell(8)).alias("supplier_name"),
+        clean_amount(cell(9)).alias("gross"),
+        clean_amount(cell(10)).alias("net"),
+        F.upper(trimmed(cell(11))).alias("_paid"),
+        sheet_date(cell(12), is_number(12)).alias("_paid_at"),
+        trimmed(cell(13)).alias("responsible_user"),
+        trimmed(cell(14)).alias("invoice_ref"),
+        trimmed(cell(15)).alias("description"),
+    ).filter(F.col("lodge_key").isNotNull() & F.col("expense_date").isNotNull() & F.col("gross").isNotNull())
+    j = rows.join(lodge_lookup(properties), "lodge_key", "left")
+    return j.select(
+        "file", "row_no", "property_id", "expense_date", "category", "supplier_name",
+        _money(F.col("gross")).alias("amount_gross"), _money(F.col("net")).alias("amount_net"),
+        _money(F.col("gross") - F.col("net")).alias("vat_amount"),
+        "invoice_ref", F.when(F.col("_paid").isin("YES", "SIM"), F.col("_paid_at")).alias("paid_at"),
+        "responsible_user", "description",
+    )
+
+
+def load_experience_bookings(sheet_cells: DataFrame, sheet: str = "Experiencias", header_row: int = 3) -> DataFrame:
+    """Experience bookings with the activity classified by keyword (no match is EVENT,
+    flagged `unmatched`).  Total is unit value x pax, or the unit value when pax is
+    missing or 0; a total of a million or more is left NULL."""
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+        "file", "row_no",
+        trimmed(cell(2)).alias("activity"),
+        sheet_date(cell(3), is_number(3)).alias("booking_date"),
+        sheet_date(cell(4), is_number(4)).alias("service_date"),
+        trimmed(cell(8)).alias("guest_name"),
+        int_truncated(cell(13)).alias("pax"),
+        trimmed(cell(15)).alias("origin"),
+        clean_amount(cell(17)).alias("value_per_pax"),
+    ).filter(F.col("activity").isNotNull() & F.col("booking_date").isNotNull())
+    code = classify_by_keyword(F.col("activity"), ACTIVITY_RULES)
+    total = F.when(F.col("pax").isNotNull() & (F.col("pax") != 0), F.col("value_per_pax") * F.col("pax")).otherwise(
+        F.col("value_per_pax")
+    )
+    return rows.select(
+        "file", "row_no",
+        F.coalesce(code, F.lit("EVENT")).alias("experience_code"),
+        code.isNull().alias("unmatched"),
+        "booking_date", "service_date", "pax",
+        legacy_channel(F.col("origin")).alias("channel"),
+        F.when(F.abs(total) < 1_000_000, F.round(total, 2)).try_cast("decimal(8,2)").alias("total_value"),
+        "guest_name",
+    )

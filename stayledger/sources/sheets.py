@@ -117,3 +117,24 @@ SELECT file, sheet, header, MAX(position) AS position FROM cells
 WHERE header IS NOT NULL AND header <> ''
 GROUP BY file, sheet, header
 """
+
+
+def bind_headers(sheet_cells: DataFrame, sheet: str, header_row: int, spec: dict[str, tuple[str, int]]) -> DataFrame:
+    """Data rows of `sheet` with one text column per `spec` entry.
+
+    `spec` maps an output name to (header text, fallback position): the cell
+    under that header (trimmed text, last duplicate wins) in the row's own
+    file, else the fixed 1-based position.  Header positions are one row per
+    file and are broadcast to the data rows.
+    """
+    names = sorted({h for h, _ in spec.values()})
+    rows = data_rows(sheet_cells, sheet, {sheet: header_row})
+    hm = sheet_header_map(sheet_cells.filter(F.col("sheet") == sheet), {sheet: header_row})
+    pos = hm.filter(F.col("header").isin(*names)).groupBy("file").pivot("header", names).agg(F.first("position"))
+    j = rows.join(F.broadcast(pos), "file", "left")
+    out = [F.col("file"), F.col("row_no")]
+    for name, (header, fallback) in spec.items():
+        p = F.coalesce(F.col(f"`{header}`"), F.lit(fallback))
+        out.append(F.get(F.col("cells"), p - 1).alias(name))
+        out.append(F.coalesce(F.get(F.col("numeric"), p - 1), F.lit(False)).alias(f"{name}__num"))
+    return j.select(*out)

@@ -76,34 +76,48 @@ def run_post_import_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 def property_dedupe(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Three merge phases then stay supersession; returns (tables, merge map with phase).
 
-    Each phase sees the previous phase's written output.  Phases are applied
-    in turn rather than as connected components, which would merge more.
+    Each phase sees the previous phase's properties (a small table, staged per
+    phase); the shared-stay phase reads current stays re-pointed through the
+    earlier map on the fly.  The phases' maps are then chained into one, and
+    each fact table is re-pointed and written once.  Phases are applied in
+    turn rather than as connected components, which would merge more.
     """
-    t = dict(tables)
-    t["properties"] = enrich.clear_bogus_pms_ids(t["properties"]).drop("cleared")
+    props = stage(enrich.clear_bogus_pms_ids(tables["properties"]).drop("cleared"), f"{root}/properties_0")
+    cur = current_stays_full(tables["reservations"], tables["reservation_states"])
     maps = []
 
-    def apply(merges: DataFrame, phase: str) -> None:
-        merges = stage(merges.select("victim_id", "survivor_id", F.lit(phase).alias("phase")), f"{root}/map_{phase}")
+    def phase(merges: DataFrame, name: str, props_in: DataFrame) -> DataFrame:
+        merges = stage(merges.select("victim_id", "survivor_id", F.lit(name).alias("phase")), f"{root}/map_{name}")
         maps.append(merges)
-        merged = dedupe.apply_property_merges(t, merges)
-        for name, df in merged.items():
-            t[name] = stage(df, f"{root}/{phase}/{name}")
-
-    apply(dedupe.name_cluster_merge(t["properties"]), "name_cluster")
-    cur = current_stays_full(t["reservations"], t["reservation_states"])
-    apply(dedupe.shared_stay_property_pairs(t["properties"], cur), "shared_stays")
-    apply(dedupe.token_similarity_merge(t["properties"]), "shared_tokens")
-    cur = current_stays_full(t["reservations"], t["reservation_states"])
-    superseded = dedupe.supersede_duplicate_stays(cur)
-    t["reservation_states"] = stage(
-        dedupe.close_superseded_states(t["reservation_states"], superseded), f"{root}/final/reservation_states"
+        return stage(dedupe.merge_properties_table(props_in, merges), f"{root}/properties_{name}")
+
+    props = phase(dedupe.name_cluster_merge(props), "name_cluster", props)
+    props = phase(dedupe.shared_stay_property_pairs(props, dedupe.repoint(cur, dedupe.compose_merges(maps))),
+                  "shared_stays", props)
+    props = phase(dedupe.token_similarity_merge(props), "shared_tokens", props)
+    final = stage(dedupe.compose_merges(maps), f"{root}/map_final")
+    out = dict(tables, properties=props)
+    for name in ("reservations", "cleanings"):
+        if name in tables:
+            out[name] = stage(dedupe.repoint(tables[name], final), f"{root}/final/{name}")
+    if "owner_contracts" in tables:
+        out["owner_contracts"] = stage(
+            dedupe.repoint_unique(tables["owner_contracts"], final, ["property_id", "effective_from"]),
+            f"{root}/final/owner_contracts")
+    if "budget_lines_property" in tables:
+        out["budget_lines_property"] = stage(
+            dedupe.repoint_unique(tables["budget_lines_property"], final, ["budget_id", "property_id", "year", "month"]),
+            f"{root}/final/budget_lines_property")
+    cur = current_stays_full(out["reservations"], tables["reservation_states"])
+    superseded = stage(dedupe.supersede_duplicate_stays(cur), f"{root}/superseded")
+    out["reservation_states"] = stage(
+        dedupe.close_superseded_states(tables["reservation_states"], superseded), f"{root}/final/reservation_states"
     )
-    t["reservation_events"] = stage(dedupe.superseded_note_events(superseded, cur), f"{root}/final/reservation_events")
+    out["reservation_events"] = stage(dedupe.superseded_note_events(superseded, cur), f"{root}/final/reservation_events")
     merge_map = maps[0]
     for m in maps[1:]:
         merge_map = merge_map.unionByName(m)
-    return t, merge_map
+    return out, merge_map
 
 
 def run_property_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -347,3 +347,51 @@ def run_booked_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_residual_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return residual_nulls(t.reservation_states, t.cleanings, t.properties)
+
+
+def _with_current(template: str) -> str:
+    from stayledger.operators.current import CURRENT_STAYS_FULL_SQL
+
+    return template.replace("{cur}", CURRENT_STAYS_FULL_SQL)
+
+
+PROPERTY_LIFECYCLE_SQL = _with_current("""
+WITH a AS (
+    SELECT property_id, max(checkin_date) AS last_live_checkin, max(checkout_date) AS last_checkout
+    FROM ({cur}) c WHERE status IN ('CONFIRMED', 'COMPLETED') GROUP BY property_id
+), s AS (
+    SELECT p.id, a.last_live_checkin, a.last_checkout, p.offboarded_at,
+           CASE WHEN contains(lower(p.display_name), 'moimenta') OR ends_with(p.display_name, '-MB') THEN 'OFFBOARDED'
+                WHEN year(a.last_live_checkin) >= 2026 THEN 'ACTIVE'
+                WHEN year(a.last_live_checkin) = 2025 THEN 'PAUSED'
+                WHEN a.last_live_checkin IS NOT NULL THEN 'OFFBOARDED'
+                WHEN p.rental_ready_id IS NOT NULL OR p.guesty_id IS NOT NULL THEN 'ONBOARDING'
+                ELSE 'OFFBOARDED' END AS status
+    FROM properties p LEFT JOIN a ON a.property_id = p.id
+)
+SELECT id, last_live_checkin, status,
+       CASE WHEN status = 'OFFBOARDED' THEN coalesce(offboarded_at, last_checkout, DATE '2026-04-28') END AS offboarded_at
+FROM s
+""")
+
+CONTRACT_RATE_AS_OF_SQL = _with_current("""
+WITH m AS (
+    SELECT c.reservation_id, k.id AS contract_id, k.pa_commission_pct,
+           row_number() OVER (PARTITION BY c.reservation_id ORDER BY k.effective_from DESC NULLS LAST, k.id DESC NULLS LAST) AS rn
+    FROM ({cur}) c LEFT JOIN owner_contracts k
+      ON k.property_id = c.property_id AND k.effective_from <= c.checkin_date
+     AND (k.effective_to IS NULL OR c.checkin_date <= k.effective_to)
+)
+SELECT reservation_id, contract_id, CAST(coalesce(pa_commission_pct, 0.4000) AS DECIMAL(5,4)) AS pa_commission_rate
+FROM m WHERE rn = 1
+""")
+
+LINK_CLEANINGS_SQL = _with_current("""
+WITH s AS (
+    SELECT property_id, checkout_date, min(reservation_id) AS stay FROM ({cur}) c GROUP BY property_id, checkout_date
+)
+SELECT k.id, k.property_id, k.cleaning_date,
+       CASE WHEN s.stay IS NOT NULL THEN 'CO_L' ELSE k.service_type END AS service_type,
+       CASE WHEN s.stay IS NOT NULL THEN coalesce(k.reservation_id, s.stay) ELSE k.reservation_id END AS reservation_id
+FROM cleanings k LEFT JOIN s ON s.property_id = k.property_id AND s.checkout_date = k.cleaning_date
+""")

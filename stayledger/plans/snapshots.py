@@ -143,3 +143,39 @@ def run_property_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_company_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return company_snapshot(t.properties, t.current, t.cleanings)
+
+
+def _property_snapshot_sql() -> str:
+    from stayledger.operators.current import CURRENT_STAYS_FULL_SQL
+
+    def nights(n):
+        return (f"greatest(least(checkout_date, DATE '2026-04-28' + {n}) - greatest(checkin_date, DATE '2026-04-28'), 0)")
+
+    cols = []
+    for n in OCCUPANCY_WINDOWS:
+        cols.append(f"sum({nights(n)}) AS n{n}")
+        cols.append(f"sum(CASE WHEN nts > 0 THEN g * {nights(n)} / nts END) AS r{n}")
+    occ = ", ".join(f"CAST(round(coalesce(n{n}, 0) / {n}, 4) AS DECIMAL(5,4)) AS occupancy_{n}d" for n in OCCUPANCY_WINDOWS)
+    rev = ", ".join(f"CAST(round(coalesce(r{n}, 0) / {n}, 2) AS DECIMAL(8,2)) AS revpar_{n}d" for n in REVPAR_WINDOWS)
+    return f"""
+WITH l AS (
+    SELECT property_id, checkin_date, checkout_date, booked_at, CAST(coalesce(gross_total, 0) AS DECIMAL(14,2)) AS g,
+           checkout_date - checkin_date AS nts
+    FROM ({CURRENT_STAYS_FULL_SQL}) c WHERE status IN ('CONFIRMED', 'COMPLETED')
+), a AS (
+    SELECT property_id, {", ".join(cols)},
+           sum(CASE WHEN checkin_date > DATE '2026-04-28' THEN g END) AS bob,
+           count(*) FILTER (WHERE booked_at >= TIMESTAMPTZ '2026-04-21 00:00:00+00' AND booked_at < TIMESTAMPTZ '2026-04-28 00:00:00+00') AS new7,
+           count(*) FILTER (WHERE booked_at >= TIMESTAMPTZ '2026-03-29 00:00:00+00' AND booked_at < TIMESTAMPTZ '2026-04-28 00:00:00+00') AS new30
+    FROM l GROUP BY property_id
+)
+SELECT p.id AS property_id, {occ},
+       CASE WHEN coalesce(n30, 0) > 0 THEN CAST(round(r30 / n30, 2) AS DECIMAL(8,2)) END AS adr_30d,
+       {rev},
+       CAST(round(coalesce(bob, 0), 2) AS DECIMAL(12,2)) AS bob_revenue,
+       coalesce(new7, 0) AS new_7d, coalesce(new30, 0) AS new_30d
+FROM properties p LEFT JOIN a ON a.property_id = p.id
+"""
+
+
+PROPERTY_SNAPSHOT_SQL = _property_snapshot_sql()

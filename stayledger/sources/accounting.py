@@ -135,12 +135,16 @@ HISTORY_COLUMNS = (
 
 
 def history_stays_typed(history_rows: DataFrame) -> DataFrame:
-    """One stay per CSV id after screening; a re-exported id keeps its earliest booking time."""
+    """One stay per CSV id after screening; a re-exported id keeps its earliest booking time.
+
+    Its other columns come from one of its rows: the earliest booked, then the
+    smallest values column by column (NULLs first), so the choice is stable.
+    """
     kept = history_screened(history_rows).filter(F.col("reject_reason").isNull())
     others = [c for c in HISTORY_COLUMNS if c not in ("source_id", "booked_at")]
     per_id = kept.groupBy("source_id").agg(
         F.min("booked_at").alias("booked_at"),
-        F.min_by(F.struct(*others), F.struct("booked_at", "gross_total", "checkin_date")).alias("r"),
+        F.min_by(F.struct(*others), F.struct("booked_at", *others)).alias("r"),
     )
     return per_id.select("source_id", "booked_at", "r.*").select(*HISTORY_COLUMNS)
 
@@ -341,3 +345,83 @@ def resolve_property_labels(history_rows: DataFrame, properties: DataFrame) -> D
 def orphan_labels(resolved: DataFrame) -> DataFrame:
     """One row: labels that resolved to no property."""
     return resolved.agg(F.count_if(F.col("property_id").isNull()).alias("orphans"))
+
+
+def _rr_sheet_sql() -> str:
+    from stayledger.plans.sqltext import amount, blank_null
+
+    def d(i):
+        t = f"split_part({blank_null(f'cells[{i}]')}, ' ', 1)"
+        serial = f"TRY_CAST({t} AS DOUBLE)"
+        return (f"CASE WHEN coalesce(numeric[{i}], false) THEN CASE WHEN {serial} > 1 AND {serial} < 100000 "
+                f"THEN CAST(DATE '1899-12-30' + CAST(floor({serial}) AS INTEGER) AS DATE) END "
+                f"ELSE coalesce(CAST(try_strptime({t}, '%Y-%m-%d') AS DATE), CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)) END")
+
+    return f"""
+WITH r AS (
+    SELECT file, row_no, {d(2)} AS created, {blank_null('cells[3]')} AS source_id, {blank_null('cells[4]')} AS platform,
+           {blank_null('cells[6]')} AS property_label, {d(8)} AS checkin_date, {d(9)} AS checkout_date,
+           {amount('cells[10]')} AS paid, {amount('cells[11]')} AS pre_vat, {amount('cells[15]')} AS com,
+           CAST(trunc({amount('cells[18]')}) AS INTEGER) AS adults, CAST(trunc({amount('cells[19]')}) AS INTEGER) AS children,
+           {amount('cells[21]')} AS cleaning
+    FROM sheet_cells WHERE sheet = 'Reservations' AND row_no > 1
+), k AS (
+    SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY row_no DESC, file DESC) AS rn FROM r
+    WHERE source_id IS NOT NULL AND checkin_date IS NOT NULL AND checkout_date IS NOT NULL
+)
+SELECT source_id, property_label, platform, checkin_date, checkout_date,
+       CAST(coalesce(created, checkin_date - 14) AS TIMESTAMP) AS booked_at, 'CONFIRMED' AS status,
+       CAST(round(coalesce(nullif(pre_vat, 0), nullif(paid, 0), 0), 2) AS DECIMAL(10,2)) AS gross_total,
+       CAST(round(cleaning, 2) AS DECIMAL(10,2)) AS cleaning_fee_gross,
+       CAST(round(abs(com), 2) AS DECIMAL(10,2)) AS channel_commission, adults, children
+FROM k WHERE rn = 1
+"""
+
+
+def _history_sql() -> str:
+    from stayledger.plans.sqltext import blank_null
+
+    def d(col):
+        t = f"split_part({blank_null(col)}, ' ', 1)"
+        return (f"coalesce(CAST(try_strptime({t}, '%d/%m/%Y') AS DATE), CAST(try_strptime({t}, '%Y-%m-%d') AS DATE), "
+                f"CAST(try_strptime({t}, '%d-%m-%Y') AS DATE))")
+
+    def a(col):
+        return f"TRY_CAST(nullif(replace(trim({col}), ',', '.'), '') AS DECIMAL(24,6))"
+
+    ts = blank_null("created_at")
+    created = ", ".join(f"try_strptime({ts}, '{f}')" for f in ("%d/%m/%Y %H:%M", "%Y-%m-%d %H:%M:%S", "%d/%m/%Y", "%Y-%m-%d"))
+    label = "regexp_replace(CASE WHEN contains(rental_pk_as_float, ' - ') THEN substr(rental_pk_as_float, strpos(rental_pk_as_float, ' - ') + 3) ELSE rental_pk_as_float END, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')"
+    return f"""
+WITH t AS (
+    SELECT id AS source_id, {d('date_debut_reservation')} AS checkin_date, {d('date_fin_reservation')} AS checkout_date,
+           coalesce({created}) AS created, {a('chiffre_affaire')} AS gross, {a('cleaning_fee')} AS cleaning,
+           {a('frais_plateforme')} AS fee, upper(trim(sql_platform)) AS platform, {label} AS property_label
+    FROM history_rows
+), k AS (
+    SELECT *, CAST(coalesce(created, CAST(checkin_date AS TIMESTAMP)) AS TIMESTAMP) AS booked_at,
+           CAST(round(coalesce(gross, 0), 2) AS DECIMAL(10,2)) AS gross_total
+    FROM t WHERE checkin_date IS NOT NULL AND checkout_date IS NOT NULL AND coalesce(platform, '') <> 'HOST STAY'
+), o0 AS (
+    SELECT *, CASE WHEN coalesce(gross, 0) = 0 THEN 'CANCELLED' ELSE 'CONFIRMED' END AS status,
+           CAST(round(coalesce(cleaning, 0), 2) AS DECIMAL(10,2)) AS cleaning_fee_gross,
+           CAST(round(abs(fee), 2) AS DECIMAL(10,2)) AS channel_commission,
+           CASE platform WHEN 'AIRBNB' THEN 'AIRBNB' WHEN 'BOOKING' THEN 'BOOKING' WHEN 'BOOKING.COM' THEN 'BOOKING'
+                WHEN 'VRBO' THEN 'VRBO' WHEN 'DIRECT' THEN 'DIRECT' WHEN 'MANUAL' THEN 'MANUAL' WHEN 'HOLIDU' THEN 'HOLIDU'
+                ELSE 'OTHER' END AS channel
+    FROM k
+), o AS (
+    SELECT *, min(booked_at) OVER (PARTITION BY source_id) AS first_booked,
+           row_number() OVER (PARTITION BY source_id ORDER BY booked_at, checkin_date, checkout_date, status,
+                              gross_total, cleaning_fee_gross NULLS FIRST, channel_commission NULLS FIRST,
+                              channel, property_label NULLS FIRST) AS rn
+    FROM o0
+)
+SELECT source_id, checkin_date, checkout_date, first_booked AS booked_at, status, gross_total, cleaning_fee_gross,
+       channel_commission, channel, property_label
+FROM o WHERE rn = 1
+"""
+
+
+RR_SHEET_STAYS_TYPED_SQL = _rr_sheet_sql()
+HISTORY_STAYS_TYPED_SQL = _history_sql()

@@ -408,3 +408,111 @@ def load_experience_bookings(sheet_cells: DataFrame, sheet: str = "Experiencias"
         F.when(F.abs(total) < 1_000_000, F.round(total, 2)).try_cast("decimal(8,2)").alias("total_value"),
         "guest_name",
     )
+
+
+def _sql_not_blank_row() -> str:
+    from stayledger.plans.sqltext import blank_null
+
+    return f"len(list_filter(cells, lambda x: {blank_null('x')} IS NOT NULL)) > 0"
+
+
+def _legacy_stays_sql() -> str:
+    from stayledger.plans.sqltext import amount, blank_null, sheet_date
+
+    def num(i):
+        return f"CAST(trunc({amount(f'cells[{i}]')}) AS INTEGER)"
+
+    return f"""
+WITH t AS (
+    SELECT file, row_no, {blank_null('cells[2]')} AS source_id, {blank_null('cells[3]')} AS property_ref,
+           {sheet_date('cells[6]', 'numeric[6]')} AS booked_date, upper({blank_null('cells[7]')}) AS st,
+           {sheet_date('cells[11]', 'numeric[11]')} AS checkin_date, {sheet_date('cells[12]', 'numeric[12]')} AS checkout_date,
+           {num(20)} AS adults, {num(21)} AS children, {num(22)} AS babies,
+           {amount('cells[25]')} AS wv, {amount('cells[26]')} AS nv, {amount('cells[27]')} AS com
+    FROM sheet_cells WHERE sheet = 'Reservas' AND row_no > 7 AND {_sql_not_blank_row()}
+), s AS (
+    SELECT *, CASE WHEN st LIKE '%CANCEL%' THEN 'CANCELLED'
+                   WHEN st IN ('CONFIRMED', 'BOOKED', 'PAID') THEN 'CONFIRMED'
+                   WHEN st IN ('COMPLETED', 'FINISHED', 'CHECKED-OUT') THEN 'COMPLETED'
+                   WHEN st IN ('NO SHOW', 'NO-SHOW') THEN 'NO_SHOW'
+                   WHEN st = 'PENDING' THEN 'PENDING' END AS status
+    FROM t
+)
+SELECT file, row_no, source_id, property_ref, status, checkin_date, checkout_date,
+       CAST(coalesce(booked_date, checkin_date - 14) AS TIMESTAMP) AS booked_at, adults, children, babies,
+       CAST(round(coalesce(wv, nv, 0), 2) AS DECIMAL(10,2)) AS gross_total,
+       CAST(round(com, 2) AS DECIMAL(10,2)) AS channel_commission,
+       CASE WHEN source_id IS NULL THEN 'missing_id'
+            WHEN checkin_date IS NULL OR checkout_date IS NULL THEN 'missing_date'
+            WHEN status IS NULL THEN 'bad_status'
+            WHEN year(checkin_date) > 2030 THEN 'year_gt_2030'
+            WHEN checkout_date - checkin_date > 365 THEN 'nights_gt_365' END AS reject_reason
+FROM s
+"""
+
+
+def _legacy_guests_sql() -> str:
+    from stayledger.functions.cleanse import COUNTRY_ISO
+    from stayledger.plans.sqltext import blank_null
+
+    countries = ", ".join(f"('{k}', '{v}')" for k, v in COUNTRY_ISO.items())
+    return f"""
+WITH iso(name, code) AS (VALUES {countries}),
+r AS (
+    SELECT file, row_no, {blank_null('cells[2]')} AS client_id,
+           nullif(concat_ws(' ', {blank_null('cells[3]')}, {blank_null('cells[4]')}), '') AS name,
+           {blank_null('cells[6]')} AS country, {blank_null('cells[7]')} AS city0, {blank_null('cells[8]')} AS phone,
+           lower({blank_null('cells[9]')}) AS email
+    FROM sheet_cells WHERE sheet = 'Clientes' AND row_no > 2 AND {_sql_not_blank_row()}
+), g AS (
+    SELECT r.*, iso.code AS country_code, CASE WHEN city0 IN ('-', '.', '..', '...') THEN NULL ELSE city0 END AS city
+    FROM r LEFT JOIN iso ON iso.name = r.country
+    WHERE client_id IS NOT NULL AND NOT starts_with(client_id, 'Delete') AND contains(email, '@')
+)
+SELECT email,
+       arg_min(name, (row_no, file)) FILTER (WHERE name IS NOT NULL) AS name,
+       arg_min(phone, (row_no, file)) FILTER (WHERE phone IS NOT NULL) AS phone,
+       arg_min(country_code, (row_no, file)) FILTER (WHERE country_code IS NOT NULL) AS country_code,
+       arg_min(city, (row_no, file)) FILTER (WHERE city IS NOT NULL) AS city,
+       list_sort(list_distinct(list(client_id))) AS client_ids
+FROM g GROUP BY email
+"""
+
+
+def _legacy_contracts_sql() -> str:
+    from stayledger.plans.sqltext import amount, blank_null
+
+    years = "\n    UNION ALL ".join(
+        f"SELECT doc_unico_id, {y} AS year, {amount(f'cells[pa{y}]')} AS pa, {amount(f'cells[ow{y}]')} AS owner FROM j"
+        for y in LEGACY_YEARS
+    )
+    pos = ", ".join(
+        f"max(pos) FILTER (WHERE h = 'PA % {y}') AS pa{y}, max(pos) FILTER (WHERE h = 'Owner % {y}') AS ow{y}"
+        for y in LEGACY_YEARS
+    )
+    return f"""
+WITH hc AS (
+    SELECT file, {blank_null('u.x')} AS h, u.pos
+    FROM sheet_cells, LATERAL (SELECT unnest(cells) AS x, generate_subscripts(cells, 1) AS pos) u
+    WHERE sheet = 'Alojamentos' AND row_no = 2
+), hp AS (SELECT file, {pos} FROM hc GROUP BY file),
+r AS (
+    SELECT file, row_no, cells, {blank_null('cells[2]')} AS doc_unico_id
+    FROM sheet_cells WHERE sheet = 'Alojamentos' AND row_no > 2
+), l AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_unico_id ORDER BY row_no DESC, file DESC) AS rn
+                   FROM r WHERE doc_unico_id IS NOT NULL) WHERE rn = 1
+), j AS (SELECT l.*, hp.* EXCLUDE (file) FROM l LEFT JOIN hp USING (file)),
+y AS (
+    {years}
+)
+SELECT doc_unico_id, year, make_date(year, 1, 1) AS effective_from, make_date(year, 12, 31) AS effective_to,
+       CAST(1 - round_even(owner, 4) AS DECIMAL(5,4)) AS manager_share,
+       CAST(round_even(owner, 4) AS DECIMAL(5,4)) AS owner_share
+FROM y WHERE pa IS NOT NULL AND owner IS NOT NULL AND abs(pa + owner - 1) <= 0.01
+"""
+
+
+LEGACY_STAYS_TYPED_SQL = _legacy_stays_sql()
+LEGACY_GUESTS_LOAD_SQL = _legacy_guests_sql()
+LEGACY_CONTRACTS_UNPIVOT_SQL = _legacy_contracts_sql()

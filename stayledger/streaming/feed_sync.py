@@ -424,3 +424,54 @@ def sync_monitor(runs: DataFrame, pms_listings: DataFrame, listing_map: DataFram
     listed = pms_listings.filter(F.col("_id").isNotNull()).select(F.col("_id").alias("listing_id")).distinct()
     unmapped = listed.join(listing_map.select("listing_id"), "listing_id", "left_anti")
     return recent, unmapped
+
+
+_STATUS_SQL = ("CASE lower(status) WHEN 'confirmed' THEN 'CONFIRMED' WHEN 'reserved' THEN 'CONFIRMED' "
+               "WHEN 'checked_in' THEN 'CONFIRMED' WHEN 'checked_out' THEN 'COMPLETED' WHEN 'closed' THEN 'COMPLETED' "
+               "WHEN 'canceled' THEN 'CANCELLED' WHEN 'cancelled' THEN 'CANCELLED' WHEN 'declined' THEN 'CANCELLED' "
+               "WHEN 'expired' THEN 'CANCELLED' ELSE 'PENDING' END")
+_CHANNEL_SQL = ("CASE lower(source) WHEN 'airbnb2' THEN 'AIRBNB' WHEN 'airbnb' THEN 'AIRBNB' "
+                "WHEN 'booking.com' THEN 'BOOKING' WHEN 'bookingcom' THEN 'BOOKING' WHEN 'vrbo' THEN 'VRBO' "
+                "WHEN 'homeaway' THEN 'HOMEAWAY' WHEN 'expedia' THEN 'EXPEDIA' WHEN 'tripadvisor' THEN 'TRIPADVISOR' "
+                "WHEN 'google' THEN 'GOOGLE' WHEN 'holidu' THEN 'HOLIDU' WHEN 'direct' THEN 'DIRECT' "
+                "WHEN 'website' THEN 'DIRECT' WHEN 'manual' THEN 'MANUAL' ELSE 'OTHER' END")
+
+INCREMENTAL_SLICE_SQL = "SELECT _id, updatedAt, status, checkIn, checkOut, listingId FROM pms_feed"
+
+SYNC_DRY_RUN_SQL = """
+SELECT count(*) AS fetched, count(DISTINCT _id) AS distinct_reservations,
+       count(*) FILTER (WHERE lower(trim(status)) IN ('canceled', 'cancelled')) AS cancelled,
+       count(*) FILTER (WHERE listingId IS NULL) AS no_listing
+FROM pms_feed
+"""
+
+FEED_RECORD_QUARANTINE_SQL = """
+WITH f AS (
+    SELECT _id, updatedAt, listingId,
+           CAST(try_strptime(substr(checkIn, 1, 10), '%Y-%m-%d') AS DATE) AS ci,
+           CAST(try_strptime(substr(checkOut, 1, 10), '%Y-%m-%d') AS DATE) AS co
+    FROM pms_feed
+), r AS (
+    SELECT *, CASE WHEN ci IS NULL THEN 'no_checkin'
+                   WHEN co IS NULL OR co <= ci THEN 'bad_checkout'
+                   WHEN listingId IS NULL THEN 'no_listing'
+                   WHEN listingId NOT IN (SELECT _id FROM pms_listings WHERE _id IS NOT NULL) THEN 'unmapped_listing' END AS reason
+    FROM f
+)
+SELECT _id AS source_id, CAST(updatedAt AS TIMESTAMPTZ) AS updated_at, listingId AS listing_id, reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+PMS_FEED_SYNC_STREAM_SQL = f"""
+WITH v AS (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY CAST(updatedAt AS TIMESTAMPTZ) DESC) AS rn
+    FROM pms_feed WHERE status IS NOT NULL
+)
+SELECT _id AS source_id, listingId AS listing_id, {_STATUS_SQL} AS status,
+       CAST(try_strptime(substr(checkIn, 1, 10), '%Y-%m-%d') AS DATE) AS checkin_date,
+       CAST(try_strptime(substr(checkOut, 1, 10), '%Y-%m-%d') AS DATE) AS checkout_date,
+       {_CHANNEL_SQL} AS channel,
+       CAST(round(coalesce(money.fareAccommodation, 0) + coalesce(money.fareCleaning, 0), 2) AS DECIMAL(10,2)) AS gross_total,
+       CAST(updatedAt AS TIMESTAMPTZ) AS updated_at
+FROM v WHERE rn = 1
+"""

@@ -475,3 +475,53 @@ SELECT _id AS source_id, listingId AS listing_id, {_STATUS_SQL} AS status,
        CAST(updatedAt AS TIMESTAMPTZ) AS updated_at
 FROM v WHERE rn = 1
 """
+
+
+# Reference statements for the history built from feed versions: a recursive fold
+# over each reservation's versions in update order, comparing with the last kept state.
+PMS_STATE_HISTORY_SQL = f"""
+WITH RECURSIVE d AS (
+    SELECT DISTINCT _id AS source_id, CAST(updatedAt AS TIMESTAMPTZ) AS t, {_STATUS_SQL} AS status,
+           CAST(try_strptime(substr(checkIn, 1, 10), '%Y-%m-%d') AS DATE) AS ci,
+           CAST(try_strptime(substr(checkOut, 1, 10), '%Y-%m-%d') AS DATE) AS co,
+           CAST(round(coalesce(money.fareAccommodation, 0) + coalesce(money.fareCleaning, 0), 2) AS DECIMAL(10,2)) AS g,
+           CAST(round(coalesce(money.fareCleaning, 0), 2) AS DECIMAL(10,2)) AS c
+    FROM pms_feed WHERE status IS NOT NULL
+), v AS (
+    SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY t) AS rn FROM d
+), fold AS (
+    SELECT source_id, rn, t, status, ci, co, g, c, true AS opened FROM v WHERE rn = 1
+    UNION ALL
+    SELECT v.source_id, v.rn, v.t,
+           CASE WHEN x.ch THEN v.status ELSE f.status END, CASE WHEN x.ch THEN v.ci ELSE f.ci END,
+           CASE WHEN x.ch THEN v.co ELSE f.co END, CASE WHEN x.ch THEN v.g ELSE f.g END,
+           CASE WHEN x.ch THEN v.c ELSE f.c END, x.ch
+    FROM fold f JOIN v ON v.source_id = f.source_id AND v.rn = f.rn + 1,
+         LATERAL (SELECT (v.status IS DISTINCT FROM f.status OR v.ci IS DISTINCT FROM f.ci OR v.co IS DISTINCT FROM f.co
+                          OR abs(v.g - f.g) > 0.01 OR abs(v.c - f.c) > 0.01) AS ch) x
+)
+SELECT source_id, t AS effective_from, lead(t) OVER (PARTITION BY source_id ORDER BY t) AS effective_to,
+       status, ci AS checkin_date, co AS checkout_date, g AS gross_total, c AS cleaning_fee_gross
+FROM fold WHERE opened
+"""
+
+PMS_CANCELLATION_EVENTS_SQL = f"""
+SELECT source_id, effective_from AS event_at, previous_status FROM (
+    SELECT *, lag(status) OVER (PARTITION BY source_id ORDER BY effective_from) AS previous_status
+    FROM ({PMS_STATE_HISTORY_SQL}) h
+) WHERE status = 'CANCELLED' AND (previous_status IS NULL OR previous_status <> 'CANCELLED')
+"""
+
+DAILY_SYNC_SUMMARY_SQL = f"""
+WITH f AS (
+    SELECT CAST(CAST(updatedAt AS TIMESTAMPTZ) AS DATE) AS run_date,
+           (listingId IS NULL OR listingId NOT IN (SELECT _id FROM pms_listings WHERE _id IS NOT NULL)) AS unmapped
+    FROM pms_feed
+), a AS (SELECT run_date, count(*) AS fetched, count(*) FILTER (WHERE unmapped) AS skipped FROM f GROUP BY 1),
+s AS (SELECT CAST(effective_from AS DATE) AS run_date, count(*) AS n FROM ({PMS_STATE_HISTORY_SQL}) h GROUP BY 1),
+e AS (SELECT CAST(event_at AS DATE) AS run_date, count(*) AS n FROM ({PMS_CANCELLATION_EVENTS_SQL}) x GROUP BY 1)
+SELECT a.run_date, a.fetched, a.skipped AS skipped_unmapped, coalesce(s.n, 0) AS states_created,
+       coalesce(e.n, 0) AS cancellations,
+       CASE WHEN a.skipped = 0 THEN 'success' WHEN a.skipped * 2 >= a.fetched THEN 'error' ELSE 'partial_failure' END AS status
+FROM a LEFT JOIN s USING (run_date) LEFT JOIN e USING (run_date)
+"""

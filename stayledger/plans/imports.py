@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.cleanse import legacy_channel, rr_sheet_channel
+from stayledger.functions.cleanse import legacy_channel, pack_raw_payload, rr_sheet_channel
 from stayledger.plans import ingest
 from stayledger.plans.pipelines import post_import_enrich, write_report_tables
 from stayledger.session import stage, work_folder
@@ -126,6 +126,8 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
         .join(client_map, "client_id", "left")
         .join(props_after.select(F.col("id").alias("property_id"), "entity_id"), "property_id", "left")
         .withColumn("channel", legacy_channel(F.col("origin")))
+        .withColumn("raw_payload", pack_raw_payload(
+            {"client_id": F.col("client_id"), "origin": F.col("origin"), "sheet_row": F.col("row_no")}))
         .withColumn("vat_stay", F.lit(0).cast("decimal(10,2)"))
         .withColumn("cleaning_fee_gross", F.lit(0).cast("decimal(10,2)"))
     )
@@ -192,6 +194,14 @@ def _pms_incoming(pms_feed: DataFrame, listing_map: DataFrame, properties: DataF
             *[money[k].alias(k) for k in ("gross_total", "vat_stay", "vat_cleaning", "cleaning_fee_net",
                                           "channel_commission", "channel_commission_pct")],
             money["vat_cleaning"].alias("_vc"),
+            pack_raw_payload({
+                "confirmation_code": F.col("confirmation_code"),
+                "commission_formula": F.col("money.commissionFormula"),
+                "net_income_formula": F.col("money.netIncomeFormula"),
+                "host_payout": F.col("money.hostPayout"),
+                "total_paid": F.col("money.totalPaid"),
+                "currency": F.col("money.currency"),
+            }).alias("raw_payload"),
         )
         .withColumn("cleaning_fee_gross", F.col("cleaning_fee_net") + F.col("_vc"))
         .drop("_vc")

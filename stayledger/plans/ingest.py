@@ -187,6 +187,7 @@ def ingest_stays(
         *[v.alias(k) for k, v in money.items()],
         F.col("_r").alias("pa_commission_rate"),
         "booked_at",
+        _col_or_null(load, "raw_payload", "string").alias("raw_payload"),
     )
     split = enrich.split_columns()
     new_states = base.select(
@@ -201,7 +202,7 @@ def ingest_stays(
         F.coalesce(F.col("booked_at"), now_ts).alias("effective_from"),
         F.lit(None).cast("timestamp").alias("effective_to"),
         F.lit(source).alias("source_system"),
-        F.lit(None).cast("string").alias("raw_payload"),
+        "raw_payload",
         now_ts.alias("created_at"),
     )
     refreshed = load.filter(F.col("outcome").isin("updated", "matched")).select(

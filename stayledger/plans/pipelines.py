@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.current import current_stays_full
-from stayledger.plans import dedupe, enrich, ingest, reports
+from stayledger.plans import dedupe, enrich, ingest, ledger, reports
 from stayledger.session import stage, work_folder
 from stayledger.sources import accounting
 from stayledger.sources.tables import Tables
@@ -26,9 +26,10 @@ from stayledger.sources.tables import Tables
 # ---------------------------------------------------------------- enrichment
 
 
-def post_import_enrich(tables: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
+def post_import_enrich(tables: dict[str, DataFrame], as_of=None, rates: DataFrame | None = None) -> dict[str, DataFrame]:
     """Enriched master tables: property lifecycle and default attributes, revenue
-    split on states missing it, and cleanings linked to check-out stays."""
+    split on states missing it, cleanings linked to check-out stays and, when a
+    cleaning rate card is given, priced where their cost is missing."""
     props, states, res, clean = (
         tables["properties"], tables["reservation_states"], tables["reservations"], tables["cleanings"]
     )
@@ -52,10 +53,13 @@ def post_import_enrich(tables: dict[str, DataFrame], as_of=None) -> dict[str, Da
     c = c.withColumn("service_type", F.coalesce(F.col("_st"), F.col("service_type"))).withColumn(
         "reservation_id", F.col("_rid")
     ).drop("_st", "_rid")
+    c = c.select(*clean.columns)
+    if rates is not None:
+        c = ledger.price_cleanings(c, p, rates)
     return {
         "properties": p.select(*props.columns),
         "reservation_states": s.select(*states.columns),
-        "cleanings": c.select(*clean.columns),
+        "cleanings": c,
         "reservations": res,
     }
 

@@ -395,3 +395,27 @@ SELECT k.id, k.property_id, k.cleaning_date,
        CASE WHEN s.stay IS NOT NULL THEN coalesce(k.reservation_id, s.stay) ELSE k.reservation_id END AS reservation_id
 FROM cleanings k LEFT JOIN s ON s.property_id = k.property_id AND s.checkout_date = k.cleaning_date
 """)
+
+
+PROPERTY_AUDIT_DIFF_SQL = """
+WITH a AS (
+    SELECT id, guesty_id AS g0, tipologia AS t0, current_tier AS c0,
+           CASE WHEN regexp_full_match(guesty_id, 'HM[A-Z0-9]{8}') THEN NULL ELSE guesty_id END AS g1,
+           coalesce(tipologia, 'T' || CAST(bedrooms AS VARCHAR)) AS t1
+    FROM properties
+), b AS (
+    SELECT *, coalesce(c0, CASE WHEN t1 IS NOT NULL THEN 'STANDARD' END) AS c1 FROM a
+), d AS (
+    SELECT *, c0 IS DISTINCT FROM c1 AS dc, g0 IS DISTINCT FROM g1 AS dg, t0 IS DISTINCT FROM t1 AS dt FROM b
+)
+SELECT id AS record_id, 'U' AS operation,
+       list_filter([CASE WHEN dc THEN 'current_tier' END, CASE WHEN dg THEN 'guesty_id' END,
+                    CASE WHEN dt THEN 'tipologia' END], lambda x: x IS NOT NULL) AS changed_fields,
+       '{' || concat_ws(',', CASE WHEN dc THEN '"current_tier":' || coalesce(CAST(to_json(c0) AS VARCHAR), 'null') END,
+                             CASE WHEN dg THEN '"guesty_id":' || coalesce(CAST(to_json(g0) AS VARCHAR), 'null') END,
+                             CASE WHEN dt THEN '"tipologia":' || coalesce(CAST(to_json(t0) AS VARCHAR), 'null') END) || '}' AS old_values,
+       '{' || concat_ws(',', CASE WHEN dc THEN '"current_tier":' || coalesce(CAST(to_json(c1) AS VARCHAR), 'null') END,
+                             CASE WHEN dg THEN '"guesty_id":' || coalesce(CAST(to_json(g1) AS VARCHAR), 'null') END,
+                             CASE WHEN dt THEN '"tipologia":' || coalesce(CAST(to_json(t1) AS VARCHAR), 'null') END) || '}' AS new_values
+FROM d WHERE dc OR dg OR dt
+"""

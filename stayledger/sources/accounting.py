@@ -425,3 +425,29 @@ FROM o WHERE rn = 1
 
 RR_SHEET_STAYS_TYPED_SQL = _rr_sheet_sql()
 HISTORY_STAYS_TYPED_SQL = _history_sql()
+
+
+RESOLVE_PROPERTY_LABELS_SQL = """
+WITH raw AS (SELECT rental_pk_as_float AS r FROM history_rows WHERE rental_pk_as_float IS NOT NULL),
+lab AS (
+    SELECT DISTINCT regexp_replace(CASE WHEN contains(r, ' - ') THEN substr(r, strpos(r, ' - ') + 3) ELSE r END,
+                                   '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g') AS label
+    FROM raw
+), l AS (SELECT label, regexp_replace(lower(strip_accents(label)), '[^a-z0-9]', '', 'g') AS lk FROM lab),
+al AS (
+    SELECT id, regexp_replace(lower(strip_accents(x)), '[^a-z0-9]', '', 'g') AS alias
+    FROM (SELECT id, unnest([display_name, canonical_name, building, doc_unico_id, rental_ready_id, guesty_id]) AS x
+          FROM properties)
+), own AS (SELECT alias, min(id) AS property_id FROM al WHERE alias IS NOT NULL AND alias <> '' GROUP BY alias),
+ex AS (SELECT l.label, own.property_id, 'exact' AS match_kind FROM l JOIN own ON own.alias = l.lk),
+co AS (
+    SELECT label, property_id, 'contains' AS match_kind FROM (
+        SELECT l.label, own.property_id,
+               row_number() OVER (PARTITION BY l.label ORDER BY length(own.alias), own.property_id) AS rn
+        FROM l JOIN own ON l.lk <> '' AND (contains(own.alias, l.lk) OR contains(l.lk, own.alias))
+        WHERE l.label NOT IN (SELECT label FROM ex)
+    ) WHERE rn = 1
+)
+SELECT l.label, coalesce(ex.property_id, co.property_id) AS property_id, coalesce(ex.match_kind, co.match_kind) AS match_kind
+FROM l LEFT JOIN ex USING (label) LEFT JOIN co USING (label)
+"""

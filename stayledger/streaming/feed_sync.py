@@ -276,9 +276,10 @@ class FeedSync:
       quarantine/  rows that could not be applied, with the reason
     """
 
-    def __init__(self, spark: SparkSession, master_dir: str):
+    def __init__(self, spark: SparkSession, master_dir: str, compact_every: int = 20):
         self.spark = spark
         self.master_dir = master_dir.rstrip("/")
+        self.compact_every = compact_every
 
     def _path(self, name: str) -> str:
         return f"{self.master_dir}/{name}"
@@ -299,15 +300,49 @@ class FeedSync:
         "channel string, gross_total decimal(10,2), updated_at timestamp, batch_id long"
     )
 
-    def current_headers(self, before_batch: int | None = None) -> DataFrame:
-        h = self._read_log("headers", self.HEADER_SCHEMA)
+    def _snapshot_upto(self, name: str, before_batch: int | None) -> int | None:
+        """The newest compacted snapshot of `name` covering only batches before `before_batch`.
+
+        Snapshots are folders `upto=<batch>`; reading the partition values is a
+        metadata listing, not a data scan.
+        """
+        try:
+            snaps = self.spark.read.parquet(self._path(f"{name}_snapshot")).select("upto").distinct()
+        except AnalysisException:
+            return None
         if before_batch is not None:
-            h = h.filter(F.col("batch_id") < before_batch)
-        return latest_by_source(h.drop("batch_id"))
+            snaps = snaps.filter(F.col("upto") < before_batch)
+        row = snaps.agg(F.max("upto")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def _current(self, name: str, schema: str, order: str, before_batch: int | None) -> DataFrame:
+        """Latest row per reservation from the newest snapshot plus the log batches after it."""
+        log = self._read_log(name, schema)
+        upto = self._snapshot_upto(name, before_batch)
+        if before_batch is not None:
+            log = log.filter(F.col("batch_id") < before_batch)
+        if upto is not None:
+            snap = self.spark.read.schema(schema.replace("batch_id long", "upto long")).parquet(
+                self._path(f"{name}_snapshot")
+            ).filter(F.col("upto") == upto).drop("upto")
+            log = log.filter(F.col("batch_id") > upto).drop("batch_id").unionByName(snap)
+        else:
+            log = log.drop("batch_id")
+        return latest_by_source(log, order)
+
+    def current_headers(self, before_batch: int | None = None) -> DataFrame:
+        return self._current("headers", self.HEADER_SCHEMA, "updated_at", before_batch)
 
     def open_states(self, before_batch: int) -> DataFrame:
-        s = self._read_log("states", self.STATE_SCHEMA).filter(F.col("batch_id") < before_batch)
-        return latest_by_source(s.drop("batch_id"), "effective_from")
+        return self._current("states", self.STATE_SCHEMA, "effective_from", before_batch)
+
+    def compact(self, upto_batch: int) -> None:
+        """Write the current headers and open states as of `upto_batch` (inclusive) as snapshots,
+        so later batches read one snapshot plus the few batches after it, not the whole log."""
+        for name, reader in (("headers", self.current_headers), ("states", self.open_states)):
+            reader(upto_batch + 1).withColumn("upto", F.lit(upto_batch).cast("long")).write.mode("overwrite").parquet(
+                f"{self._path(f'{name}_snapshot')}/upto={upto_batch}"
+            )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -367,6 +402,8 @@ class FeedSync:
         new_states.unpersist()
         events.unpersist()
         batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def run(self, feed_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         """Process every landed file not yet applied, then stop (`availableNow`)."""

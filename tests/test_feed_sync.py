@@ -106,3 +106,25 @@ def test_daily_summary_status(spark):
         "2025-01-02": (1, 1, 1, "error"),
         "2025-01-03": (1, 0, 1, "success"),
     }
+
+
+def test_compaction_keeps_the_stream_result(spark):
+    rows = []
+    for i in range(16):
+        rows.append({"id": f"R{i % 3}", "updated": f"2025-02-{i + 1:02d}T00:00:00Z", "acc": str(100 + 3 * i),
+                     "status": "canceled" if i % 4 == 3 else "confirmed"})
+    f = feed(spark, rows)
+    want = fs.feed_batch_headers(f)
+    land = tempfile.mkdtemp(prefix="land-")
+    work = tempfile.mkdtemp(prefix="sync-")
+    pdf = f.toPandas()
+    for k in range(4):
+        spark.createDataFrame(pdf.iloc[4 * k:4 * k + 4], f.schema).coalesce(1).write.parquet(os.path.join(land, f"part-{k}"))
+    sync = fs.FeedSync(spark, os.path.join(work, "master"), compact_every=2)
+    sync.run(os.path.join(land, "*"), os.path.join(work, "ckpt"), max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(work, "master", "headers_snapshot"))
+    got = sync.final_headers()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    hist = fs.pms_state_history(f).select("source_id", "effective_from", "status", "gross_total")
+    states = sync.states().select("source_id", "effective_from", "status", "gross_total")
+    assert states.exceptAll(hist).count() == 0 and hist.exceptAll(states).count() == 0

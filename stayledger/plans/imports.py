@@ -317,7 +317,8 @@ def pms_api_sync(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listings
 def _deltas(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame], routed: DataFrame,
             name: str) -> DataFrame:
     root = work_folder(spark, name)
-    staged = {n: stage(df, f"{root}/{n}") for n, df in after.items()}
+    # only tables the load changed are written; untouched ones are the inputs themselves
+    staged = {n: df if df is before.get(n) else stage(df, f"{root}/{n}") for n, df in after.items()}
     return ingest.load_deltas(before, staged, stage(routed, f"{root}/routed"))
 
 
@@ -346,9 +347,11 @@ def run_pms_api_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sync's run summary (fetched, upserted, skipped, quarantined, cancellations, status)."""
     t = Tables(spark, base_dir)
     root = work_folder(spark, "pms-api-sync")
-    after, routed, summary = pms_api_sync(master_tables(t), t.pms_feed, t.pms_listings, stage_dir=f"{root}/stage")
+    before = master_tables(t)
+    after, routed, summary = pms_api_sync(before, t.pms_feed, t.pms_listings, stage_dir=f"{root}/stage")
     for n, df in after.items():
-        stage(df, f"{root}/{n}")
+        if df is not before[n]:
+            stage(df, f"{root}/{n}")
     return summary
 
 

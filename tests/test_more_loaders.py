@@ -96,7 +96,7 @@ def test_budget_blocks(spark):
 
 
 def test_pms_sheet_binds_by_header(spark):
-    cells = _sheet(spark, "Guesty", [
+    cells = _sheet(spark, "PMS", [
         (1, ["ID", "Created at", "Property", "Data de início", "Data de fim", "Total Pago Pelo Hóspede",
              "TOTAL ESTADIA ANTES IVA", "Comissão"]),
         (2, ["G1", "2026-01-02 10:00:00", "Casa", "2026-02-01", "2026-02-03", "0", "150", "-15"]),

@@ -282,8 +282,9 @@ def pms_api_sync(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listings
     listing_map = _listing_to_property(pms_listings, props_after)
     feed = feed_sync.with_quarantine_reason(pms_feed, pms_listings)
     if stage_dir is not None:
+        # the listing map is small and costly to derive, so it is written once; the feed is the
+        # largest table and its quarantine reason is a cheap broadcast lookup, so it is recomputed
         listing_map = stage(listing_map, f"{stage_dir}/listing_map")
-        feed = stage(feed, f"{stage_dir}/feed")
     good = feed.filter(F.col("reason").isNull()).drop("reason")
     bad = feed.filter(F.col("reason").isNotNull())
     incoming = _pms_incoming(good, listing_map, props_after, guests_after, None)

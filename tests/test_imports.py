@@ -41,3 +41,27 @@ def test_load_deltas_add_up(spark, sf_small, tmp_path):
     r = d["reservations"]
     assert r.rows_added == r.inserted
     assert d["reservation_states"].rows_added == r.inserted + r.updated + r.matched
+
+
+def _source_key_dups(t: dict) -> int:
+    return t["reservations"].groupBy("source_system", "source_id").count().filter("count > 1").count()
+
+
+def test_legacy_and_pms_imports_are_idempotent(spark, odd_dir, tmp_path):
+    t = Tables(spark, odd_dir)
+    before = imports.master_tables(t)
+    runs = {
+        "legacy": lambda m, d: imports.legacy_workbook_import(m, t.sheet_cells, stage_dir=d),
+        "pms": lambda m, d: imports.pms_dump_import(m, t.pms_feed, t.pms_listings, stage_dir=d)[:2],
+    }
+    for name, run in runs.items():
+        after, routed = run(before, str(tmp_path / f"{name}-1"))
+        after = {n: df.cache() for n, df in after.items()}
+        assert _source_key_dups(after) == _source_key_dups(before)
+        assert _violations(after, "one_open_state") <= _violations(before, "one_open_state")
+        again, routed2 = run(after, str(tmp_path / f"{name}-2"))
+        first = {r.source_id: r.reservation_id for r in routed.filter("outcome <> 'skipped'").collect()}
+        second = {r.source_id: (r.outcome, r.reservation_id) for r in routed2.filter("outcome <> 'skipped'").collect()}
+        assert set(first) == set(second), name
+        assert all(o == "updated" and rid == first[k] for k, (o, rid) in second.items()), name
+        assert again["properties"].count() == after["properties"].count()

@@ -176,7 +176,7 @@ def cost_centre_import(sheet_cells: DataFrame, default_year: int = 2026, default
         "file",
         "row_no",
         padded.alias("code_short"),
-        F.coalesce(clean_amount(F.col("year_text")).cast("int"), F.lit(default_year)).alias("fiscal_year"),
+        F.coalesce(clean_amount(F.col("year_text")).try_cast("int"), F.lit(default_year)).alias("fiscal_year"),
         "description",
         F.coalesce(F.col("type_text"), F.lit(default_type)).alias("primavera_type"),
         F.coalesce(F.col("marker") != "saiu", F.lit(True)).alias("active"),

@@ -62,8 +62,8 @@ def load_cleaning_rates(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Ma
     z = F.lit(0)
     return last.select(
         *keys,
-        F.round("r.hours", 2).cast("decimal(4,2)").alias("hours"),
-        F.col("r.staff_count").cast("smallint").alias("staff_count"),
+        F.round("r.hours", 2).try_cast("decimal(4,2)").alias("hours"),
+        F.col("r.staff_count").try_cast("smallint").alias("staff_count"),
         F.coalesce(F.col("r.has_laundry"), F.lit(False)).alias("has_laundry"),
         _money(F.coalesce(F.col("r.labor"), z)).alias("labor_cost"),
         _money(F.coalesce(F.col("r.products"), z)).alias("cleaning_products_cost"),
@@ -92,7 +92,7 @@ def load_consumables(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Consu
     heads = heads.filter((F.col("col") >= first_column) & F.upper(F.col("text")).startswith("T")).select(
         "file", "col",
         F.trim(F.split_part(F.col("text"), F.lit("\n"), F.lit(1))).alias("tipologia"),
-        F.coalesce(F.regexp_substr(F.upper(F.col("text")), F.lit(r"\d+(?=\s*WC)")).cast("int"), F.lit(1)).alias("bathrooms"),
+        F.coalesce(F.regexp_substr(F.upper(F.col("text")), F.lit(r"\d+(?=\s*WC)")).try_cast("int"), F.lit(1)).alias("bathrooms"),
     )
     rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select("file", "cells", trimmed(cell(1)).alias("article"))
     rows = rows.filter(F.col("article").isNotNull() & ~F.col("article").startswith("──"))
@@ -119,7 +119,7 @@ def load_laundry_rates(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Lav
     ).filter(F.col("tipologia").isNotNull() & F.col("kg").isNotNull() & F.col("net").isNotNull())
     return rows.select(
         "tipologia", "bedrooms",
-        F.round("kg", 2).cast("decimal(6,2)").alias("kg_roupa"),
+        F.round("kg", 2).try_cast("decimal(6,2)").alias("kg_roupa"),
         _money(F.col("net")).alias("cost_net"),
         _money(F.coalesce(F.col("vat6"), F.lit(0))).alias("cost_with_vat_6"),
         _money(F.coalesce(F.col("vat23"), F.lit(0))).alias("cost_with_vat_23"),

@@ -136,13 +136,13 @@ def legacy_contracts_unpivot(sheet_cells: DataFrame, years=LEGACY_YEARS) -> Data
     y = last.select("doc_unico_id", per_year.alias("y")).select("doc_unico_id", "y.*")
     y = y.filter(F.col("pa").isNotNull() & F.col("owner").isNotNull())
     y = y.filter(F.abs(F.col("pa") + F.col("owner") - F.lit(1)) <= F.lit(0.01))
-    owner = F.bround(F.col("owner"), 4).cast("decimal(5,4)")
+    owner = F.bround(F.col("owner"), 4).try_cast("decimal(5,4)")
     return y.select(
         "doc_unico_id",
         F.col("year").cast("int"),
         F.make_date(F.col("year"), F.lit(1), F.lit(1)).alias("effective_from"),
         F.make_date(F.col("year"), F.lit(12), F.lit(31)).alias("effective_to"),
-        (F.lit(1) - owner).cast("decimal(5,4)").alias("manager_share"),
+        (F.lit(1) - owner).try_cast("decimal(5,4)").alias("manager_share"),
         owner.alias("owner_share"),
     )
 

@@ -114,3 +114,16 @@ def test_company_budget_rows(spark):
     ], file="b.xlsx")
     got = sorted((r.category, r.month, r.amount) for r in accounting.company_budget_import(cells).collect())
     assert got == [("MARKETING_DIGITAL", 1, Decimal("1010.50")), ("MARKETING_DIGITAL", 4, Decimal("3000.00"))]
+
+
+def test_overflowing_cells_become_null_not_errors(spark):
+    # made-up dirty cells: a phone number in the rooms cell, absurd shares and years
+    props = _sheet(spark, "Alojamentos", [
+        (2, ["Estado", "ID", "Ed", "Cidade", "Nome", "Quartos", "H", "PA % 2020", "Owner % 2020"]),
+        (3, ["ON", "L1", "", "", "Casa", "351910000000000", "", "-49", "50"]),
+    ])
+    p = legacy.legacy_properties_load(props).collect()[0]
+    assert p.bedrooms is None
+    assert legacy.legacy_contracts_unpivot(props).collect()[0].owner_share is None
+    cc = _sheet(spark, "CC", [(1, ["Código"]), (2, ["7", "Desc", "99999999999999", "M", ""])])
+    assert accounting.cost_centre_import(cc).collect()[0].fiscal_year == 2026

@@ -265,3 +265,46 @@ def run_master_export_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_marketing_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_report_bundle(spark, base_dir, MARKETING_REPORT, work_folder(spark, "marketing-report"))
 
+
+
+def _routing_sql() -> str:
+    from stayledger.operators.current import CURRENT_STAYS_FULL_SQL
+    from stayledger.sources.accounting import HISTORY_STAYS_TYPED_SQL, RESOLVE_PROPERTY_LABELS_SQL
+
+    return f"""
+WITH inc AS (
+    SELECT h.source_id, l.property_id, h.checkin_date, h.checkout_date
+    FROM ({HISTORY_STAYS_TYPED_SQL}) h LEFT JOIN ({RESOLVE_PROPERTY_LABELS_SQL}) l ON l.label = h.property_label
+), known AS (
+    SELECT sid, min(id) AS known_id FROM (
+        SELECT source_id AS sid, id FROM reservations WHERE source_system = 'rental_ready'
+        UNION ALL SELECT rr_source_id AS sid, id FROM reservations WHERE rr_source_id IS NOT NULL
+    ) GROUP BY sid
+), k AS (SELECT inc.*, known.known_id FROM inc LEFT JOIN known ON known.sid = inc.source_id),
+tgt AS (
+    SELECT reservation_id AS target_id, property_id, checkin_date AS t_in, checkout_date AS t_out
+    FROM ({CURRENT_STAYS_FULL_SQL}) c WHERE source_system <> 'rental_ready' AND rr_source_id IS NULL
+), pairs AS (
+    SELECT k.source_id, t.target_id,
+           abs(t.t_in - k.checkin_date) + abs(t.t_out - k.checkout_date) AS distance
+    FROM k JOIN tgt t ON t.property_id = k.property_id
+     AND abs(t.t_in - k.checkin_date) <= 1 AND abs(t.t_out - k.checkout_date) <= 1
+    WHERE k.known_id IS NULL AND k.property_id IS NOT NULL
+), best AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY distance, target_id) AS rn FROM pairs)
+    WHERE rn = 1
+), won AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target_id ORDER BY distance, source_id) AS rn2 FROM best)
+    WHERE rn2 = 1
+)
+SELECT k.source_id, k.property_id, k.checkin_date, k.checkout_date,
+       CASE WHEN k.known_id IS NOT NULL THEN 'updated' WHEN k.property_id IS NULL THEN 'skipped'
+            WHEN won.target_id IS NOT NULL THEN 'matched' ELSE 'inserted' END AS outcome,
+       coalesce(k.known_id, won.target_id,
+                CASE WHEN k.property_id IS NOT NULL
+                     THEN substr(sha256(concat_ws(chr(31), 'rental_ready', k.source_id)), 1, 32) END) AS reservation_id
+FROM k LEFT JOIN won USING (source_id)
+"""
+
+
+INGEST_STAYS_ROUTING_SQL = _routing_sql()

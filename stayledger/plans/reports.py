@@ -869,3 +869,15 @@ def reservation_export(cur: DataFrame, properties: DataFrame, guests: DataFrame)
 def run_reservation_export(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reservation_export(t.current, t.properties, t.guests)
+
+
+RESERVATION_EXPORT_SQL = f"""
+SELECT c.reservation_id, c.source_system, c.channel, c.booked_at, c.status, c.checkin_date, c.checkout_date,
+       c.nights, c.adults, c.children, c.pax, c.gross_total, c.cleaning_fee_gross, c.channel_commission,
+       c.channel_commission_pct, c.net_stay, c.pa_revenue_gross, c.owner_share, c.pa_commission_rate,
+       p.canonical_name AS property_name, p.city AS property_city, p.region AS property_region, p.tipologia,
+       p.bedrooms, p.max_guests, p.current_tier AS tier,
+       g.name AS guest_name, g.email_normalized AS guest_email, g.phone AS guest_phone,
+       g.country_code AS guest_country, g.city AS guest_city, g.total_bookings AS guest_bookings, g.is_vip
+FROM {CUR} c LEFT JOIN properties p ON p.id = c.property_id LEFT JOIN guests g ON g.id = c.guest_id
+"""

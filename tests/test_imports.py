@@ -65,3 +65,35 @@ def test_legacy_and_pms_imports_are_idempotent(spark, odd_dir, tmp_path):
         assert set(first) == set(second), name
         assert all(o == "updated" and rid == first[k] for k, (o, rid) in second.items()), name
         assert again["properties"].count() == after["properties"].count()
+
+
+def test_routing_branches_on_built_rows(spark):
+    from tests.builders import d, table
+
+    res = table(spark, "reservations", [
+        {"id": "r-own", "source_system": "rental_ready", "source_id": "S1", "property_id": "P"},
+        {"id": "r-xref", "source_system": "guesty", "source_id": "G9", "property_id": "P", "rr_source_id": "S2"},
+    ])
+    cur = spark.createDataFrame(
+        [("t1", "guesty", "P", "CONFIRMED", d("2025-05-01"), d("2025-05-04"), None),
+         ("t2", "doc_unico", "P", "CANCELLED", d("2025-06-01"), d("2025-06-03"), None),
+         ("t3", "guesty", "P", "CONFIRMED", d("2025-07-01"), d("2025-07-05"), "already")],
+        "reservation_id string, source_system string, property_id string, status string, checkin_date date, "
+        "checkout_date date, rr_source_id string")
+    inc = spark.createDataFrame(
+        [("S1", "P", "CONFIRMED", d("2025-01-01"), d("2025-01-02")),
+         ("S2", None, "CONFIRMED", d("2025-01-01"), d("2025-01-02")),
+         ("S3", "P", "CONFIRMED", d("2025-05-02"), d("2025-05-04")),   # one day off: distance 1
+         ("S4", "P", "CONFIRMED", d("2025-05-01"), d("2025-05-04")),   # exact: wins t1
+         ("S5", "P", "CANCELLED", d("2025-06-01"), d("2025-06-03")),
+         ("S6", "P", "CONFIRMED", d("2025-07-01"), d("2025-07-05")),   # t3 already linked to this source
+         ("S7", None, "CONFIRMED", d("2025-07-01"), d("2025-07-05"))],
+        "source_id string, property_id string, status string, checkin_date date, checkout_date date")
+    got = {r.source_id: (r.outcome, r.reservation_id) for r in
+           ingest.route_incoming_stays(inc, res, cur, "rental_ready").collect()}
+    assert got["S1"] == ("updated", "r-own") and got["S2"] == ("updated", "r-xref")
+    assert got["S4"] == ("matched", "t1") and got["S3"][0] == "inserted"
+    assert got["S5"] == ("matched", "t2") and got["S6"][0] == "inserted" and got["S7"] == ("skipped", None)
+    api = {r.source_id: r.outcome for r in ingest.route_incoming_stays(
+        inc, res, cur, "rental_ready", live_targets_only=True, link_cancellations=False).collect()}
+    assert api["S5"] == "inserted" and api["S4"] == "matched"

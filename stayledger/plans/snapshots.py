@@ -179,3 +179,51 @@ FROM properties p LEFT JOIN a ON a.property_id = p.id
 
 
 PROPERTY_SNAPSHOT_SQL = _property_snapshot_sql()
+
+
+def _company_snapshot_sql() -> str:
+    from stayledger.operators.current import CURRENT_STAYS_FULL_SQL
+
+    day, start = "DATE '2026-04-28'", "DATE '2026-01-01'"
+    ts = "TIMESTAMPTZ '2026-04-28 00:00:00+00'"
+    ytd = f"checkout_date <= {day} AND checkin_date >= {start}"
+    pace = f"booked_at >= {ts} - INTERVAL 24 HOURS AND booked_at < {ts}"
+    return f"""
+WITH props AS (
+    SELECT entity_id,
+           count(*) FILTER (WHERE status = 'ACTIVE') AS properties_active,
+           count(*) FILTER (WHERE status = 'PAUSED') AS properties_paused,
+           count(*) FILTER (WHERE status = 'ONBOARDING') AS properties_onboarding,
+           count(*) FILTER (WHERE status = 'OFFBOARDED') AS properties_offboarded,
+           30 * count(*) FILTER (WHERE status = 'ACTIVE') AS inventory_nights_30d
+    FROM properties GROUP BY entity_id
+), cost AS (SELECT reservation_id, sum(cost_gross) AS k FROM cleanings WHERE reservation_id IS NOT NULL GROUP BY 1),
+live AS (
+    SELECT c.*, cost.k, coalesce(c.gross_total, 0) AS g
+    FROM ({CURRENT_STAYS_FULL_SQL}) c LEFT JOIN cost USING (reservation_id) WHERE c.status IN ('CONFIRMED', 'COMPLETED')
+), facts AS (
+    SELECT entity_id,
+           sum(g) FILTER (WHERE year(checkin_date) = 2026 AND booked_at < {ts}) AS otb,
+           sum(g) FILTER (WHERE checkin_date > {day}) AS bob,
+           sum(g) FILTER (WHERE {ytd}) AS real,
+           count(*) FILTER (WHERE {pace}) AS p24n,
+           sum(g) FILTER (WHERE {pace}) AS p24g,
+           sum(pa_revenue_gross) FILTER (WHERE {ytd}) AS pa,
+           sum(coalesce(pa_revenue_gross, 0) - coalesce(k, 0)) FILTER (WHERE {ytd}) AS margin
+    FROM live GROUP BY entity_id
+)
+SELECT {day} AS snapshot_date, entity_id, properties_active, properties_paused, properties_onboarding,
+       properties_offboarded, inventory_nights_30d,
+       CAST(round(coalesce(otb, 0), 2) AS DECIMAL(14,2)) AS otb_gross,
+       CAST(round(coalesce(bob, 0), 2) AS DECIMAL(14,2)) AS bob_gross,
+       CAST(round(coalesce(real, 0), 2) AS DECIMAL(14,2)) AS realised_revenue_ytd,
+       coalesce(p24n, 0) AS pace_24h_bookings,
+       CAST(round(coalesce(p24g, 0), 2) AS DECIMAL(14,2)) AS pace_24h_gross,
+       CAST(round(coalesce(pa, 0), 2) AS DECIMAL(14,2)) AS pa_revenue_ytd,
+       CAST(round(coalesce(margin, 0), 2) AS DECIMAL(14,2)) AS margin_ytd,
+       CAST(NULL AS BIGINT) AS open_deals, CAST(NULL AS DECIMAL(14,2)) AS open_deals_value
+FROM props FULL OUTER JOIN facts USING (entity_id)
+"""
+
+
+COMPANY_SNAPSHOT_SQL = _company_snapshot_sql()

@@ -3,7 +3,6 @@
 
 import datetime as dt
 import json
-import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F

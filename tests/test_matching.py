@@ -3,7 +3,6 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from stayledger.operators.text_match import containment_pairs
 from stayledger.plans import dedupe

@@ -190,7 +190,7 @@ def daily_sync_summary(pms_feed: DataFrame, pms_listings: DataFrame) -> DataFram
     fetched = f.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("fetched"), F.count_if(~F.col("_known")).cast("bigint").alias("skipped_unmapped")
     )
-    history = pms_state_history(pms_feed).cache()
+    history = pms_state_history(pms_feed)
     states = history.groupBy(F.to_date("effective_from").alias("run_date")).agg(
         F.count(F.lit(1)).alias("states_created")
     )

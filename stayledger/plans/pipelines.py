@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import inspect
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.current import current_stays_full
@@ -231,25 +231,22 @@ def write_report_tables(spark: SparkSession, reservations: DataFrame, states: Da
                         fmt: str = "parquet") -> DataFrame:
     """Write each named report as its own dataset from one persisted base of current stays.
 
-    Returns one row per dataset with its path and row count.
+    Returns one row per dataset with its path and row count.  Counts are
+    observed while each dataset is written (`Observation`), so nothing is read
+    back; only one number per dataset reaches the Spark driver.
     """
     cur = current_stays_full(reservations, states).persist()
     rows = []
     try:
         for name in names:
             path = f"{out_dir.rstrip('/')}/{name}"
-            _report(name, cur, properties, guests).write.mode("overwrite").format(fmt).save(path)
-            rows.append((name, path))
+            seen = Observation(name)
+            report = _report(name, cur, properties, guests).observe(seen, F.count(F.lit(1)).alias("rows"))
+            report.write.mode("overwrite").format(fmt).save(path)
+            rows.append((name, path, int(seen.get["rows"])))
     finally:
         cur.unpersist()
-    index = spark.createDataFrame(rows, "dataset string, path string")
-    counts = None
-    for name, path in rows:
-        c = spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), "rows"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return index.join(counts, "dataset")
+    return spark.createDataFrame(rows, "dataset string, path string, rows long")
 
 
 def write_report_bundle(spark: SparkSession, base_dir: str, names, out_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -141,7 +141,7 @@ def pms_cancellation_events(pms_feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- run planning and monitoring
 
 
-def last_successful_sync(sync_log: DataFrame) -> Column:
+def last_successful_sync(sync_log: DataFrame) -> DataFrame:
     """Start of the next incremental window: the latest finish of a successful
     reservation run (listings-only runs do not move it)."""
     ok = sync_log.filter((F.col("status") == "success") & (F.col("sync_type") != "listings"))

@@ -128,3 +128,22 @@ def test_compaction_keeps_the_stream_result(spark):
     hist = fs.pms_state_history(f).select("source_id", "effective_from", "status", "gross_total")
     states = sync.states().select("source_id", "effective_from", "status", "gross_total")
     assert states.exceptAll(hist).count() == 0 and hist.exceptAll(states).count() == 0
+
+
+def test_incremental_slice_since_is_inclusive_and_utc(spark):
+    import datetime as dt
+
+    f = feed(spark, [
+        {"id": "a", "updated": "2025-01-01T23:59:59.999Z"},
+        {"id": "b", "updated": "2025-01-02T00:00:00.000Z"},
+        {"id": "b", "updated": "2025-01-02T00:00:00.000Z"},
+        {"id": "c", "updated": "2025-01-03T08:00:00Z"},
+    ])
+    got = [r._id for r in fs.incremental_slice(f, dt.datetime(2025, 1, 2)).collect()]
+    assert sorted(got) == ["b", "b", "c"]
+    assert fs.incremental_slice(f).count() == 4
+    log = spark.createDataFrame(
+        [("reservations", "success", dt.datetime(2025, 1, 2)), ("listings", "success", dt.datetime(2025, 1, 5)),
+         ("reservations", "error", dt.datetime(2025, 1, 4))],
+        "sync_type string, status string, finished_at timestamp")
+    assert fs.last_successful_sync(log).collect()[0].since == dt.datetime(2025, 1, 2)

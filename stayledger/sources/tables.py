@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.session import configure
+
 MONEY = "decimal(10,2)"
 RATE = "decimal(5,4)"
 FEED_MONEY = "decimal(18,6)"
@@ -109,11 +111,13 @@ class Tables:
     """Lazy accessor over the tables of one warehouse folder.
 
     `Tables(spark, path).reservations` reads that table once per accessor; the
-    DataFrame is a plan, so nothing is scanned until an action runs.
+    DataFrame is a plan, so nothing is scanned until an action runs.  Opening
+    a folder applies the session settings every job relies on (UTC time, ANSI
+    arithmetic, adaptive execution; see `stayledger.session.configure`).
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.base_dir = base_dir
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stayledger.session import checkpoint_dir
+from stayledger.session import checkpoint_dir, configure
 from stayledger.sources.pms import api_date, feed_time, feed_versions
 from stayledger.sources.tables import SCHEMAS
 
@@ -442,6 +442,7 @@ def pms_feed_sync_stream(spark: SparkSession, feed_path: str, work_dir: str | No
     `work_dir` defaults to a new folder under the session's checkpoint folder,
     which on a cluster is the shared folder named by `spark.checkpoint.dir`.
     """
+    configure(spark)
     base = work_dir or f"{checkpoint_dir(spark).rstrip('/')}/feed-sync-{uuid.uuid4().hex}"
     sync = FeedSync(spark, f"{base}/master")
     sync.run(as_stream_source(feed_path), f"{base}/checkpoint")

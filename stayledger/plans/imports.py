@@ -88,6 +88,9 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
     )
     props_after = fill_missing(props, loaded.select("doc_unico_id", "building", "city", "bedrooms"), "doc_unico_id")
     props_after = props_after.unionByName(new_props, allowMissingColumns=True).select(*props.columns)
+    if stage_dir is not None:
+        # the merged property table feeds contracts, stays, cleanings and expenses: write it once
+        props_after = stage(props_after, f"{stage_dir}/properties")
 
     by_legacy = props_after.filter(F.col("doc_unico_id").isNotNull()).groupBy("doc_unico_id").agg(
         F.min("id").alias("property_id"), F.min("owner_id").alias("owner_id")
@@ -104,6 +107,8 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
     oc = master["owner_contracts"]
     kept = oc.join(contracts.select("property_id", "effective_from"), ["property_id", "effective_from"], "left_anti")
     contracts_after = kept.unionByName(contracts, allowMissingColumns=True).select(*oc.columns)
+    if stage_dir is not None:
+        contracts_after = stage(contracts_after, f"{stage_dir}/owner_contracts")
 
     g = legacy.legacy_guests_load(sheet_cells)
     guests = master["guests"]
@@ -116,6 +121,8 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
         guests, g.select(F.col("email").alias("email_normalized"), "name", "phone", "country_code", "city"),
         "email_normalized",
     ).unionByName(new_guests, allowMissingColumns=True).select(*guests.columns)
+    if stage_dir is not None:
+        guests_after = stage(guests_after, f"{stage_dir}/guests")
     client_map = g.select(F.explode("client_ids").alias("client_id"), "email").join(
         guests_after.select(F.col("email_normalized").alias("email"), F.col("id").alias("guest_id")), "email"
     ).groupBy("client_id").agg(F.min("guest_id").alias("guest_id"))
@@ -144,6 +151,12 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
     )
     new_cl = cl.join(master["cleanings"].select("id"), "id", "left_anti")
     cleanings_after = master["cleanings"].unionByName(new_cl, allowMissingColumns=True)
+    # company-level laundry goes to the coworking property (none: the rows are not loaded)
+    cowork = props_after.filter(F.upper(F.col("display_name")).contains("COWORK")).agg(F.min("id").alias("_cowork"))
+    laundry = legacy.load_laundry(sheet_cells, "").drop("property_id").crossJoin(cowork).filter(
+        F.col("_cowork").isNotNull()).withColumnRenamed("_cowork", "property_id")
+    expenses = legacy.load_expenses(sheet_cells, props_after).filter(F.col("property_id").isNotNull())
+    experiences = legacy.load_experience_bookings(sheet_cells)
     after = dict(
         master,
         properties=props_after,
@@ -152,6 +165,9 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
         reservations=out["reservations"],
         reservation_states=out["reservation_states"],
         cleanings=cleanings_after,
+        laundry=laundry,
+        property_expenses=expenses,
+        experience_bookings=experiences,
     )
     return after, out["routed"]
 
@@ -331,9 +347,13 @@ def run_rr_sheet_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_legacy_workbook_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deltas of the legacy workbook load; laundry, expense and experience rows are new tables
+    (empty before) loaded from their sheets when the workbook has them."""
     t = Tables(spark, base_dir)
     before = master_tables(t)
     after, routed = legacy_workbook_import(before, t.sheet_cells, stage_dir=work_folder(spark, "legacy-stage"))
+    for name in ("laundry", "property_expenses", "experience_bookings"):
+        before[name] = after[name].limit(0)
     return _deltas(spark, before, after, routed, "legacy-import")
 
 

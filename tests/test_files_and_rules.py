@@ -88,3 +88,42 @@ def test_accommodation_only_profile(spark):
     r = f.select(*[v.alias(k) for k, v in m.items()]).collect()[0]
     assert (r.gross_total, r.vat_stay, r.cleaning_fee_net, r.channel_commission) == (
         Decimal("100.25"), Decimal("6.02"), Decimal("30.00"), Decimal("12.50"))
+
+
+def test_master_reads_are_scoped_to_the_tenant(spark, tmp_path):
+    import pytest
+
+    props = table(spark, "properties", [{"id": "p1", "entity_id": "E1"}, {"id": "p2", "entity_id": "E2"}])
+    props.write.parquet(str(tmp_path / "properties.parquet"))
+    entities = spark.createDataFrame([("E1", "PA"), ("E2", "XX")], "id string, code string")
+    got = [r.id for r in files.read_master(spark, str(tmp_path), "properties", entities, "PA").collect()]
+    assert got == ["p1"]
+    files.check_entity(entities, "PA")
+    with pytest.raises(ValueError):
+        files.check_entity(entities, "NOPE")
+
+
+def test_listing_json_pages_are_flattened(spark, tmp_path):
+    pages = tmp_path / "listings"
+    pages.mkdir()
+    (pages / "p0.json").write_text(json.dumps({"results": [
+        {"_id": "L1", "title": "  T2 Casa  ", "active": None, "type": "SLT", "bedrooms": 2},
+        {"_id": None, "title": "dropped", "type": "SLT"},
+    ]}))
+    got = [tuple(r) for r in files.read_listing_json(spark, str(pages), pages=True)
+           .select("listing_id", "title", "active", "typology").collect()]
+    assert got == [("L1", "T2 Casa", True, "T2")]
+
+
+def test_sync_monitor(spark):
+    from stayledger.streaming.feed_sync import sync_monitor
+
+    runs = spark.createDataFrame(
+        [(i, dt.datetime(2025, 1, i + 1, 2, 0), dt.datetime(2025, 1, i + 1, 2, 0, 30)) for i in range(12)],
+        "run int, started_at timestamp, finished_at timestamp")
+    listings = table(spark, "pms_listings", [{"_id": "L1", "type": "x"}, {"_id": "L2", "type": "x"}, {"_id": None, "type": "x"}])
+    mapped = spark.createDataFrame([("L1", "P")], "listing_id string, property_id string")
+    recent, unmapped = sync_monitor(runs, listings, mapped)
+    r = recent.collect()
+    assert [x.run for x in r] == list(range(11, 1, -1)) and {x.duration_s for x in r} == {30}
+    assert [x.listing_id for x in unmapped.collect()] == ["L2"]

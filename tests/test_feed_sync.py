@@ -147,3 +147,32 @@ def test_incremental_slice_since_is_inclusive_and_utc(spark):
          ("reservations", "error", dt.datetime(2025, 1, 4))],
         "sync_type string, status string, finished_at timestamp")
     assert fs.last_successful_sync(log).collect()[0].since == dt.datetime(2025, 1, 2)
+
+
+def test_stream_equals_batch_for_random_cuts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows = []
+    for i in range(15):
+        rows.append({"id": f"R{i % 5}", "updated": f"2025-03-{(i * 7) % 28 + 1:02d}T0{i % 10}:00:00Z",
+                     "acc": str(100 + (i % 4)), "status": ["confirmed", "canceled", "checked_out"][i % 3]})
+    f = feed(spark, rows)
+    want = fs.feed_batch_headers(f)
+    pdf = f.toPandas()
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.integers(min_value=1, max_value=len(rows) - 1), max_size=3, unique=True))
+    def run(cuts):
+        bounds = [0, *sorted(cuts), len(rows)]
+        land = tempfile.mkdtemp(prefix="land-")
+        work = tempfile.mkdtemp(prefix="sync-")
+        sync = fs.FeedSync(spark, os.path.join(work, "master"))
+        for k in range(len(bounds) - 1):
+            spark.createDataFrame(pdf.iloc[bounds[k]:bounds[k + 1]], f.schema).coalesce(1).write.parquet(
+                os.path.join(land, f"part-{k}"))
+            sync.run(os.path.join(land, "*"), os.path.join(work, "ckpt"))
+        got = sync.final_headers()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    run()

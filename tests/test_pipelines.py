@@ -24,3 +24,31 @@ def test_enrichment_fills_gaps(spark, odd_dir):
     assert after.cleanings_unlinked <= before.cleanings_unlinked
     assert out["reservation_states"].count() == t.reservation_states.count()
     assert out["cleanings"].count() == t.cleanings.count()
+
+
+def test_history_import_states(spark, odd_dir):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, odd_dir)
+    out = pipelines.history_import(t.history_rows, t.properties, t.owner_contracts, t.reservations,
+                                   t.reservation_states)
+    routed = out["routed"].filter(F.col("outcome") != "skipped")
+    states = out["states"].collect()
+    assert len(states) == routed.count()
+    assert len({s.reservation_id for s in states}) == len(states)
+    booked = {r.reservation_id: r.booked_at for r in routed.collect()}
+    for s in states:
+        assert s.effective_from == booked[s.reservation_id]
+        assert abs(s.pa_revenue_gross + s.owner_share - s.liquido_split) <= Decimal("0.01")
+        assert s.nights >= 0 or s.checkout_date < s.checkin_date
+    assert out["headers"].count() == routed.filter(F.col("outcome") == "inserted").count()
+
+
+def test_nightly_refresh_reports_every_step(spark, sf_small):
+    from stayledger.plans import imports
+
+    got = {r.step: r.rows for r in imports.run_nightly_refresh(spark, sf_small).collect()}
+    assert set(got) == {"pms_sync", "property_dedupe", "post_import_enrich", "report_bundle"}
+    assert got["report_bundle"] == 16 and all(v >= 0 for v in got.values())

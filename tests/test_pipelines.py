@@ -52,3 +52,27 @@ def test_nightly_refresh_reports_every_step(spark, sf_small):
     got = {r.step: r.rows for r in imports.run_nightly_refresh(spark, sf_small).collect()}
     assert set(got) == {"pms_sync", "property_dedupe", "post_import_enrich", "report_bundle"}
     assert got["report_bundle"] == 16 and all(v >= 0 for v in got.values())
+
+
+def test_dedupe_leaves_no_dangling_property_keys(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, odd_dir)
+    names = ("properties", "reservations", "reservation_states", "owner_contracts", "budget_lines_property", "cleanings")
+    tables = {n: getattr(t, n) for n in names}
+    out, merge_map = pipelines.property_dedupe(spark, tables, str(tmp_path))
+    victims = {r.victim_id for r in merge_map.collect()}
+    kept = {r.id for r in out["properties"].collect()}
+    assert not victims & kept
+    before = {r.id for r in t.properties.collect()}
+    for name in ("reservations", "cleanings", "owner_contracts", "budget_lines_property"):
+        refs = {r.property_id for r in out[name].select("property_id").distinct().collect() if r.property_id}
+        dangling_before = {r.property_id for r in tables[name].select("property_id").distinct().collect()
+                           if r.property_id and r.property_id not in before}
+        assert refs <= kept | dangling_before, name
+        assert out[name].count() <= tables[name].count()
+    dup = out["owner_contracts"].groupBy("property_id", "effective_from").count().filter("count > 1").count()
+    dup_before = tables["owner_contracts"].groupBy("property_id", "effective_from").count().filter("count > 1").count()
+    assert dup <= dup_before
+    opened = out["reservation_states"].filter(F.col("effective_to").isNull()).count()
+    assert opened <= tables["reservation_states"].filter(F.col("effective_to").isNull()).count()

@@ -176,3 +176,12 @@ def test_stream_equals_batch_for_random_cuts(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
     run()
+
+
+def test_history_has_exactly_one_open_state_per_reservation(spark, odd_dir):
+    from stayledger.sources.tables import Tables
+
+    h = fs.pms_state_history(Tables(spark, odd_dir).pms_feed)
+    per = h.groupBy("source_id").agg(F.count_if(F.col("effective_to").isNull()).alias("open"))
+    assert per.filter(F.col("open") != 1).count() == 0
+    assert h.filter(F.col("effective_to").isNotNull() & (F.col("effective_to") <= F.col("effective_from"))).count() == 0

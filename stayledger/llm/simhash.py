@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stayledger.llm.components import connected_components
-from stayledger.llm.text_batches import with_text_columns
+from stayledger.llm.text_batches import whole_groups, with_text_columns
 from stayledger.session import stage, work_folder
 
 HASH_SEED = 42
@@ -121,20 +121,8 @@ def link_sorted_cells(distance: int):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            cells, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-            if not len(cells):
-                continue
-            # The last cell may go on in the next batch.
-            cut = int(np.searchsorted(cells, cells[-1]))
-            if cut or held and held[0][0][0] != cells[-1]:
-                held.append((cells[:cut], prints[:cut]))
-                yield from close_pairs(*(np.concatenate(x) for x in zip(*held, strict=True)))
-                held = []
-            held.append((cells[cut:], prints[cut:]))
-        if held:
-            yield from close_pairs(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        for cells, prints in whole_groups(batches):
+            yield from close_pairs(cells, prints.view(np.uint64))
 
     return run
 

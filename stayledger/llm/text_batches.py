@@ -26,6 +26,33 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) ->
         start = stop
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Columns of rows sorted by the first column, cut only between its values.
+
+    A value's rows are held together in one task.
+    """
+
+    def column(values: pa.Array) -> np.ndarray | list:
+        return values.to_pylist() if pa.types.is_binary(values.type) else values.to_numpy()
+
+    def joined(parts: list[pa.RecordBatch]) -> list:
+        return [column(pa.concat_arrays([part.column(k) for part in parts])) for k in range(parts[0].num_columns)]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            keys = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if held and (cut or held[-1].column(0)[-1].as_py() != keys[-1]):
+                yield joined([*held, batch.slice(0, cut)])
+                held = []
+            elif cut:
+                yield joined([batch.slice(0, cut)])
+            held.append(batch.slice(cut))
+    if held:
+        yield joined(held)
+
+
 def with_text_columns(
     table: DataFrame, column: str, added: StructType, start: Callable[[], Callable[[pa.RecordBatch], list]]
 ) -> DataFrame:

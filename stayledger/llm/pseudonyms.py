@@ -109,19 +109,26 @@ def luhn_total(number: Column) -> Column:
     return F.aggregate(F.transform(digits, weigh), F.lit(0), lambda total, x: total + x)
 
 
+def put_digits(value: Column, digits: Column) -> Column:
+    """`value` with its digits replaced in order; what stands between them stays."""
+    between = F.split(value, r"\d", -1)
+    filled = F.zip_with(between, F.split(digits, ""), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit(""))))
+    return F.array_join(filled, "")
+
+
 def pseudonym(found: Column, key: str, reverse: bool = False) -> Column:
-    """The pseudonym of a found value (kind, value, day)."""
-    kind, value = found["kind"], found["value"]
+    """The pseudonym of a found value (kind, value, plain, day)."""
+    kind, value, plain = found["kind"], found["value"], found["plain"]
     # A mail address keeps its domain, a phone number its country code, an account its check digit.
-    stop = F.when(kind == "email", F.instr(value, "@") - 1).when(kind == "account", F.length(value) - 1)
-    start = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d+", 0)))
+    stop = F.when(kind == "email", F.instr(value, "@") - 1).when(kind == "account", F.length(plain) - 1)
+    start = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+(\d+)", 1)))
     fixed = F.struct(
-        F.coalesce(start, F.lit(0)).alias("from"), F.coalesce(stop, F.length(value)).cast("int").alias("to")
+        F.coalesce(start, F.lit(0)).alias("from"), F.coalesce(stop, F.length(plain)).cast("int").alias("to")
     )
     symbols = (
         F.when(kind == "ip", octet_symbols(value))
         .when(kind == "date", date_symbols(found["day"]))
-        .otherwise(character_symbols(value, fixed))
+        .otherwise(character_symbols(plain, fixed))
     )
 
     def write(symbols: Column) -> Column:
@@ -135,8 +142,9 @@ def pseudonym(found: Column, key: str, reverse: bool = False) -> Column:
             F.when(kind == "ip", F.array_join(numbers.cast("array<string>"), "."))
             .when((kind == "date") & value.contains("/"), F.date_format(day, "dd/MM/yyyy"))
             .when(kind == "date", F.date_format(day, "yyyy-MM-dd"))
-            .when(kind == "account", F.concat(body, check))
-            .otherwise(text)
+            .when(kind == "email", text)
+            .when(kind == "account", put_digits(value, F.concat(body, check)))
+            .otherwise(put_digits(value, text))
         )
 
     return F.get(F.transform(F.array(symbols), write), F.lit(0))
@@ -152,7 +160,9 @@ def classify(value: Column) -> Column:
     octets = F.forall(F.split(value, r"\."), lambda part: part.cast("int").between(0, 255) & ~part.rlike("^0."))
     day = F.when(kind == "date", day_of(value))
     kind = F.when(((kind == "date") & day.isNull()) | ((kind == "ip") & ~octets), None).otherwise(kind)
-    return F.struct(kind.alias("kind"), value.alias("value"), day.alias("day"))
+    # Numbers are permuted without their spaces and signs, so that every way to write one gives the same digits.
+    plain = F.when(kind.isin("account", "phone", "ssn"), F.regexp_replace(value, r"\D", "")).otherwise(value)
+    return F.struct(kind.alias("kind"), value.alias("value"), plain.alias("plain"), day.alias("day"))
 
 
 def count_kind(found: str, kind: str) -> Column:

@@ -24,7 +24,10 @@ from stayledger.llm.text_batches import with_text_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces a task remembers before it starts afresh; this bounds memory, not results.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 300_000
+
+#: Text encoded at once.
+BATCH_BYTES = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -127,7 +130,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Data
         encoder = TextEncoder(shared.value)
         return lambda batch: encoder(batch.column(text).to_pylist())
 
-    return with_text_columns(docs, text, added, start)
+    return with_text_columns(docs, text, added, start, BATCH_BYTES)
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -> DataFrame:
@@ -144,7 +147,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") -
             [b"".join(map(token_of, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column(ids).to_pylist()]
         ]
 
-    return with_text_columns(tokens, ids, StructType([StructField("decoded", BinaryType())]), start)
+    return with_text_columns(tokens, ids, StructType([StructField("decoded", BinaryType())]), start, BATCH_BYTES)
 
 
 def run_token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -54,13 +54,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def with_text_columns(
-    table: DataFrame, column: str, added: StructType, start: Callable[[], Callable[[pa.RecordBatch], list]]
+    table: DataFrame,
+    column: str,
+    added: StructType,
+    start: Callable[[], Callable[[pa.RecordBatch], list]],
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """`table` with the columns `added`, which replace columns of the same names.
 
     `start` runs once per task and returns the function that computes the added
-    columns of a batch (lists or Arrow arrays, in the order of `added`). No rows
-    move between tasks.
+    columns of a batch (lists or Arrow arrays, in the order of `added`). A batch has
+    `limit` bytes of text or one row. No rows move between tasks.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -72,7 +76,7 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, limit):
                 new = [
                     values if isinstance(values, pa.Array) else pa.array(values, type=kind)
                     for values, kind in zip(compute(part), types, strict=True)

@@ -1,18 +1,19 @@
-"""Jobs over tables the warehouse folders do not carry yet: the company ledger, the
-property tier history, pricing decisions and the cleaning rate card.
+"""Jobs over the company ledger, the property tier history, pricing decisions and the
+cleaning rate card.
 
-They are plain DataFrame functions; a deployment that lands those tables
-calls them with its own readers.
+The ledger is not part of the warehouse folders: a deployment that lands it calls
+the functions with its own readers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import is_live
+from stayledger.sources.tables import Tables
 
 
 def company_pnl_monthly(pnl: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -120,3 +121,15 @@ def price_cleanings(cleanings: DataFrame, properties: DataFrame, rates: DataFram
     return out.withColumn("catalog_id", F.coalesce(F.col("_b._rid"), F.col("catalog_id"))).withColumn(
         "cost_net", F.coalesce(F.col("_b._net"), F.col("cost_net"))
     ).withColumn("cost_gross", F.coalesce(F.col("_b._gross"), F.col("cost_gross"))).select(*cleanings.columns)
+
+
+def run_tier_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier of each stay's property at check-in, from the tier history."""
+    t = Tables(spark, base_dir)
+    return tier_as_of(t.current, t.property_tier_history)
+
+
+def run_pricing_outcomes(spark: SparkSession, base_dir: str, measured_at: dt.datetime = dt.datetime(2026, 4, 28)) -> DataFrame:
+    """What every logged pricing decision brought in by `measured_at`."""
+    t = Tables(spark, base_dir)
+    return pricing_outcomes(t.pricing_decisions, t.current, measured_at)

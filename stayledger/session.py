@@ -58,13 +58,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder used to cut lineage (checkpoints, staged tables).
 
     On a cluster `spark.checkpoint.dir` names a shared folder and is used as is.
-    Only when it is unset (local runs, tests) a fresh folder is made under the
-    system temporary directory.
+    Only where it is unset on a local master (single-machine runs, tests) a fresh
+    folder is made under the system temporary directory; on a cluster executors
+    could not share it, so an unset folder is an error.
     """
     sc = spark.sparkContext
-    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="stayledger-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+    if current := sc.getConf().get("spark.checkpoint.dir", None):
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current
+    if current := sc.getCheckpointDir():
+        return current
+    if sc.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    current = tempfile.mkdtemp(prefix="stayledger-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(current)
     return current
 

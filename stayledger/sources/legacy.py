@@ -384,7 +384,7 @@ def load_expenses(sheet_cells: DataFrame, properties: DataFrame, sheet: str = "D
 def load_experience_bookings(sheet_cells: DataFrame, sheet: str = "Experiencias", header_row: int = 3) -> DataFrame:
     """Experience bookings with the activity classified by keyword (no match is EVENT,
     flagged `unmatched`).  Total is unit value x pax, or the unit value when pax is
-    missing or 0; a total of a million or more is left NULL."""
+    missing or 0."""
     rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
         "file", "row_no",
         trimmed(cell(2)).alias("activity"),
@@ -405,7 +405,7 @@ def load_experience_bookings(sheet_cells: DataFrame, sheet: str = "Experiencias"
         code.isNull().alias("unmatched"),
         "booking_date", "service_date", "pax",
         legacy_channel(F.col("origin")).alias("channel"),
-        F.when(F.abs(total) < 1_000_000, F.round(total, 2)).try_cast("decimal(8,2)").alias("total_value"),
+        F.round(total, 2).try_cast("decimal(18,2)").alias("total_value"),
         "guest_name",
     )
 
@@ -452,10 +452,10 @@ FROM s
 
 
 def _legacy_guests_sql() -> str:
-    from stayledger.functions.cleanse import COUNTRY_ISO
+    from stayledger.functions.countries import COUNTRIES
     from stayledger.plans.sqltext import blank_null
 
-    countries = ", ".join(f"('{k}', '{v}')" for k, v in COUNTRY_ISO.items())
+    countries = ", ".join(f"('{k}', '{v}')" for k, v in COUNTRIES.items())
     return f"""
 WITH iso(name, code) AS (VALUES {countries}),
 r AS (

@@ -42,6 +42,21 @@ SCHEMAS: dict[str, str] = {
         "sql_received_amount string, pms_commission string, sql_host_full_name string, id_plateforme string"
     ),
     "sheet_cells": "file string, sheet string, row_no int, cells array<string>, numeric array<boolean>",
+    "ops_sheet_cells": "file string, sheet string, row_no int, cells array<string>, numeric array<boolean>",
+    "property_tier_history": (
+        "id bigint, property_id string, tier string, effective_from date, effective_to date, reason string, "
+        "created_at timestamp"
+    ),
+    "pricing_decisions": (
+        f"id bigint, property_id string, entity_id string, decision_at timestamp, decision_type string, "
+        f"date_range_from date, date_range_to date, previous_value {MONEY}, new_value {MONEY}, triggered_by string, "
+        "created_at timestamp"
+    ),
+    "sync_runs": (
+        "id bigint, source_system string, sync_type string, status string, started_at timestamp, "
+        "finished_at timestamp, reservations_fetched int, states_created int, cancellations_detected int, "
+        "skipped_unmapped int, error_message string"
+    ),
     "properties": (
         "id string, entity_id string, canonical_name string, display_name string, building string, "
         "guesty_id string, doc_unico_id string, avantio_id string, rental_ready_id string, "

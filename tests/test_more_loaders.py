@@ -70,7 +70,7 @@ def test_laundry_expenses_experiences(spark):
     ])
     got = {r.experience_code: (r.unmatched, r.total_value, r.channel) for r in legacy.load_experience_bookings(xp).collect()}
     assert got == {"HORSE_RIDING": (False, Decimal("60.00"), "AIRBNB"), "EVENT": (True, Decimal("55.50"), "OTHER"),
-                   "YOGA": (False, None, "OTHER")}
+                   "YOGA": (False, Decimal("1200000.00"), "OTHER")}
 
 
 def test_budget_blocks(spark):

@@ -132,11 +132,14 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PE
 
 def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list, list, list]:
     """Language, share of letters in it, and labelled spans of each text."""
+    nothing = ["und"] * len(texts), [0.0] * len(texts), [[] for _ in texts]
+    if not model.languages:
+        return nothing
     points, text_bounds = code_points(texts)
     starts, ends, scores = word_scores(model, points)
+    if not len(starts):
+        return nothing
     bounds = np.searchsorted(starts, text_bounds)
-    if not model.languages or not len(starts):
-        return ["und"] * len(texts), [0.0] * len(texts), [[] for _ in texts]
     path = best_path(scores, bounds)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
     votes = np.zeros((len(texts), len(model.languages)))

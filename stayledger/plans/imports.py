@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.cleanse import legacy_channel, pack_raw_payload, rr_sheet_channel
+from stayledger.functions.cleanse import legacy_channel, pack_raw_payload, rr_sheet_channel, typology_from_name
+from stayledger.operators.text_match import ascii_key
 from stayledger.plans import ingest
 from stayledger.plans.pipelines import post_import_enrich, write_report_tables
 from stayledger.session import stage, work_folder
@@ -53,13 +54,17 @@ def fill_missing(existing: DataFrame, incoming: DataFrame, key: str, other_key:
 
 
 def rr_sheet_import(master: dict[str, DataFrame], sheet_cells: DataFrame, now=DEFAULT_NOW, stage_dir=None):
-    """Load the accounting reservation sheet: resolve property names, match existing stays
-    (any status, within a day), stamp or insert headers and append states."""
+    """Load the accounting reservation sheet: resolve property names, create the properties
+    that no name resolves to, match existing stays (any status, within a day), stamp or
+    insert headers and append states."""
     typed = accounting.rr_sheet_stays_typed(sheet_cells)
     labels = accounting.resolve_labels(typed.select(F.col("property_label").alias("label")), master["properties"])
-    props = master["properties"].select(F.col("id").alias("property_id"), "entity_id")
+    named, properties = seed_labels(labels.select("label", "property_id"), master["properties"], now)
+    if stage_dir is not None:
+        properties = stage(properties, f"{stage_dir}/properties")
+    props = properties.select(F.col("id").alias("property_id"), "entity_id")
     incoming = (
-        typed.join(labels.select(F.col("label").alias("property_label"), "property_id"), "property_label", "left")
+        typed.join(named.withColumnRenamed("label", "property_label"), "property_label", "left")
         .join(props, "property_id", "left")
         .withColumn("channel", rr_sheet_channel(F.col("platform")))
     )
@@ -67,10 +72,31 @@ def rr_sheet_import(master: dict[str, DataFrame], sheet_cells: DataFrame, now=DE
         master["reservations"], master["reservation_states"], master["owner_contracts"], incoming, "rental_ready", now,
         stage_dir=stage_dir,
     )
-    after = dict(master, reservations=out["reservations"], reservation_states=out["reservation_states"])
+    after = dict(
+        master, properties=properties, reservations=out["reservations"], reservation_states=out["reservation_states"]
+    )
     return after, out["routed"]
 
 
+def seed_labels(labels: DataFrame, properties: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(label and property id, properties with a new one for every label that had none).
+
+    Labels that differ only in case, accents or punctuation share their new property.
+    """
+    key = ascii_key(F.col("label"))
+    open_ = F.col("property_id").isNull() & (key != "")
+    named = labels.distinct().withColumn("seeded", open_).withColumn(
+        "property_id", F.when(open_, ingest.stable_id(F.lit("rental_ready"), key)).otherwise(F.col("property_id"))
+    )
+    new = named.filter("seeded").groupBy(F.col("property_id").alias("id")).agg(F.min(F.trim("label")).alias("display_name"))
+    new = new.join(properties.select("id"), "id", "left_anti").crossJoin(_entity(properties)).select(
+        "id", F.col("_entity_id").alias("entity_id"), "display_name", F.col("display_name").alias("canonical_name"),
+        typology_from_name(F.col("display_name")).alias("tipologia"), F.lit("ONBOARDING").alias("status"),
+        F.lit(now).cast("timestamp").alias("created_at"),
+    )
+    return named.drop("seeded"), properties.unionByName(new, allowMissingColumns=True).select(*properties.columns)
+
+
 # ---------------------------------------------------------------- legacy workbook
 
 

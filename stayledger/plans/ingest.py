@@ -191,7 +191,7 @@ def ingest_stays(
     )
     split = enrich.split_columns()
     new_states = base.select(
-        state_id(source, F.col("source_id"), F.col("booked_at")).alias("id"),
+        state_id(source, F.col("source_id"), now_ts).alias("id"),
         "reservation_id", "status", "checkin_date", "checkout_date",
         F.datediff("checkout_date", "checkin_date").alias("nights"),
         "adults", "children", "babies",
@@ -208,7 +208,9 @@ def ingest_stays(
     refreshed = load.filter(F.col("outcome").isin("updated", "matched")).select(
         F.col("reservation_id").alias("_rid")
     ).distinct()
-    st = states.join(refreshed, states["reservation_id"] == refreshed["_rid"], "left")
+    # A state's id names its load, so a later load adds states of its own and a retry replaces its rows.
+    earlier = states.join(new_states.select("id"), "id", "left_anti").select(*states.columns)
+    st = earlier.join(refreshed, earlier["reservation_id"] == refreshed["_rid"], "left")
     states_after = st.withColumn(
         "effective_to",
         F.when(F.col("_rid").isNotNull() & F.col("effective_to").isNull(), now_ts).otherwise(F.col("effective_to")),

@@ -1,10 +1,13 @@
 """Loads keep the master's invariants and are idempotent: a second run of the same
 input routes every stay to the reservation the first run created or linked."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from stayledger.plans import imports, ingest
 from stayledger.plans.quality import check_constraints
+from stayledger.sources import accounting
 from stayledger.sources.tables import Tables
 
 
@@ -33,6 +36,20 @@ def test_rr_sheet_import_keeps_one_open_state_and_reruns_as_updates(spark, odd_d
     assert all(o == "updated" and second[k][1] == first[k] for k, (o, _) in second.items())
 
 
+def test_rr_sheet_import_loads_every_labelled_stay_and_later_loads_keep_state_ids_unique(spark, sf_mid, tmp_path):
+    t = Tables(spark, sf_mid)
+    before = imports.master_tables(t)
+    after, routed = imports.rr_sheet_import(before, t.sheet_cells, stage_dir=str(tmp_path / "a"))
+    labelled = accounting.rr_sheet_stays_typed(t.sheet_cells).filter("trim(property_label) <> ''")
+    loaded = routed.filter("outcome <> 'skipped'").select("source_id").distinct()
+    assert loaded.count() == labelled.select("source_id").distinct().count() > 0
+    later = imports.DEFAULT_NOW + dt.timedelta(days=1)
+    again, _ = imports.rr_sheet_import(after, t.sheet_cells, now=later, stage_dir=str(tmp_path / "b"))
+    states = again["reservation_states"]
+    assert states.count() == states.select("id").distinct().count()
+    assert again["properties"].count() == after["properties"].count() > before["properties"].count()
+
+
 def test_load_deltas_add_up(spark, sf_small, tmp_path):
     t = Tables(spark, sf_small)
     before = imports.master_tables(t)

@@ -23,7 +23,7 @@ SCRIPT_STARTS = {
     "indic": 0x0900, "thai": 0x0E00, "other": 0x0E80, "georgian": 0x10A0, "hangul": 0x1100, "ethiopic": 0x1200,
     "latin extended": 0x1E00, "greek extended": 0x1F00, "symbols": 0x2000, "kana": 0x3040, "han": 0x3400,
     "hangul syllables": 0xAC00, "rare": 0xD7B0,
-}
+}
 
 BUCKET_BITS = 16
 

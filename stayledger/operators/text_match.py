@@ -1,12 +1,10 @@
 """Set-based text matching: normalised aliases, containment and shared words.
 
 Containment ("a contains b or b contains a") is a theta condition that Spark
-would plan as a nested loop over every pair.  Here it is turned into an
-equi-join: if `a` contains `b`, the first gram of `b` (its first three
-characters, or all of it when shorter) is one of the grams of `a` of that
-length.  Candidate pairs come from joining on that gram and are then checked
-with `contains`, so the work grows with real candidates, not with the product
-of both sides.
+would plan as a nested loop over every pair.  Here it is an equi-join of the
+shorter text with the substrings of the longer one.  Sharing two words is an
+equi-join on pairs of words.  So the work grows with real matches, not with
+the product of both sides or with texts that merely begin alike.
 """
 
 from __future__ import annotations
@@ -14,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 3
+# Characters of the shorter text that are joined on; what follows them is compared afterwards.
+HEAD = 24
 
 # Accented Latin letters and their plain ASCII letter, for name normalisation.
 ACCENTED = "áàâãäåāăąçćčďéèêëēėęěíìîïīįłñńňóòôõöøōőŕřśšşťţúùûüūůűųýÿžźżÁÀÂÃÄÅĀĂĄÇĆČĎÉÈÊËĒĖĘĚÍÌÎÏĪĮŁÑŃŇÓÒÔÕÖØŌŐŔŘŚŠŞŤŢÚÙÛÜŪŮŰŲÝŸŽŹŻ"
@@ -28,17 +27,13 @@ def ascii_key(col: Column) -> Column:
     return F.regexp_replace(F.lower(t), "[^a-z0-9]", "")
 
 
-def grams(col: Column, n: int = GRAM) -> Column:
-    """Every substring of `col` of length 1 to n (for blocking containment)."""
-    def of_length(k: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(col) - F.lit(k - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.substring(col, i, k))
+def substrings(col: Column) -> Column:
+    """Every distinct substring of 1 to HEAD characters."""
+    def starting_at(i: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.lit(HEAD), F.length(col) - i + 1))
+        return F.transform(lengths, lambda n: F.substring(col, i, n))
 
-    return F.flatten(F.array(*[of_length(k) for k in range(1, n + 1)]))
-
-
-def head_gram(col: Column, n: int = GRAM) -> Column:
-    return F.substring(col, 1, n)
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(col)), starting_at)))
 
 
 def containment_pairs(
@@ -51,17 +46,38 @@ def containment_pairs(
     """
     l = left.filter(F.length(left_key) > 0)
     r = right.filter(F.length(right_key) > 0)
-    # right inside left: the head gram of the right key is a gram of the left key
-    l_grams = l.select("*", F.explode(F.array_distinct(grams(F.col(left_key)))).alias("_g"))
-    r_head = r.select("*", head_gram(F.col(right_key)).alias("_g"))
-    a = l_grams.join(r_head, "_g").filter(F.col(left_key).contains(F.col(right_key))).drop("_g")
-    # left inside right
-    r_grams = r.select("*", F.explode(F.array_distinct(grams(F.col(right_key)))).alias("_g"))
-    l_head = l.select("*", head_gram(F.col(left_key)).alias("_g"))
-    b = l_head.join(r_grams, "_g").filter(F.col(right_key).contains(F.col(left_key))).drop("_g")
-    return a.unionByName(b).distinct()
+
+    def inside(inner: DataFrame, inner_key: str, outer: DataFrame, outer_key: str) -> DataFrame:
+        heads = inner.withColumn("_part", F.substring(inner_key, 1, HEAD))
+        parts = outer.withColumn("_part", F.explode(substrings(F.col(outer_key))))
+        pairs = heads.join(parts, "_part").filter(F.col(outer_key).contains(F.col(inner_key)))
+        return pairs.select(*l.columns, *r.columns)
+
+    return inside(r, right_key, l, left_key).unionByName(inside(l, left_key, r, right_key)).distinct()
 
 
 def long_words(col: Column, min_len: int = 4) -> Column:
     """Words split on white space with more than min_len - 1 characters (repeats kept)."""
     return F.filter(F.split(col, r"\s+"), lambda w: F.length(w) >= min_len)
+
+
+def shared_words(text: Column, name: Column) -> Column:
+    """How many long words of `text`, repeats included, `name` has too."""
+    return F.size(F.filter(long_words(text), lambda w: F.array_contains(long_words(name), w)))
+
+
+def word_sharing_pairs(texts: DataFrame, text_key: str, names: DataFrame, name_key: str) -> DataFrame:
+    """All (text row, name row) pairs with two or more `shared_words`.
+
+    Rows meet on pairs of words.  A word that a text repeats makes a pair with
+    itself, which every word of a name does as well.
+    """
+    def pairs(words: Column, gap: int) -> Column:
+        ordered = F.array_sort(words)
+        return F.array_distinct(F.flatten(F.transform(
+            ordered, lambda a, i: F.transform(F.slice(ordered, i + 1 + gap, F.size(ordered)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+        )))
+
+    t = texts.withColumn("_pair", F.explode(pairs(long_words(F.col(text_key)), 1)))
+    n = names.withColumn("_pair", F.explode(pairs(F.array_distinct(long_words(F.col(name_key))), 0)))
+    return t.join(n, "_pair").drop("_pair").distinct()

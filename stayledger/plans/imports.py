@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.cleanse import legacy_channel, pack_raw_payload, rr_sheet_channel, typology_from_name
+from stayledger.operators.current import current_stays_full
 from stayledger.operators.text_match import ascii_key
 from stayledger.plans import ingest
-from stayledger.plans.pipelines import post_import_enrich, write_report_tables
+from stayledger.plans.pipelines import (
+    post_import_enrich,
+    property_dedupe,
+    resolve_history_stays,
+    write_report_tables,
+)
 from stayledger.session import stage, work_folder
 from stayledger.sources import accounting, legacy, pms
 from stayledger.sources.tables import Tables
@@ -50,6 +56,34 @@ def fill_missing(existing: DataFrame, incoming: DataFrame, key: str, other_key:
     return j.select(*existing.columns)
 
 
+def loaded(master: dict[str, DataFrame], out: dict[str, DataFrame], **others: DataFrame) -> dict[str, DataFrame]:
+    """The master tables after a stay load `out`, with its events appended, and `others` that the job changed."""
+    return master | others | {
+        "reservations": out["reservations"],
+        "reservation_states": out["reservation_states"],
+        "reservation_events": ingest.appended(master, "reservation_events", out["events"]),
+    }
+
+
+# ---------------------------------------------------------------- booking-history CSV
+
+
+def history_import(master: dict[str, DataFrame], history_rows: DataFrame, now=DEFAULT_NOW, stage_dir=None):
+    """Load the booking-history CSV, which keeps each source ID once and has no VAT of its own.
+    Returns the master tables, the routed stays and the states that were added."""
+    props = master["properties"].select(F.col("id").alias("property_id"), "entity_id")
+    incoming = (
+        resolve_history_stays(history_rows, master["properties"])
+        .join(props, "property_id", "left")
+        .withColumn("vat_stay", F.lit(0).cast("decimal(10,2)"))
+    )
+    out = ingest.ingest_stays(
+        master["reservations"], master["reservation_states"], master["owner_contracts"], incoming, "rental_ready", now,
+        stage_dir=stage_dir,
+    )
+    return loaded(master, out), out["routed"], out["new_states"]
+
+
 # ---------------------------------------------------------------- accounting reservation sheet
 
 
@@ -72,10 +106,7 @@ def rr_sheet_import(master: dict[str, DataFrame], sheet_cells: DataFrame, now=DE
         master["reservations"], master["reservation_states"], master["owner_contracts"], incoming, "rental_ready", now,
         stage_dir=stage_dir,
     )
-    after = dict(
-        master, properties=properties, reservations=out["reservations"], reservation_states=out["reservation_states"]
-    )
-    return after, out["routed"]
+    return loaded(master, out, properties=properties), out["routed"]
 
 
 def seed_labels(labels: DataFrame, properties: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -101,23 +132,28 @@ def seed_labels(labels: DataFrame, properties: DataFrame, now: dt.datetime) -> t
 
 
 def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame, now=DEFAULT_NOW, stage_dir=None):
-    """Load the legacy workbook: properties (new legacy IDs inserted, known ones filled),
-    yearly contracts, guests by email, stays, and check-out cleanings."""
+    """Load the legacy workbook: properties (new legacy IDs inserted, known ones filled) and
+    an owner for each that has none, yearly contracts, guests by email, stays, and check-out cleanings."""
     props = master["properties"]
     ent = _entity(props)
-    loaded = legacy.legacy_properties_load(sheet_cells)
-    new_props = loaded.join(props.select("doc_unico_id"), "doc_unico_id", "left_anti").crossJoin(ent).select(
+    listed = legacy.legacy_properties_load(sheet_cells).crossJoin(ent.withColumnRenamed("_entity_id", "entity_id")).withColumn(
+        "owner_id", ingest.stable_id(F.lit("owner"), F.col("entity_id"), F.col("owner_name"))
+    )
+    new_props = listed.join(props.select("doc_unico_id"), "doc_unico_id", "left_anti").select(
         ingest.stable_id(F.lit("doc_unico"), F.col("doc_unico_id")).alias("id"),
-        F.col("_entity_id").alias("entity_id"),
-        "display_name", "building", "doc_unico_id", "city", "bedrooms", "status",
+        "entity_id", "owner_id", "display_name", "building", "doc_unico_id", "city", "bedrooms", "status",
         F.lit(now).cast("timestamp").alias("created_at"),
     )
-    props_after = fill_missing(props, loaded.select("doc_unico_id", "building", "city", "bedrooms"), "doc_unico_id")
+    props_after = fill_missing(
+        props, listed.select("doc_unico_id", "owner_id", "building", "city", "bedrooms"), "doc_unico_id"
+    )
     props_after = props_after.unionByName(new_props, allowMissingColumns=True).select(*props.columns)
     if stage_dir is not None:
         # the merged property table feeds contracts, stays, cleanings and expenses: write it once
         props_after = stage(props_after, f"{stage_dir}/properties")
 
+    placed = listed.join(props_after.select("doc_unico_id", "owner_id").distinct(), ["doc_unico_id", "owner_id"])
+    owners = legacy.placeholder_owners(placed, master.get("owners"))
     by_legacy = props_after.filter(F.col("doc_unico_id").isNotNull()).groupBy("doc_unico_id").agg(
         F.min("id").alias("property_id"), F.min("owner_id").alias("owner_id")
     )
@@ -183,13 +219,13 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
         F.col("_cowork").isNotNull()).withColumnRenamed("_cowork", "property_id")
     expenses = legacy.load_expenses(sheet_cells, props_after).filter(F.col("property_id").isNotNull())
     experiences = legacy.load_experience_bookings(sheet_cells)
-    after = dict(
+    after = loaded(
         master,
+        out,
         properties=props_after,
         owner_contracts=contracts_after,
         guests=guests_after,
-        reservations=out["reservations"],
-        reservation_states=out["reservation_states"],
+        owners=ingest.appended(master, "owners", owners),
         cleanings=cleanings_after,
         laundry=laundry,
         property_expenses=expenses,
@@ -279,9 +315,7 @@ def pms_dump_import(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listi
         master["reservations"], master["reservation_states"], master["owner_contracts"], incoming, "guesty", now,
         live_targets_only=True, link_cancellations=False, stage_dir=stage_dir,
     )
-    after = dict(master, guests=guests_after, reservations=out["reservations"],
-                 reservation_states=out["reservation_states"])
-    return after, out["routed"], out["events"]
+    return loaded(master, out, guests=guests_after), out["routed"]
 
 
 def sync_listings(properties: DataFrame, pms_listings: DataFrame, now=DEFAULT_NOW) -> DataFrame:
@@ -313,9 +347,10 @@ def sync_listings(properties: DataFrame, pms_listings: DataFrame, now=DEFAULT_NO
 
 
 def pms_api_sync(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listings: DataFrame, now=DEFAULT_NOW,
-                 stage_dir=None):
-    """Full sync from landed pages: listings to properties, every reservation's latest
-    version with its guest, cross-source matching, cancellation events and a run summary."""
+                 stage_dir=None, sync_type="full_backfill"):
+    """Sync of landed pages: listings to properties, every reservation's latest version with
+    its guest, cross-source matching, booking and cancellation events, rows put in quarantine,
+    a line in the run log if `master` has one, and a run summary."""
     props_after = sync_listings(master["properties"], pms_listings, now)
     guests_after = _pms_guests(master["guests"], pms_feed, now)
     if stage_dir is not None:
@@ -334,10 +369,11 @@ def pms_api_sync(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listings
         master["reservations"], master["reservation_states"], master["owner_contracts"], incoming, "guesty", now,
         live_targets_only=True, link_cancellations=False, stage_dir=stage_dir,
     )
-    cancels = feed_sync.pms_cancellation_events(good)
-    after = dict(master, properties=props_after, guests=guests_after, reservations=out["reservations"],
-                 reservation_states=out["reservation_states"])
     routed = out["routed"]
+    before = current_stays_full(master["reservations"], master["reservation_states"])
+    cancels = ingest.cancelled_events(routed, before, "guesty", now)
+    if stage_dir is not None:
+        cancels = stage(cancels, f"{stage_dir}/cancellations")
     summary = (
         pms_feed.agg(F.count(F.lit(1)).alias("fetched"))
         .crossJoin(routed.agg(F.count_if(F.col("outcome") != "skipped").cast("bigint").alias("upserted"),
@@ -351,15 +387,47 @@ def pms_api_sync(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listings
         .when((F.col("skipped") + F.col("quarantined")) * 2 >= F.col("fetched"), "error")
         .otherwise("partial_failure"),
     )
+    after = loaded(master, out | {"events": out["events"].unionByName(cancels)}, properties=props_after, guests=guests_after)
+    after["quarantine"] = bad
+    if "sync_runs" in master:
+        after["sync_runs"] = master["sync_runs"].unionByName(run_log(summary, master["sync_runs"], sync_type, now))
     return after, routed, summary
 
 
+def run_log(summary: DataFrame, runs: DataFrame, sync_type: str, now: dt.datetime) -> DataFrame:
+    """The row of `runs` for a finished sync.
+
+    Rows that could not be applied wait in quarantine for the next sync, so a run
+    counts as a success unless half of its rows or more failed.
+    """
+    at = F.lit(now).cast("timestamp")
+    row = summary.crossJoin(runs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last"))).select(
+        (F.col("last") + 1).alias("id"), F.lit("guesty").alias("source_system"), F.lit(sync_type).alias("sync_type"),
+        F.when(F.col("status") == "error", "error").otherwise("success").alias("status"),
+        at.alias("started_at"), at.alias("finished_at"), F.col("fetched").alias("reservations_fetched"),
+        F.col("upserted").alias("states_created"), F.col("cancellations").alias("cancellations_detected"),
+        (F.col("skipped") + F.col("quarantined")).alias("skipped_unmapped"), F.lit(None).alias("error_message"),
+    )
+    return row.select(*[F.col(f.name).cast(f.dataType) for f in runs.schema])
+
+
+def pms_incremental_sync(master: dict[str, DataFrame], pms_feed: DataFrame, pms_listings: DataFrame, now=DEFAULT_NOW,
+                         stage_dir=None):
+    """`pms_api_sync` of the feed rows that landed since the last successful run, and of those in quarantine."""
+    since = feed_sync.last_successful_sync(master["sync_runs"]).first().since
+    rows = pms_feed if since is None else pms_feed.filter(pms.feed_time(F.col("updatedAt")) >= F.lit(since))
+    if "quarantine" in master:
+        rows = rows.unionByName(master["quarantine"].drop("reason"))
+    return pms_api_sync(master, rows, pms_listings, now, stage_dir, sync_type="incremental")
+
+
 # ---------------------------------------------------------------- entry points
 
 
 def _deltas(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame], routed: DataFrame,
             name: str) -> DataFrame:
     root = work_folder(spark, name)
+    before = {n: df.limit(0) for n, df in after.items()} | before  # a table that the load creates was empty
     # only tables the load changed are written; untouched ones are the inputs themselves
     staged = {n: df if df is before.get(n) else stage(df, f"{root}/{n}") for n, df in after.items()}
     return ingest.load_deltas(before, staged, stage(routed, f"{root}/routed"))
@@ -373,20 +441,17 @@ def run_rr_sheet_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_legacy_workbook_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deltas of the legacy workbook load; laundry, expense and experience rows are new tables
-    (empty before) loaded from their sheets when the workbook has them."""
+    """Deltas of the legacy workbook load, with the laundry, expense and experience tables that it creates."""
     t = Tables(spark, base_dir)
     before = master_tables(t)
     after, routed = legacy_workbook_import(before, t.sheet_cells, stage_dir=work_folder(spark, "legacy-stage"))
-    for name in ("laundry", "property_expenses", "experience_bookings"):
-        before[name] = after[name].limit(0)
     return _deltas(spark, before, after, routed, "legacy-import")
 
 
 def run_pms_dump_import(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     before = master_tables(t)
-    after, routed, _ = pms_dump_import(before, t.pms_feed, t.pms_listings, stage_dir=work_folder(spark, "pms-dump-stage"))
+    after, routed = pms_dump_import(before, t.pms_feed, t.pms_listings, stage_dir=work_folder(spark, "pms-dump-stage"))
     return _deltas(spark, before, after, routed, "pms-dump-import")
 
 
@@ -394,41 +459,43 @@ def run_pms_api_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sync's run summary (fetched, upserted, skipped, quarantined, cancellations, status)."""
     t = Tables(spark, base_dir)
     root = work_folder(spark, "pms-api-sync")
-    before = master_tables(t)
+    before = master_tables(t) | {"sync_runs": t.sync_runs}
     after, routed, summary = pms_api_sync(before, t.pms_feed, t.pms_listings, stage_dir=f"{root}/stage")
     for n, df in after.items():
-        if df is not before[n]:
+        if df is not before.get(n):
             stage(df, f"{root}/{n}")
     return summary
 
 
+def run_rr_history_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The states that the history import appends, with their routing outcome."""
+    t = Tables(spark, base_dir)
+    _, _, states = history_import(master_tables(t), t.history_rows, stage_dir=work_folder(spark, "history-import"))
+    return states.select(
+        "reservation_id", "outcome", "status", "checkin_date", "checkout_date", "nights", "gross_total",
+        "cleaning_fee_gross", "channel_commission", "net_stay", "liquido_split", "pa_revenue_gross", "owner_share",
+        "pa_commission_rate", "effective_from",
+    )
+
+
 def run_load_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deltas of one load: the booking-history CSV import."""
-    from stayledger.plans.pipelines import history_import
-
     t = Tables(spark, base_dir)
     before = master_tables(t)
-    out = history_import(t.history_rows, t.properties, t.owner_contracts, t.reservations, t.reservation_states)
-    res_after = t.reservations.unionByName(out["headers"].select(*t.reservations.columns))
-    refreshed = out["routed"].filter(F.col("outcome").isin("updated", "matched")).select("reservation_id").distinct()
-    st = t.reservation_states.join(refreshed.withColumn("_r", F.lit(True)), "reservation_id", "left")
-    st = st.withColumn(
-        "effective_to",
-        F.when(F.col("_r") & F.col("effective_to").isNull(), F.lit(DEFAULT_NOW).cast("timestamp")).otherwise(F.col("effective_to")),
-    ).drop("_r").select(*t.reservation_states.columns)
-    states_after = st.unionByName(out["states"], allowMissingColumns=True).select(*t.reservation_states.columns)
-    after = dict(before, reservations=res_after, reservation_states=states_after)
-    return _deltas(spark, before, after, out["routed"], "load-deltas")
+    after, routed, _ = history_import(before, t.history_rows, stage_dir=work_folder(spark, "history-import"))
+    return _deltas(spark, before, after, routed, "load-deltas")
 
 
 def run_nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The nightly chain over one warehouse: PMS sync, property dedupe, enrichment, then
-    the report bundle from the enriched base.  Returns one row per step with its output rows."""
-    from stayledger.plans.pipelines import property_dedupe
-
+    """The nightly chain over one warehouse: sync of what landed since the last successful run,
+    property dedupe, enrichment, then the report bundle from the enriched base.  Returns one row
+    per step with its output rows."""
     t = Tables(spark, base_dir)
     root = work_folder(spark, "nightly")
-    master, routed, summary = pms_api_sync(master_tables(t), t.pms_feed, t.pms_listings, stage_dir=f"{root}/stage")
+    master, routed, _ = pms_incremental_sync(
+        master_tables(t) | {"sync_runs": t.sync_runs}, t.pms_feed, t.pms_listings,
+        now=DEFAULT_NOW + dt.timedelta(days=1), stage_dir=f"{root}/stage",
+    )
     master = {n: stage(df, f"{root}/sync/{n}") for n, df in master.items()}
     steps = [("pms_sync", routed.filter(F.col("outcome") != "skipped"))]
     deduped, merge_map = property_dedupe(spark, {k: master[k] for k in (

@@ -134,8 +134,8 @@ def ingest_stays(
 
     `incoming` needs source_id, property_id, status, checkin_date,
     checkout_date and booked_at; channel, guest_id, party size and money
-    columns are used when present.  Returns the routed stays and the
-    reservations, states and BOOKED events after the load.  With `stage_dir`
+    columns are used when present.  Returns the routed stays, the reservations
+    and states after the load, and the states and BOOKED events that it adds.  With `stage_dir`
     the routed stays are written once, so the outputs do not each recompute
     the routing.
     """
@@ -180,7 +180,7 @@ def ingest_stays(
     money = {c: _col_or_null(load, c, "decimal(10,2)" if c != "channel_commission_pct" else "decimal(5,4)")
              for c in STATE_MONEY}
     base = load.select(
-        "reservation_id", "source_id", "status", "checkin_date", "checkout_date",
+        "reservation_id", "source_id", "outcome", "status", "checkin_date", "checkout_date",
         _col_or_null(load, "adults", "int").alias("adults"),
         _col_or_null(load, "children", "int").alias("children"),
         _col_or_null(load, "babies", "int").alias("babies"),
@@ -192,7 +192,7 @@ def ingest_stays(
     split = enrich.split_columns()
     new_states = base.select(
         state_id(source, F.col("source_id"), now_ts).alias("id"),
-        "reservation_id", "status", "checkin_date", "checkout_date",
+        "reservation_id", "outcome", "status", "checkin_date", "checkout_date",
         F.datediff("checkout_date", "checkin_date").alias("nights"),
         "adults", "children", "babies",
         (F.coalesce(F.col("adults"), F.lit(0)) + F.coalesce(F.col("children"), F.lit(0))).alias("pax"),
@@ -217,7 +217,25 @@ def ingest_stays(
     ).drop("_rid").unionByName(new_states.select(*states.columns))
 
     events = enrich.booked_events(new_headers)
-    return {"routed": routed, "reservations": res_after, "reservation_states": states_after, "events": events}
+    return {
+        "routed": routed, "reservations": res_after, "reservation_states": states_after,
+        "new_states": new_states, "events": events,
+    }
+
+
+def cancelled_events(routed: DataFrame, before: DataFrame, source: str, now: dt.datetime) -> DataFrame:
+    """A CANCELLED event for each loaded stay that is cancelled and was not so in `before` (current stays)."""
+    known = before.filter(F.col("status") == "CANCELLED").select("reservation_id")
+    fresh = routed.filter((F.col("outcome") != "skipped") & (F.col("status") == "CANCELLED"))
+    return fresh.select("reservation_id").distinct().join(known, "reservation_id", "left_anti").select(
+        "reservation_id", F.lit("CANCELLED").alias("event_type"), F.lit(now).cast("timestamp").alias("event_at"),
+        F.lit(source).alias("source_system"),
+    )
+
+
+def appended(tables: dict[str, DataFrame], name: str, rows: DataFrame) -> DataFrame:
+    """The table of that name with `rows` added; just the rows if there is no such table yet."""
+    return tables[name].unionByName(rows) if name in tables else rows
 
 
 def load_deltas(before: dict[str, DataFrame], after: dict[str, DataFrame], routed: DataFrame | None = None) -> DataFrame:

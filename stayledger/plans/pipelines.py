@@ -156,59 +156,6 @@ def run_ingest_stays_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     return routed.select("source_id", "property_id", "checkin_date", "checkout_date", "outcome", "reservation_id")
 
 
-def history_import(history_rows: DataFrame, properties: DataFrame, contracts: DataFrame,
-                   reservations: DataFrame, states: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
-    """Headers, states and routing for the booking-history CSV.
-
-    Each source ID is kept once; inserted stays get a header, and every routed
-    stay with a property gets a new open state starting at its booking time
-    (the open state of an updated or matched stay closes there).  The manager
-    rate is frozen from the contract in force at check-in and the split
-    follows it.  With `root`, the routed stays are written once and read back,
-    so headers and states do not each recompute the routing.
-    """
-    cur = current_stays_full(reservations, states)
-    routed = ingest.route_incoming_stays(resolve_history_stays(history_rows, properties), reservations, cur, SOURCE)
-    if root is not None:
-        routed = stage(routed, f"{root}/routed")
-    loadable = routed.filter(F.col("outcome") != "skipped")
-    rate = enrich.contract_rate_as_of(loadable, contracts).select(
-        "reservation_id", F.col("pa_commission_rate").alias("_rate")
-    )
-    s = loadable.join(rate, "reservation_id", "left").withColumn("pa_commission_rate", F.col("_rate")).drop("_rate")
-    headers = s.filter(F.col("outcome") == "inserted").select(
-        F.col("reservation_id").alias("id"), F.lit(None).cast("string").alias("entity_id"),
-        F.lit(SOURCE).alias("source_system"), "source_id", "property_id", F.lit(None).cast("string").alias("guest_id"),
-        "channel", "booked_at", F.col("booked_at").alias("created_at"),
-        F.col("source_id").alias("rr_source_id"), F.lit(None).cast("string").alias("doc_unico_source_id"),
-        F.lit(None).cast("string").alias("guesty_source_id"),
-    )
-    split = enrich.split_columns()
-    new_states = s.withColumn("vat_stay", F.lit(0).cast("decimal(10,2)")).select(
-        ingest.state_id(SOURCE, F.col("source_id"), F.col("booked_at")).alias("id"),
-        "reservation_id", "outcome", "status", "checkin_date", "checkout_date",
-        F.datediff("checkout_date", "checkin_date").alias("nights"),
-        "gross_total", "vat_stay", "cleaning_fee_gross", "channel_commission",
-        *[c.alias(n) for n, c in split.items()],
-        F.col("booked_at").alias("effective_from"), F.lit(SOURCE).alias("source_system"),
-    )
-    return {"routed": routed, "headers": headers, "states": new_states}
-
-
-def run_rr_history_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The states the history import appends, with their routing outcome."""
-    t = Tables(spark, base_dir)
-    out = history_import(
-        t.history_rows, t.properties, t.owner_contracts, t.reservations, t.reservation_states,
-        root=work_folder(spark, "history-import"),
-    )
-    return out["states"].select(
-        "reservation_id", "outcome", "status", "checkin_date", "checkout_date", "nights", "gross_total",
-        "cleaning_fee_gross", "channel_commission", "net_stay", "liquido_split", "pa_revenue_gross", "owner_share",
-        "pa_commission_rate", "effective_from",
-    )
-
-
 # ---------------------------------------------------------------- report bundles
 
 MASTER_EXPORT = ("reservation_export", "summary_by_year", "by_property")

@@ -71,12 +71,10 @@ def legacy_properties_load(sheet_cells: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_owners(loaded: DataFrame, owners: DataFrame | None, entity_id: str) -> DataFrame:
-    """Owners to insert: one per placeholder name not already held by the entity."""
-    wanted = loaded.select(F.lit(entity_id).alias("entity_id"), F.col("owner_name").alias("legal_name")).distinct()
-    if owners is None:
-        return wanted
-    return wanted.join(owners.select("entity_id", "legal_name"), ["entity_id", "legal_name"], "left_anti")
+def placeholder_owners(loaded: DataFrame, owners: DataFrame | None) -> DataFrame:
+    """Owners to insert for `loaded` properties (entity_id, owner_id, owner_name): those `owners` lacks."""
+    wanted = loaded.select(F.col("owner_id").alias("id"), "entity_id", F.col("owner_name").alias("legal_name")).distinct()
+    return wanted if owners is None else wanted.join(owners.select("id"), "id", "left_anti")
 
 
 LEGACY_PROPERTIES_LOAD_SQL = """

@@ -144,7 +144,7 @@ def pms_cancellation_events(pms_feed: DataFrame) -> DataFrame:
 def last_successful_sync(sync_log: DataFrame) -> DataFrame:
     """Start of the next incremental window: the latest finish of a successful
     reservation run (listings-only runs do not move it)."""
-    ok = sync_log.filter((F.col("status") == "success") & (F.col("sync_type") != "listings"))
+    ok = sync_log.filter((F.col("status") == "success") & ~F.col("sync_type").startswith("listings"))
     return ok.agg(F.max("finished_at").alias("since"))
 
 
@@ -236,12 +236,6 @@ def feed_record_quarantine(pms_feed: DataFrame, pms_listings: DataFrame) -> Data
     )
 
 
-def split_quarantine(pms_feed: DataFrame, pms_listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to apply, quarantined rows with reason): a bad row never stops a run."""
-    f = with_quarantine_reason(pms_feed, pms_listings)
-    return f.filter(F.col("reason").isNull()).drop("reason"), f.filter(F.col("reason").isNotNull())
-
-
 # ---------------------------------------------------------------- the stream
 
 HEADER_COLUMNS = (

@@ -69,7 +69,7 @@ def test_legacy_and_pms_imports_are_idempotent(spark, odd_dir, tmp_path):
     before = imports.master_tables(t)
     runs = {
         "legacy": lambda m, d: imports.legacy_workbook_import(m, t.sheet_cells, stage_dir=d),
-        "pms": lambda m, d: imports.pms_dump_import(m, t.pms_feed, t.pms_listings, stage_dir=d)[:2],
+        "pms": lambda m, d: imports.pms_dump_import(m, t.pms_feed, t.pms_listings, stage_dir=d),
     }
     for name, run in runs.items():
         after, routed = run(before, str(tmp_path / f"{name}-1"))
@@ -82,6 +82,38 @@ def test_legacy_and_pms_imports_are_idempotent(spark, odd_dir, tmp_path):
         assert set(first) == set(second), name
         assert all(o == "updated" and rid == first[k] for k, (o, rid) in second.items()), name
         assert again["properties"].count() == after["properties"].count()
+        booked = [r.reservation_id for r in again["reservation_events"].collect()]
+        assert len(booked) == len(set(booked)) == routed.filter("outcome = 'inserted' and booked_at is not null").count()
+        if name == "legacy":
+            owners = [r.id for r in again["owners"].collect()]
+            assert len(owners) == len(set(owners))
+            assert {r.owner_id for r in again["properties"].filter("doc_unico_id is not null").collect()} >= set(owners)
+
+
+def test_incremental_sync_applies_new_rows_once(spark, odd_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, odd_dir)
+    master = imports.master_tables(t) | {"sync_runs": t.sync_runs}
+    since = imports.feed_sync.last_successful_sync(t.sync_runs).first().since
+    after, routed, _ = imports.pms_incremental_sync(
+        master, t.pms_feed, t.pms_listings, now=dt.datetime(2026, 4, 29), stage_dir=str(tmp_path / "1")
+    )
+    new = t.pms_feed.filter(F.col("updatedAt").cast("timestamp") >= F.lit(since)).select("_id")
+    assert {r.source_id for r in routed.collect()} <= {r._id for r in new.collect()}
+    log = after["sync_runs"].orderBy(F.desc("id")).first()
+    assert log.sync_type == "incremental" and log.reservations_fetched == new.count()
+    assert after["quarantine"].count() <= log.skipped_unmapped
+
+    after = {n: imports.stage(df, str(tmp_path / "kept" / n)) for n, df in after.items()}
+    again, routed, _ = imports.pms_incremental_sync(
+        after, t.pms_feed, t.pms_listings, now=dt.datetime(2026, 4, 30), stage_dir=str(tmp_path / "2")
+    )
+    assert routed.count() == 0
+    assert again["quarantine"].count() == after["quarantine"].count()
+    assert again["reservation_states"].count() == after["reservation_states"].count()
 
 
 def test_routing_branches_on_built_rows(spark):

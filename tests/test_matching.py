@@ -4,7 +4,7 @@ import itertools
 import random
 
 
-from stayledger.operators.text_match import containment_pairs
+from stayledger.operators.text_match import containment_pairs, word_sharing_pairs
 from stayledger.plans import dedupe
 from stayledger.sources import pms
 from tests.builders import d, table
@@ -22,6 +22,29 @@ def test_containment_equals_all_pairs_check(spark):
     assert got == want
 
 
+def test_containment_of_texts_that_begin_alike(spark):
+    head = "a very long common beginning of the name, "
+    l = spark.createDataFrame([(head + "north",), (head + "south wing",)], "lk string")
+    r = spark.createDataFrame([(f"the {head}south wing and pool",), (head,), (head + "south",)], "rk string")
+    got = {(x.lk[len(head):], x.rk) for x in containment_pairs(l, "lk", r, "rk").collect()}
+    assert got == {
+        ("north", head), ("south wing", head), ("south wing", head + "south"),
+        ("south wing", f"the {head}south wing and pool"),
+    }
+
+
+def test_word_sharing_equals_all_pairs_check(spark):
+    rnd = random.Random(5)
+    words = ["casa", "mar", "ribeira", "azul", "monte", "t2"]
+    texts, names = (sorted({" ".join(rnd.choices(words, k=rnd.randint(1, 5))) for _ in range(40)}) for _ in range(2))
+    l = spark.createDataFrame([(s,) for s in [*texts, ""]], "lk string")
+    r = spark.createDataFrame([(s,) for s in names], "rk string")
+    got = {(x.lk, x.rk) for x in word_sharing_pairs(l, "lk", r, "rk").collect()}
+    assert got == {
+        (a, b) for a, b in itertools.product(texts, names) if sum(len(w) > 3 and w in b.split() for w in a.split()) > 1
+    }
+
+
 def test_listing_tiers_and_ties(spark):
     listings = table(spark, "pms_listings", [
         {"_id": "L1", "title": "  T2 Casa Azul  ", "type": "x"},

@@ -26,16 +26,18 @@ def test_enrichment_fills_gaps(spark, odd_dir):
     assert out["cleanings"].count() == t.cleanings.count()
 
 
-def test_history_import_states(spark, odd_dir):
+def test_history_import_states(spark, odd_dir, tmp_path):
     from decimal import Decimal
 
     from pyspark.sql import functions as F
 
+    from stayledger.plans import imports
+
     t = Tables(spark, odd_dir)
-    out = pipelines.history_import(t.history_rows, t.properties, t.owner_contracts, t.reservations,
-                                   t.reservation_states)
-    routed = out["routed"].filter(F.col("outcome") != "skipped")
-    states = out["states"].collect()
+    before = imports.master_tables(t)
+    after, routed, states = imports.history_import(before, t.history_rows, stage_dir=str(tmp_path))
+    routed = routed.filter(F.col("outcome") != "skipped")
+    states = states.collect()
     assert len(states) == routed.count()
     assert len({s.reservation_id for s in states}) == len(states)
     booked = {r.reservation_id: r.booked_at for r in routed.collect()}
@@ -43,7 +45,9 @@ def test_history_import_states(spark, odd_dir):
         assert s.effective_from == booked[s.reservation_id]
         assert abs(s.pa_revenue_gross + s.owner_share - s.liquido_split) <= Decimal("0.01")
         assert s.nights >= 0 or s.checkout_date < s.checkin_date
-    assert out["headers"].count() == routed.filter(F.col("outcome") == "inserted").count()
+    new = after["reservations"].join(before["reservations"], "id", "left_anti")
+    assert new.count() == routed.filter(F.col("outcome") == "inserted").count()
+    assert new.filter("entity_id is null").count() == 0
 
 
 def test_nightly_refresh_reports_every_step(spark, sf_small):

@@ -65,6 +65,12 @@ def loaded(master: dict[str, DataFrame], out: dict[str, DataFrame], **others: Da
     }
 
 
+def refused(master: dict[str, DataFrame], source: str, counts: DataFrame) -> DataFrame:
+    """The table of rows that loads could not use, with `counts` (reason, rows) of this source appended."""
+    rows = counts.filter(F.col("rows") > 0).select(F.lit(source).alias("source"), "reason", "rows")
+    return ingest.appended(master, "refused_rows", rows)
+
+
 # ---------------------------------------------------------------- booking-history CSV
 
 
@@ -81,7 +87,10 @@ def history_import(master: dict[str, DataFrame], history_rows: DataFrame, now=DE
         master["reservations"], master["reservation_states"], master["owner_contracts"], incoming, "rental_ready", now,
         stage_dir=stage_dir,
     )
-    return loaded(master, out), out["routed"], out["new_states"]
+    orphans = accounting.orphan_labels(accounting.resolve_property_labels(history_rows, master["properties"]))
+    counts = accounting.history_reject_counts(history_rows).union(orphans.select(F.lit("unknown_property"), "orphans"))
+    after = loaded(master, out, refused_rows=refused(master, "history", counts.toDF("reason", "rows")))
+    return after, out["routed"], out["new_states"]
 
 
 # ---------------------------------------------------------------- accounting reservation sheet
@@ -205,8 +214,9 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
         stage_dir=stage_dir,
     )
 
-    cl = legacy.lodge_lookup_cleanings(sheet_cells, props_after).filter(F.col("property_id").isNotNull())
-    cl = cl.select(
+    found = legacy.lodge_lookup_cleanings(sheet_cells, props_after)
+    orphans = legacy.orphan_count(found).toDF("rows").withColumn("reason", F.lit("cleaning_of_unknown_lodge"))
+    cl = found.filter(F.col("property_id").isNotNull()).select(
         F.abs(F.xxhash64(F.lit("legacy-cleaning"), "file", "row_no")).alias("id"),
         "property_id", "service_type", "cleaning_date", F.col("source_id").alias("notes"),
         F.lit(now).cast("timestamp").alias("created_at"),
@@ -226,6 +236,7 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
         owner_contracts=contracts_after,
         guests=guests_after,
         owners=ingest.appended(master, "owners", owners),
+        refused_rows=refused(master, "legacy", orphans),
         cleanings=cleanings_after,
         laundry=laundry,
         property_expenses=expenses,

@@ -25,7 +25,7 @@ def company_pnl_monthly(pnl: DataFrame, accounts: DataFrame) -> DataFrame:
     join is a broadcast and the aggregation partial.
     """
     acc = accounts.select("account_code", "account_type", "management_category", "account_class")
-    j = pnl.join(F.broadcast(acc), "account_code")
+    j = pnl.join(acc, "account_code")
     return j.groupBy("entity_id", "year", "month", "management_category", "account_class").agg(
         F.sum(F.when(F.col("account_type") == "REVENUE", F.col("movement_credit") - F.col("movement_debit"))).alias("revenue"),
         F.sum(F.when(F.col("account_type") == "EXPENSE", F.col("movement_debit") - F.col("movement_credit"))).alias("expense"),

@@ -18,6 +18,7 @@ from stayledger.operators.current import CURRENT_STAYS_FULL_SQL
 from stayledger.operators.joins import lookup
 from stayledger.operators.stats import exact_median
 from stayledger.plans import sqltext as q
+from stayledger.plans.views import guest_rollup
 from stayledger.sources.tables import Tables
 
 CUR = f"({CURRENT_STAYS_FULL_SQL})"
@@ -27,8 +28,8 @@ def _live() -> Column:
     return is_live(F.col("status"))
 
 
-def with_guest(cur: DataFrame, guests: DataFrame) -> DataFrame:
-    """Attach the guest's country, city, email, name and phone to each stay."""
+def with_guest(cur: DataFrame, guests: DataFrame, others: dict[str, Column | str] | None = None) -> DataFrame:
+    """Attach the guest's country, city, email, name and phone, and `others`, to each stay."""
     return lookup(
         cur,
         guests,
@@ -40,7 +41,8 @@ def with_guest(cur: DataFrame, guests: DataFrame) -> DataFrame:
             "guest_email": "email_normalized",
             "guest_name": "name",
             "guest_phone": "phone",
-        },
+        }
+        | (others or {}),
     )
 
 
@@ -266,8 +268,11 @@ def country_profile(cur: DataFrame, properties: DataFrame, guests: DataFrame) ->
         F.count_if(_live()).alias("_paxc"),
         sum_if(_live() & (F.col("channel") == "DIRECT"), F.col("gross_total")).alias("_direct"),
         F.mode(F.when(_live(), F.col("channel")), deterministic=True).alias("top_channel"),
-        F.mode(F.when(_live(), F.col("canonical_name")), deterministic=True).alias("top_property"),
     ).filter(F.col("live") > 0)
+    # A country can have very many properties, so they are counted one row each.
+    per_name = s.filter(_live() & F.col("canonical_name").isNotNull()).groupBy("country_code", "canonical_name").count()
+    favourite = per_name.groupBy("country_code").agg(_most_frequent("count").alias("top_property"))
+    g = g.join(favourite, "country_code", "left")
     return g.select(
         "country_code",
         F.col("live").cast("bigint"),
@@ -328,18 +333,22 @@ WHERE live > 0
 # ---------------------------------------------------------------- top_cities
 
 
+def _most_frequent(count: str) -> Column:
+    """The property name with the highest `count` in a group, then the first in the alphabet."""
+    name = F.col("canonical_name")
+    return F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col(count), name)))
+
+
 def top_cities(cur: DataFrame, properties: DataFrame, guests: DataFrame, k: int = 200) -> DataFrame:
     """The k guest home cities with most live gross, each with at least two live stays."""
     s = with_guest(cur.filter(_live()), guests).filter(
         F.col("country_code").isNotNull() & F.col("city").isNotNull() & (F.col("city") != "-")
     )
     s = with_property(s, properties)
-    g = _live_measures(s.groupBy("country_code", "city")).join(
-        s.groupBy("country_code", "city").agg(
-            F.mode("canonical_name", deterministic=True).alias("top_property")
-        ),
-        ["country_code", "city"],
-    ).filter(F.col("stays") >= 2)
+    keys = ["country_code", "city"]
+    per_name = _live_measures(s.groupBy(*keys, "canonical_name"))
+    sums = [F.sum(c).alias(c) for c in per_name.columns if c not in (*keys, "canonical_name")]
+    g = per_name.groupBy(*keys).agg(_most_frequent("stays").alias("top_property"), *sums).filter(F.col("stays") >= 2)
     ranked = g.select(
         "country_code", "city", F.col("stays").cast("bigint"),
         F.col("_g").cast("decimal(14,2)").alias("gross"),
@@ -836,6 +845,7 @@ FROM {CUR} c WHERE source_system = 'guesty' AND year(checkin_date) BETWEEN 2022
 
 def reservation_export(cur: DataFrame, properties: DataFrame, guests: DataFrame) -> DataFrame:
     """Every current reservation with property, guest and money columns, newest check-in first.
+    A guest's bookings are their live stays.
 
     The final ordering is a range-partitioned sort, so the export stays
     distributed and can be written as ordered part files.
@@ -850,11 +860,9 @@ def reservation_export(cur: DataFrame, properties: DataFrame, guests: DataFrame)
         "max_guests",
         F.col("current_tier").alias("tier"),
     )
-    s = with_guest(cur, guests)
-    g = lookup(
-        s, guests, "guest_id", "reservation_id",
-        {"guest_bookings": "total_bookings", "is_vip": "is_vip"},
-    )
+    bookings = guest_rollup(cur, guests).select(F.col("guest_id").alias("id"), F.col("total_bookings").alias("_live"))
+    counted = guests.join(bookings, "id", "left")
+    g = with_guest(cur, counted, {"guest_bookings": F.coalesce("_live", F.lit(0)), "is_vip": "is_vip"})
     j = g.join(p, g["property_id"] == p["_pid"], "left")
     return j.select(
         "reservation_id", "source_system", "channel", "booked_at", "status", "checkin_date", "checkout_date",
@@ -878,6 +886,7 @@ SELECT c.reservation_id, c.source_system, c.channel, c.booked_at, c.status, c.ch
        p.canonical_name AS property_name, p.city AS property_city, p.region AS property_region, p.tipologia,
        p.bedrooms, p.max_guests, p.current_tier AS tier,
        g.name AS guest_name, g.email_normalized AS guest_email, g.phone AS guest_phone,
-       g.country_code AS guest_country, g.city AS guest_city, g.total_bookings AS guest_bookings, g.is_vip
+       g.country_code AS guest_country, g.city AS guest_city, CASE WHEN g.id IS NOT NULL THEN COALESCE(b.n, 0) END AS guest_bookings, g.is_vip
 FROM {CUR} c LEFT JOIN properties p ON p.id = c.property_id LEFT JOIN guests g ON g.id = c.guest_id
+LEFT JOIN (SELECT guest_id, COUNT(*) AS n FROM {CUR} s WHERE {q.LIVE} GROUP BY guest_id) b ON b.guest_id = c.guest_id
 """

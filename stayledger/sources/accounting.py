@@ -230,7 +230,8 @@ def company_budget_import(sheet_cells: DataFrame, year: int = 2026, first_row: i
         F.posexplode(F.slice(F.col("cells"), 4, 12)).alias("m", "text"),
     )
     rows = rows.filter(F.col("category").isNotNull())
-    amount = F.round(clean_amount(F.col("text")), 2).try_cast("decimal(12,2)")
+    money = F.when(~F.col("text").contains("%"), F.col("text"))  # a share is no budget amount
+    amount = F.round(clean_amount(money), 2).try_cast("decimal(12,2)")
     out = rows.select(
         "file",
         "row_no",
@@ -287,7 +288,7 @@ WITH r AS (
          LATERAL (SELECT unnest(cells[4:15]) AS x, generate_subscripts(cells[4:15], 1) AS m) u
     WHERE sheet = 'Empresa' AND row_no >= 4 AND trim(cells[2]) <> ''
 ), c AS (
-    SELECT *, regexp_replace(text, '[\\s€%]', '', 'g') AS s FROM r
+    SELECT *, regexp_replace(text, '[\\s€]', '', 'g') AS s FROM r
 ), d AS (
     SELECT *, CASE WHEN contains(s, ',') AND contains(s, '.') THEN replace(replace(s, '.', ''), ',', '.')
                    ELSE replace(s, ',', '.') END AS n FROM c

@@ -99,7 +99,7 @@ def load_consumables(sheet_cells: DataFrame, as_of: dt.date, sheet: str = "Consu
     vals = rows.select("file", F.posexplode("cells").alias("pos", "text")).select(
         "file", (F.col("pos") + 1).alias("col"), clean_amount(F.col("text")).alias("v")
     ).filter(F.col("v").isNotNull())
-    totals = vals.join(F.broadcast(heads), ["file", "col"]).groupBy("tipologia", "bathrooms").agg(F.sum("v").alias("t"))
+    totals = vals.join(heads, ["file", "col"]).groupBy("tipologia", "bathrooms").agg(F.sum("v").alias("t"))
     return totals.filter(F.col("t") > 0).select(
         "tipologia", "bathrooms", _money(F.col("t")).alias("cost_per_booking_net"),
         F.lit(as_of).alias("effective_from"), F.lit(None).cast("date").alias("effective_to"),

@@ -114,7 +114,7 @@ def legacy_contracts_unpivot(sheet_cells: DataFrame, years=LEGACY_YEARS) -> Data
         "file", "row_no", "cells", trimmed(cell(2)).alias("doc_unico_id")
     ).filter(F.col("doc_unico_id").isNotNull())
     last = rows.groupBy("doc_unico_id").agg(F.max_by(F.struct("file", "cells"), _row_order()).alias("r"))
-    last = last.select("doc_unico_id", "r.file", "r.cells").join(F.broadcast(pos), "file", "left")
+    last = last.select("doc_unico_id", "r.file", "r.cells").join(pos, "file", "left")
 
     def share(name: str) -> Column:
         return clean_amount(F.get(F.col("cells"), F.col(f"`{name}`") - 1))

@@ -131,7 +131,7 @@ def bind_headers(sheet_cells: DataFrame, sheet: str, header_row: int, spec: dict
     rows = data_rows(sheet_cells, sheet, {sheet: header_row})
     hm = sheet_header_map(sheet_cells.filter(F.col("sheet") == sheet), {sheet: header_row})
     pos = hm.filter(F.col("header").isin(*names)).groupBy("file").pivot("header", names).agg(F.first("position"))
-    j = rows.join(F.broadcast(pos), "file", "left")
+    j = rows.join(pos, "file", "left")
     out = [F.col("file"), F.col("row_no")]
     for name, (header, fallback) in spec.items():
         p = F.coalesce(F.col(f"`{header}`"), F.lit(fallback))

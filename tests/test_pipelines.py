@@ -48,6 +48,10 @@ def test_history_import_states(spark, odd_dir, tmp_path):
     new = after["reservations"].join(before["reservations"], "id", "left_anti")
     assert new.count() == routed.filter(F.col("outcome") == "inserted").count()
     assert new.filter("entity_id is null").count() == 0
+    refused = {r.reason: r.rows for r in after["refused_rows"].collect()}
+    dateless = t.history_rows.filter("date_debut_reservation is null or date_fin_reservation is null").count()
+    assert refused.get("missing_date", 0) >= dateless
+    assert refused.get("host_stay", 0) > 0
 
 
 def test_nightly_refresh_reports_every_step(spark, sf_small):

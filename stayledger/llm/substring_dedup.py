@@ -69,8 +69,8 @@ def text_pieces(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[t
         first, last, owner, grams, halves = cut_pieces(data[start : start + SEGMENT + length - 1], length)
         # Cut pieces where a text ends, and leave out strings that would cross the end.
         ends = bounds[1:][(bounds[1:] > start) & (bounds[1:] < start + last[-1] + 1 + length)] - start
-        cuts = np.unique(np.clip(np.concatenate([first, ends, ends - length + 1]), 0, last[-1] + 1))[:-1]
-        cuts = cuts if len(cuts) else first[:1]
+        stop = last[-1] + 1
+        cuts = np.unique(np.clip(np.concatenate([first, ends, ends - length + 1, [stop]]), 0, stop))[:-1]
         piece = np.searchsorted(first, cuts, side="right") - 1
         owner, first, last = owner[piece], cuts, np.append(cuts[1:], last[-1] + 1) - 1
         text = np.searchsorted(bounds, first + start, side="right") - 1

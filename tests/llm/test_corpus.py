@@ -44,6 +44,23 @@ def test_repeated_passages(spark):
     assert substring_dedup.remove_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
 
+def test_pieces_hold_every_string_once_across_segments(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SEGMENT", 150)
+    rng = random.Random(3)
+    texts = [bytes(rng.choices(b"abcd", k=size)) for size in (1000, 99, 100, 449, 0, 700)] + [b"a" * 500]
+    bounds = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+    found = []
+    for _, _, text, start, anchor, size in substring_dedup.text_pieces(np.frombuffer(b"".join(texts), np.uint8), bounds, 100):
+        assert (size <= anchor).all() and (anchor <= 100 - substring_dedup.GRAM).all()
+        found += [(t, s + k) for t, s, n in zip(text, start, size, strict=True) for k in range(n + 1)]
+    assert sorted(found) == [(t, s) for t, text in enumerate(texts) for s in range(len(text) - 99)]
+
+
+def test_one_text_longer_than_a_segment(spark):
+    docs = spark.createDataFrame([(1, "a" * 5_000_000)], "doc_id int, text string")
+    assert [bytes(row.kept_bytes) for row in substring_dedup.remove_repeats(docs).collect()] == [b"a"]
+
+
 def test_near_duplicate_groups(spark):
     rng = random.Random(7)
     base = [[f"w{rng.randrange(500)}" for _ in range(rng.choice([3, 40, 200]))] for _ in range(15)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import operator
 import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 from stayledger.llm.characters import code_points, letters, trigram_buckets
 from stayledger.llm.text_batches import with_text_columns
 
-#: Documents that the classifiers are fitted on, labelled or not (as expected over the hash of their ids).
-SAMPLE_DOCUMENTS = 8_000
+#: Documents that the classifiers are fitted on: good ones, bad ones and unlabelled ones (as expected over the hash of their ids).
+SAMPLE_DOCUMENTS = {1: 2_500, 0: 2_500, -1: 5_000}
 
 CONTENT_BITS, SOURCE_BUCKETS = 10, 32
 
@@ -91,15 +92,18 @@ def fit_line(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray, decay: fl
     return Line(at[:-1], float(at[-1]))
 
 
-def cotrain(views: list[np.ndarray], labels: np.ndarray) -> tuple[list[Line], list[Line]]:
-    """Classifiers of the views and their calibrations; a label of -1 is unknown."""
+def cotrain(views: list[np.ndarray], labels: np.ndarray, worth: np.ndarray) -> tuple[list[Line], list[Line]]:
+    """Classifiers of the views and their calibrations; a label of -1 is unknown.
+
+    `worth` is how many documents one sampled bad and one sampled good document stand for.
+    """
     place = np.arange(len(labels))
     aside = (labels >= 0) & (place % 4 == 3)
     known = [np.where(aside, -1, labels) for _ in views]
     lines: list[Line] = []
     for turn in range(ROUNDS):
         lines = [
-            fit_line(rows[own >= 0], own[own >= 0], np.where(labels[own >= 0] >= 0, 1.0, 0.5), 1e-5)
+            fit_line(rows[own >= 0], own[own >= 0], worth[own[own >= 0]] * np.where(labels[own >= 0] >= 0, 1.0, 0.5), 1e-5)
             for rows, own in zip(views, known, strict=True)
         ]
         if turn + 1 < ROUNDS:
@@ -110,7 +114,7 @@ def cotrain(views: list[np.ndarray], labels: np.ndarray) -> tuple[list[Line], li
                     best = new[np.argsort(-sure[new], kind="stable")]
                     taught[best[: int(SHARE_PER_ROUND * (known[0] == label).sum()) + 1]] = label
     true = labels[aside]
-    scales = [fit_line(line(rows[aside])[:, None], true, np.ones(len(true)), 1e-4) for line, rows in zip(lines, views, strict=True)]
+    scales = [fit_line(line(rows[aside])[:, None], true, worth[true], 1e-4) for line, rows in zip(lines, views, strict=True)]
     return lines, scales
 
 
@@ -133,14 +137,23 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fits the views on a sample of `docs` (doc_id, text, source, lang) and `labels` (doc_id, quality 0 or 1)."""
-    share = SAMPLE_DOCUMENTS / max(docs.count(), 1)
-
-    def sampled(table: DataFrame) -> DataFrame:
-        return table.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    """Fits the views on a sample of `docs` (doc_id, text, source, lang) and `labels` (doc_id, quality 0 or 1).
 
-    marks = sampled(labels.where(F.col("quality").isNotNull())).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    rows = sampled(docs).select("doc_id", "text", "source", "lang").join(marks, "doc_id", "left")
+    Good, bad and unlabelled documents are sampled each by their own number, so few
+    labels in a large corpus are all used.
+    """
+    marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
+    marked = docs.select("doc_id").join(marks, "doc_id", "left").select("doc_id", F.coalesce("label", F.lit(-1)).alias("label"))
+    counts = {-1: 0, 0: 0, 1: 0} | {row["label"]: row["count"] for row in marked.groupBy("label").count().collect()}
+    bad, good = counts[0], counts[1]
+    prior = (good + 1) / (good + bad + 2)
+    if min(good, bad) < 8:
+        return QualityModel(prior, [], [])
+    shares = {label: min(1.0, size / max(counts[label], 1)) for label, size in SAMPLE_DOCUMENTS.items()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
+    drawn = reduce(operator.or_, [(F.col("label") == label) & (place < share) for label, share in shares.items()])
+    # The sample is small, so it goes to the texts.
+    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(marked.where(drawn).distinct()), "doc_id")
 
     def view(batches):
         import pandas as pd
@@ -150,11 +163,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
                 part = batch.iloc[start : start + 500]
                 texts = part["text"].tolist()
                 page = page_view(texts, part["source"].tolist(), part["lang"].tolist())
-                quality = part["quality"].to_numpy(float, na_value=np.nan)
                 yield pd.DataFrame(
                     {
                         "doc_id": part["doc_id"],
-                        "label": np.where(np.isnan(quality), -1, quality >= 0.5).astype(np.int32),
+                        "label": part["label"],
                         "content": [row.tobytes() for row in content_view(texts)],
                         "page": [row.tobytes() for row in page],
                     }
@@ -164,12 +176,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     # An order of their own, so that the fit does not depend on how rows are spread.
     seen = seen.sort_values(["doc_id", "content"], key=lambda x: x.map(lambda v: zlib.crc32(v if isinstance(v, bytes) else str(v).encode())))
     label = seen["label"].to_numpy()
-    good, bad = (label == 1).sum(), (label == 0).sum()
-    prior = (good + 1) / (good + bad + 2)
-    if min(good, bad) < 8:
-        return QualityModel(prior, [], [])
     views = [np.frombuffer(b"".join(seen[name]), np.float32).reshape(len(seen), -1) for name in ("content", "page")]
-    return QualityModel(prior, *cotrain(views, label))
+    return QualityModel(prior, *cotrain(views, label, np.array([1 / shares[0], 1 / shares[1]])))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

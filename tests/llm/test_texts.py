@@ -118,6 +118,15 @@ def test_quality_on_labelled_documents(spark, sf_mid, odd):
     assert cotraining.fit(odd.limit(0), labels.limit(0)).lines == []
 
 
+def test_quality_learns_from_few_labels_in_a_large_corpus(spark):
+    good = F.col("doc_id") % 2 == 0
+    text = F.when(good, F.concat(F.lit("A quiet walk by the river, page "), "doc_id")).otherwise(F.concat(F.lit("$$$ WIN WIN 777 !!! "), "doc_id"))
+    docs = spark.range(400_000).toDF("doc_id").select("doc_id", text.alias("text"), F.lit("web").alias("source"), F.lit("en").alias("lang"))
+    labels = docs.where("doc_id < 120").select("doc_id", good.cast("int").alias("quality"))
+    scored = cotraining.score_quality(docs.where("doc_id between 1000 and 1099"), cotraining.fit(docs, labels))
+    assert scored.where(F.col("accepted") == good).count() == 100
+
+
 def plain_contamination(docs, items):
     def words(text):
         lower = re.sub("[A-Z]", lambda found: found[0].lower(), text or "")

@@ -22,9 +22,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = simhash.group_near_duplicates(docs, shingle_words=4, distance=4)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id", "left_semi")
+    """One document of every group of near-duplicates: the one with the smallest id, or one without an id if none has any.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    The number is written, since it would change if it were computed again.
+    """
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    numbered = stage(numbered, f"{work_folder(spark, 'numbered')}/documents")
+    groups = simhash.group_near_duplicates(numbered, key="__row", shingle_words=4, distance=4)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "__row")
+    ranked = groups.join(numbered.select("__row", rank.alias("rank")), "__row")
+    first = ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.__row")
+    return numbered.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,3 +116,11 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, sf_small):
     assert result.columns == [*names, "token_ids", "token_starts"] and 0 < result.count() < docs.count()
     for _, function in corpus_pipeline.STAGES:
         assert function(spark, docs.limit(0), sf_small).count() == 0
+
+
+def test_one_row_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    rng = random.Random(11)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10_000)}" for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (7, c), (5, d), (5, b + c + d)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (7, c), (5, d), (5, b + c + d)], key=str)

@@ -67,8 +67,10 @@ def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFr
     ).withColumn("opening", F.concat(F.lit("<turn "), escape(F.col("role")), F.lit(">")))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "body", F.to_json("attachments"))
     size = F.length("opening") + F.length("body") + len(TURN_END)
+    # By rows, so that each of several equal turns ends at its own place.
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = turns.select(
-        "*", F.row_number().over(ordered).alias("place"), F.sum(size.cast("long")).over(ordered).alias("end")
+        "*", F.row_number().over(ordered).alias("place"), F.sum(size.cast("long")).over(so_far).alias("end")
     ).withColumn("end", F.col("end") - len(TURN_END))
     written = F.struct("place", F.concat("opening", "body", F.lit(TURN_END)).alias("text"), "attachments")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")

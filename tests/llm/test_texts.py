@@ -56,6 +56,15 @@ def test_chats_read_back_and_mask_the_assistant(spark):
     assert got[1].loss_sha256 == hashlib.sha256((text * 2).encode()).hexdigest()
 
 
+def test_each_of_several_equal_turns_has_its_own_loss_span(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 1, "assistant", "yes")]
+    chats = chat_format.text_messages(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    row = chat_format.format_chats(chats).first()
+    places = [found.span() for found in re.finditer("yes", row.formatted)]
+    assert len(places) == 2 and [tuple(span) for span in row.loss_spans] == places
+
+
 def test_attachments_leave_placeholders_in_order(spark):
     part = "struct<kind:string,text:string,uri:string,units:int>"
     parts = [("text", "see <this>", None, None), ("image", None, "a.png", 2), ("audio", None, "b.wav", 3), (None, None, None, None)]

@@ -1,4 +1,4 @@
-"""Removes every passage that already stands earlier in the corpus, exact to the byte.
+"""Removes every passage that already stands earlier in the corpus, with spans to the byte.
 
 All strings of `length` bytes are compared, without moving them all: each belongs
 to the 32-byte gram in it whose hash is least, so equal strings meet at equal

@@ -7,6 +7,9 @@ import numpy as np
 #: Children of a node.
 FANOUT = 16
 
+#: Neighbouring cells that are counted together for a first, quick bound.
+JOINED = 8
+
 
 def similar(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets whose sizes add up to `sizes` reach the Jaccard similarity `percent` with this overlap."""
@@ -51,9 +54,12 @@ class CountTree:
             points, sizes, low, high = self.levels[level]
             one_colour = (low[a] == high[b]) & (high[a] == low[b])
             a, b = a[~one_colour], b[~one_colour]
-            bound = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64)
-            near = similar(bound, sizes[a] + sizes[b], percent)
-            a, b = a[near], b[near]
+            # Counts of joined cells bound less closely, but rule most pairs out.
+            joined = points.reshape(len(points), -1, min(JOINED, points.shape[1])).sum(axis=2, dtype=np.uint32)
+            for counts in (joined, points):
+                bound = np.minimum(counts[a], counts[b]).sum(axis=1, dtype=np.int64)
+                near = similar(bound, sizes[a] + sizes[b], percent)
+                a, b = a[near], b[near]
             if level == 0:
                 yield a, b
             elif len(a):

@@ -27,14 +27,11 @@ from stayledger.llm.words import split_words, window_hashes
 from stayledger.session import stage, work_folder
 
 #: Cells that sequences are counted in.
-CELLS = 64
+CELLS = 256
 
 #: Hash ranges that are searched for repeated sequences apart, for each partition of the texts.
 RANGES = 4
 
-#: How often the texts at a sequence are compared with one of them, each time another.
-CENTRES = 3
-
 #: Stands for the owner of a sequence that several texts of a batch have.
 MANY = np.uint32(0xFFFFFFFF)
 
@@ -190,42 +187,64 @@ def find_candidates(docs: DataFrame, text: str, words_each: int, percent: int) -
     return answered.repartition("batch").sortWithinPartitions("batch").mapInArrow(choose_candidates(percent), columns).dropDuplicates(["name"])
 
 
+def with_both(pairs: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with the sizes of both sets and another of their columns."""
+    for side in "ab":
+        own = candidates.select(F.col("name").alias(side), F.col("size").alias(f"size_{side}"), F.col(column).alias(f"{column}_{side}"))
+        pairs = pairs.join(own, side)
+    return pairs.select("a", "b", "size_a", "size_b", f"{column}_a", f"{column}_b")
+
+
+def as_points(points: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(points), np.uint32).reshape(-1, CELLS)
+
+
+def possible_links(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets whose points allow them to be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size_a, size_b, *points = batch.columns
+            bound = np.minimum(*(as_points(side.to_pylist()) for side in points)).sum(axis=1, dtype=np.int64)
+            near = pa.array(similar(bound, size_a.to_numpy() + size_b.to_numpy(), percent))
+            yield pa.RecordBatch.from_arrays([a.filter(near), b.filter(near)], names=["a", "b"])
+
+    return with_both(pairs, candidates, "point").mapInArrow(run, "a binary, b binary")
+
+
 def exact_links(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that are similar."""
-    sides = [
-        candidates.select(F.col("name").alias(side), F.col("size").alias(f"size_{side}"), F.col("shared").alias(f"shared_{side}"))
-        for side in "ab"
-    ]
+
+    def overlap(x: pa.Scalar, y: pa.Scalar) -> int:
+        both = (np.frombuffer(side.as_buffer(), np.uint64) for side in (x, y))
+        return len(np.intersect1d(*both, assume_unique=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, size_a, size_b, shared_a, shared_b = batch.columns
-            overlap = np.fromiter(
-                (
-                    len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
-                    for x, y in zip(shared_a, shared_b, strict=True)
-                ),
-                np.int64,
-                len(a),
-            )
-            linked = pa.array(similar(overlap, size_a.to_numpy() + size_b.to_numpy(), percent))
+            a, b, size_a, size_b, *shared = batch.columns
+            overlaps = np.fromiter(map(overlap, *shared), np.int64, len(a))
+            linked = pa.array(similar(overlaps, size_a.to_numpy() + size_b.to_numpy(), percent))
             yield pa.RecordBatch.from_arrays([a.filter(linked), b.filter(linked)], names=["a", "b"])
 
-    joined = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "size_a", "size_b", "shared_a", "shared_b")
-    return joined.mapInArrow(run, "a binary, b binary")
+    return with_both(pairs, candidates, "shared").mapInArrow(run, "a binary, b binary")
 
 
-def pairs_in_trees(percent: int):
-    """Reads (key, root, name, size, point) rows sorted by key and root and returns pairs of different roots within the bound."""
+def pairs_in_trees(percent: int, one_each: bool):
+    """Reads (key, root, name, size, point) rows sorted by key and root and returns pairs of different roots within the bound.
+
+    With `one_each`, about one pair is returned for any two roots that have some.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in rows_in_groups(batches):
             keys, roots, names, sizes, points = zip(*rows, strict=True)
-            colours = np.cumsum([0, *(a != b for a, b in itertools.pairwise(zip(keys, roots, strict=True)))])
-            points = np.frombuffer(b"".join(points), np.uint32).reshape(-1, CELLS)
+            colours = np.cumsum([0, *(x != y for x, y in itertools.pairwise(zip(keys, roots, strict=True)))])
             names = pa.array(names, pa.binary())
-            tree = CountTree(np.array(keys), colours, points, np.array(sizes))
+            tree = CountTree(np.array(keys), colours, as_points(points), np.array(sizes))
             for a, b in tree.close_pairs(percent):
+                if one_each:
+                    first = np.unique(colours[a] * len(colours) + colours[b], return_index=True)[1]
+                    a, b = a[first], b[first]
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b))], names=["a", "b"])
 
     return run
@@ -247,26 +266,34 @@ def in_order(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def link_candidates(candidates: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The component `root` of each linked set `node`."""
+def meeting_places(candidates: DataFrame) -> DataFrame:
+    """The sets (`name`) at each `key` that several have; of keys with the same sets, one."""
     members = candidates.select(F.explode("keys").alias("key"), "name")
-    members = members.join(members.groupBy("key").count().where("count > 1"), "key", "left_semi")
-    members = stage(members, f"{folder}/members")
-    centres = members.groupBy("key").agg(
-        *(F.min_by("name", F.xxhash64(F.lit(turn), "name")).alias(f"centre_{turn}") for turn in range(CENTRES))
-    )
-    centre = F.explode(F.array(*(f"centre_{turn}" for turn in range(CENTRES)))).alias("b")
-    pairs = members.join(centres, "key").select(F.col("name").alias("a"), centre)
-    links = stage(exact_links(in_order(pairs), candidates, percent), f"{folder}/links")
-    roots = connected_components(links)
-    rooted = members.join(roots, members.name == roots.node, "left").select("key", F.coalesce("root", "name").alias("root"), "name")
-    rooted = stage(rooted, f"{folder}/rooted")
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    points = rooted.join(apart, "key", "left_semi").join(candidates.select("name", "size", "point"), "name")
-    points = points.select("key", "root", "name", "size", "point").repartition("key").sortWithinPartitions("key", "root", "size")
-    close = points.mapInArrow(pairs_in_trees(percent), "a binary, b binary")
-    more = exact_links(in_order(close), candidates, percent)
-    return connected_components(links.unionByName(more))
+    same_sets = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("name")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "name")).alias("y")]
+    places = members.groupBy("key").agg(*same_sets).where("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key"))
+    return members.join(places, "key", "left_semi")
+
+
+def link_candidates(candidates: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The component `root` of each linked set `node`.
+
+    All sets at a key are compared with one of them. What is then still apart is joined
+    by trees: first with one pair for any two components, then with all pairs left.
+    """
+    members = stage(meeting_places(candidates), f"{folder}/members")
+    centres = members.groupBy("key").agg(F.min_by("name", F.xxhash64("name")).alias("b"))
+    pairs = in_order(members.join(centres, "key").select(F.col("name").alias("a"), "b"))
+    links = stage(exact_links(possible_links(pairs, candidates, percent), candidates, percent), f"{folder}/links")
+    for one_each in (True, False):
+        roots = connected_components(links)
+        rooted = members.join(roots, members.name == roots.node, "left").select("key", F.coalesce("root", "name").alias("root"), "name")
+        apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        points = rooted.join(apart, "key", "left_semi").join(candidates.select("name", "size", "point"), "name")
+        points = points.select("key", "root", "name", "size", "point").repartition("key").sortWithinPartitions("key", "root", "size")
+        close = in_order(points.mapInArrow(pairs_in_trees(percent, one_each), "a binary, b binary"))
+        more = stage(exact_links(close, candidates, percent), f"{folder}/{'some' if one_each else 'all'}")
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
+    return connected_components(links)
 
 
 def group_similar_texts(

@@ -20,6 +20,7 @@ from stayledger.functions.cleanse import legacy_channel, pack_raw_payload, rr_sh
 from stayledger.operators.current import current_stays_full
 from stayledger.operators.text_match import ascii_key
 from stayledger.plans import ingest
+from stayledger.plans.costs import rates_in_force
 from stayledger.plans.pipelines import (
     post_import_enrich,
     property_dedupe,
@@ -140,9 +141,12 @@ def seed_labels(labels: DataFrame, properties: DataFrame, now: dt.datetime) -> t
 # ---------------------------------------------------------------- legacy workbook
 
 
-def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame, now=DEFAULT_NOW, stage_dir=None):
+def legacy_workbook_import(
+    master: dict[str, DataFrame], sheet_cells: DataFrame, ops_sheets: DataFrame, now=DEFAULT_NOW, stage_dir=None
+):
     """Load the legacy workbook: properties (new legacy IDs inserted, known ones filled) and
-    an owner for each that has none, yearly contracts, guests by email, stays, and check-out cleanings."""
+    an owner for each that has none, yearly contracts, guests by email, stays, check-out cleanings,
+    and from the cost workbook (`ops_sheets`) laundry and expenses."""
     props = master["properties"]
     ent = _entity(props)
     listed = legacy.legacy_properties_load(sheet_cells).crossJoin(ent.withColumnRenamed("_entity_id", "entity_id")).withColumn(
@@ -224,10 +228,9 @@ def legacy_workbook_import(master: dict[str, DataFrame], sheet_cells: DataFrame,
     new_cl = cl.join(master["cleanings"].select("id"), "id", "left_anti")
     cleanings_after = master["cleanings"].unionByName(new_cl, allowMissingColumns=True)
     # company-level laundry goes to the coworking property (none: the rows are not loaded)
-    cowork = props_after.filter(F.upper(F.col("display_name")).contains("COWORK")).agg(F.min("id").alias("_cowork"))
-    laundry = legacy.load_laundry(sheet_cells, "").drop("property_id").crossJoin(cowork).filter(
-        F.col("_cowork").isNotNull()).withColumnRenamed("_cowork", "property_id")
-    expenses = legacy.load_expenses(sheet_cells, props_after).filter(F.col("property_id").isNotNull())
+    cowork = props_after.filter(F.upper(F.col("display_name")).contains("COWORK"))
+    laundry = legacy.load_laundry(ops_sheets, cowork).filter(F.col("property_id").isNotNull())
+    expenses = legacy.load_expenses(ops_sheets, props_after).filter(F.col("property_id").isNotNull())
     experiences = legacy.load_experience_bookings(sheet_cells)
     after = loaded(
         master,
@@ -455,7 +458,7 @@ def run_legacy_workbook_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deltas of the legacy workbook load, with the laundry, expense and experience tables that it creates."""
     t = Tables(spark, base_dir)
     before = master_tables(t)
-    after, routed = legacy_workbook_import(before, t.sheet_cells, stage_dir=work_folder(spark, "legacy-stage"))
+    after, routed = legacy_workbook_import(before, t.sheet_cells, t.ops_sheet_cells, stage_dir=work_folder(spark, "legacy-stage"))
     return _deltas(spark, before, after, routed, "legacy-import")
 
 
@@ -516,7 +519,7 @@ def run_nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     enriched = post_import_enrich({
         "properties": deduped["properties"], "reservation_states": deduped["reservation_states"],
         "reservations": deduped["reservations"], "cleanings": deduped["cleanings"],
-    })
+    }, rates=rates_in_force(t.ops_sheet_cells))
     enriched = {n: stage(df, f"{root}/enriched/{n}") for n, df in enriched.items()}
     steps.append(("post_import_enrich", enriched["reservation_states"]))
     bundle = write_report_tables(

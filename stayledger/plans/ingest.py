@@ -106,10 +106,6 @@ def route_incoming_stays(
     return r.select("*", outcome.alias("outcome"), rid.alias("reservation_id")).drop("_known_id", "_matched_id")
 
 
-def routing_counts(routed: DataFrame) -> DataFrame:
-    return routed.groupBy("outcome").agg(F.count(F.lit(1)).alias("stays"))
-
-
 STATE_MONEY = ("gross_total", "vat_stay", "vat_cleaning", "cleaning_fee_gross", "cleaning_fee_net", "channel_commission",
                "channel_commission_pct")
 

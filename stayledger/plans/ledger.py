@@ -1,5 +1,4 @@
-"""Jobs over the company ledger, the property tier history, pricing decisions and the
-cleaning rate card.
+"""Jobs over the company ledger, the property tier history and pricing decisions.
 
 The ledger is not part of the warehouse folders: a deployment that lands it calls
 the functions with its own readers.
@@ -9,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import is_live
@@ -75,54 +74,11 @@ def pricing_outcomes(decisions: DataFrame, cur: DataFrame, measured_at: dt.datet
     j = decisions.select("id", "property_id", "decision_at", "date_range_from", "date_range_to").join(live, cond, "left")
     return j.groupBy("id").agg(
         F.count("_pid").cast("int").alias("reservations_after_decision"),
-        F.coalesce(F.sum("gross_total"), F.lit(0)).cast("decimal(10,2)").alias("revenue_after_decision"),
+        F.coalesce(F.sum("gross_total"), F.lit(0)).cast("decimal(18,2)").alias("revenue_after_decision"),
     ).select(F.col("id").alias("decision_id"), "reservations_after_decision", "revenue_after_decision",
              m.alias("outcome_measured_at"))
 
 
-def refresh_rate_card(card: DataFrame, new_rows: DataFrame, as_of: dt.date) -> DataFrame:
-    """Close every open rate-card row at `as_of` and append the newly loaded rates (open)."""
-    closed = card.withColumn("effective_to", F.coalesce(F.col("effective_to"), F.lit(as_of)))
-    fresh = new_rows.withColumn("effective_from", F.lit(as_of)).withColumn("effective_to", F.lit(None).cast("date"))
-    return closed.unionByName(fresh, allowMissingColumns=True)
-
-
-def _typology_fits(rate_typology: Column, property_typology: Column) -> Column:
-    """A rate's typology fits a property's when equal, or it starts with the property's
-    typology followed by a space or ' -' (any case), as in 'T2 - 2 quartos'."""
-    r = F.lower(rate_typology)
-    p = F.lower(property_typology)
-    return (rate_typology == property_typology) | r.startswith(F.concat(p, F.lit(" ")))
-
-
-def price_cleanings(cleanings: DataFrame, properties: DataFrame, rates: DataFrame) -> DataFrame:
-    """Cleanings without a gross cost priced from the cheapest open rate for the property's
-    tier and service whose typology fits; others pass unchanged.
-
-    The open rate card is a small dimension: the join is on (tier, service)
-    with the typology test as a residual, and the cheapest rate is a `min_by`.
-    """
-    p = properties.select(F.col("id").alias("_pid"), F.col("current_tier").alias("_tier"),
-                          F.col("tipologia").alias("_typ"))
-    open_rates = rates.filter(F.col("effective_to").isNull()).select(
-        F.col("id").alias("_rid"), F.col("tier").alias("_rtier"), F.col("tipologia").alias("_rtyp"),
-        F.col("service_type").alias("_rsvc"), F.col("cost_net").alias("_net"), F.col("cost_with_vat_6").alias("_gross"),
-    )
-    todo = cleanings.filter(F.col("cost_gross").isNull()).join(p, cleanings["property_id"] == p["_pid"])
-    cand = todo.join(
-        open_rates,
-        (todo["_tier"] == open_rates["_rtier"]) & (todo["service_type"] == open_rates["_rsvc"])
-        & _typology_fits(open_rates["_rtyp"], todo["_typ"]),
-    )
-    best = cand.groupBy(F.col("id").alias("_cid")).agg(
-        F.min_by(F.struct("_rid", "_net", "_gross"), F.struct("_net", "_rid")).alias("_b")
-    )
-    out = cleanings.join(best, cleanings["id"] == best["_cid"], "left")
-    return out.withColumn("catalog_id", F.coalesce(F.col("_b._rid"), F.col("catalog_id"))).withColumn(
-        "cost_net", F.coalesce(F.col("_b._net"), F.col("cost_net"))
-    ).withColumn("cost_gross", F.coalesce(F.col("_b._gross"), F.col("cost_gross"))).select(*cleanings.columns)
-
-
 def run_tier_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tier of each stay's property at check-in, from the tier history."""
     t = Tables(spark, base_dir)

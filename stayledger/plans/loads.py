@@ -114,3 +114,8 @@ def run_feed_record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_pms_feed_sync_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_sync.pms_feed_sync_stream(spark, table_path(base_dir, "pms_feed"))
+
+
+def run_pms_sheet_stays_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed stays of the PMS reservation sheet from 2026 on."""
+    return pms.pms_sheet_stays(Tables(spark, base_dir).ops_sheet_cells)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.current import current_stays_full
-from stayledger.plans import dedupe, enrich, ingest, ledger, reports
+from stayledger.plans import costs, dedupe, enrich, ingest, reports
 from stayledger.session import stage, work_folder
 from stayledger.sources import accounting
 from stayledger.sources.tables import Tables
@@ -55,7 +55,7 @@ def post_import_enrich(tables: dict[str, DataFrame], as_of=None, rates: DataFram
     ).drop("_st", "_rid")
     c = c.select(*clean.columns)
     if rates is not None:
-        c = ledger.price_cleanings(c, p, rates)
+        c = costs.with_prices(c, p, rates)
     return {
         "properties": p.select(*props.columns),
         "reservation_states": s.select(*states.columns),
@@ -68,7 +68,7 @@ def run_post_import_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrich, write the enriched tables, and report the gaps that remain (one row)."""
     t = Tables(spark, base_dir)
     tables = {n: getattr(t, n) for n in ("properties", "reservation_states", "reservations", "cleanings")}
-    out = post_import_enrich(tables)
+    out = post_import_enrich(tables, rates=costs.rates_in_force(t.ops_sheet_cells))
     root = work_folder(spark, "enrich")
     staged = {n: stage(df, f"{root}/{n}") for n, df in out.items() if n != "reservations"}
     return enrich.residual_nulls(staged["reservation_states"], staged["cleanings"], staged["properties"])

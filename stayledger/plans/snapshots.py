@@ -63,7 +63,7 @@ def property_snapshot(properties: DataFrame, cur: DataFrame, as_of=None) -> Data
 
     cols = [F.col("property_id")]
     for w in OCCUPANCY_WINDOWS:
-        cols.append(F.round(nz(f"_n{w}") / F.lit(w), 4).cast("decimal(5,4)").alias(f"occupancy_{w}d"))
+        cols.append(F.round(nz(f"_n{w}") / F.lit(w), 4).try_cast("decimal(5,4)").alias(f"occupancy_{w}d"))
     cols.append(
         F.when(nz("_n30") > 0, F.round(nz("_r30") / F.col("_n30"), 2)).cast("decimal(8,2)").alias("adr_30d")
     )

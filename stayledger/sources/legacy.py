@@ -24,6 +24,9 @@ from stayledger.functions.cleanse import (
     sheet_date,
     trimmed,
 )
+from stayledger.plans.sqltext import amount as amount_sql
+from stayledger.plans.sqltext import blank_null
+from stayledger.plans.sqltext import sheet_date as sheet_date_sql
 from stayledger.sources.sheets import cell, data_rows, header_positions, is_number
 
 LEGACY_YEARS = (2020, 2021, 2022, 2023, 2024)
@@ -33,8 +36,8 @@ def _row_order() -> Column:
     return F.struct(F.col("row_no"), F.col("file"))
 
 
-def _money(col: Column) -> Column:
-    return F.round(col, 2).try_cast("decimal(10,2)")
+def _money(col: Column, digits: int = 10) -> Column:
+    return F.round(col, 2).try_cast(f"decimal({digits},2)")
 
 
 # ---------------------------------------------------------------- properties
@@ -250,11 +253,6 @@ def legacy_stay_rows(sheet_cells: DataFrame) -> DataFrame:
     )
 
 
-def reject_counts(typed: DataFrame, reason_col: str = "reject_reason") -> DataFrame:
-    """Rows per reject reason (NULL reason means loaded)."""
-    return typed.groupBy(reason_col).agg(F.count(F.lit(1)).alias("rows"))
-
-
 # ---------------------------------------------------------------- cleanings
 
 
@@ -325,60 +323,80 @@ WHERE r.lodge IS NOT NULL AND r.date_text IS NOT NULL
 # ---------------------------------------------------------------- laundry, expenses, experiences
 
 
-def load_laundry(sheet_cells: DataFrame, default_property_id: str, sheet: str = "Lavandaria",
-                 header_row: int = 3) -> DataFrame:
-    """Company laundry rows, all attached to one default property.
+def load_laundry(sheets: DataFrame, home: DataFrame) -> DataFrame:
+    """Company laundry rows, all on the property of `home` with the smallest id (NULL if it is empty).
 
     Needs a date and a total; the payment date is kept only when the paid flag
     is YES.
     """
-    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+    rows = data_rows(sheets, "Lavagens", {"Lavagens": 3}).select(
         "file", "row_no",
         sheet_date(cell(2), is_number(2)).alias("service_date"),
-        clean_amount(cell(6)).alias("unit_price"),
-        clean_amount(cell(7)).alias("total_paid"),
-        F.upper(trimmed(cell(8))).alias("_paid"),
-        sheet_date(cell(9), is_number(9)).alias("_paid_at"),
+        _money(clean_amount(cell(6)), 12).alias("unit_price"),
+        _money(clean_amount(cell(7)), 12).alias("total_paid"),
+        F.when(F.upper(trimmed(cell(8))) == "YES", sheet_date(cell(9), is_number(9))).alias("paid_at"),
         trimmed(cell(11)).alias("notes"),
     ).filter(F.col("service_date").isNotNull() & F.col("total_paid").isNotNull())
-    return rows.select(
-        "file", "row_no", F.lit(default_property_id).alias("property_id"), "service_date",
-        _money(F.col("unit_price")).alias("unit_price"), _money(F.col("total_paid")).alias("total_paid"),
-        F.when(F.col("_paid") == "YES", F.col("_paid_at")).alias("paid_at"), "notes",
+    return rows.crossJoin(home.agg(F.min("id").alias("property_id"))).select(
+        "file", "row_no", "property_id", "service_date", "unit_price", "total_paid", "paid_at", "notes"
     )
 
 
-def load_expenses(sheet_cells: DataFrame, properties: DataFrame, sheet: str = "Despesas",
-                  header_row: int = 3) -> DataFrame:
+def load_expenses(sheets: DataFrame, properties: DataFrame) -> DataFrame:
     """Property expenses resolved by lodge name (NULL property for an orphan).
 
     Needs lodge, date and gross; VAT is gross minus net; the category is the
     upper-cased type, OTHER when blank; the payment date is kept on YES or SIM.
     """
-    rows = data_rows(sheet_cells, sheet, {sheet: header_row}).select(
+    rows = data_rows(sheets, "Despesas", {"Despesas": 3}).select(
         "file", "row_no",
         sheet_date(cell(2), is_number(2)).alias("expense_date"),
         F.upper(trimmed(cell(3))).alias("lodge_key"),
         F.upper(F.coalesce(trimmed(cell(4)), F.lit("OTHER"))).alias("category"),
         trimmed(cell(8)).alias("supplier_name"),
-        clean_amount(cell(9)).alias("gross"),
-        clean_amount(cell(10)).alias("net"),
-        F.upper(trimmed(cell(11))).alias("_paid"),
-        sheet_date(cell(12), is_number(12)).alias("_paid_at"),
+        _money(clean_amount(cell(9)), 14).alias("amount_gross"),
+        _money(clean_amount(cell(10)), 14).alias("amount_net"),
+        F.when(F.upper(trimmed(cell(11))).isin("YES", "SIM"), sheet_date(cell(12), is_number(12))).alias("paid_at"),
         trimmed(cell(13)).alias("responsible_user"),
         trimmed(cell(14)).alias("invoice_ref"),
         trimmed(cell(15)).alias("description"),
-    ).filter(F.col("lodge_key").isNotNull() & F.col("expense_date").isNotNull() & F.col("gross").isNotNull())
-    j = rows.join(lodge_lookup(properties), "lodge_key", "left")
-    return j.select(
-        "file", "row_no", "property_id", "expense_date", "category", "supplier_name",
-        _money(F.col("gross")).alias("amount_gross"), _money(F.col("net")).alias("amount_net"),
-        _money(F.col("gross") - F.col("net")).alias("vat_amount"),
-        "invoice_ref", F.when(F.col("_paid").isin("YES", "SIM"), F.col("_paid_at")).alias("paid_at"),
-        "responsible_user", "description",
+    ).filter(F.col("lodge_key").isNotNull() & F.col("expense_date").isNotNull() & F.col("amount_gross").isNotNull())
+    vat = (F.col("amount_gross") - F.col("amount_net")).cast("decimal(14,2)")
+    return rows.join(lodge_lookup(properties), "lodge_key", "left").select(
+        "file", "row_no", "property_id", "expense_date", "category", "supplier_name", "amount_gross", "amount_net",
+        vat.alias("vat_amount"), "paid_at", "invoice_ref", "responsible_user", "description",
     )
 
 
+LEGACY_LAUNDRY_SQL = f"""
+SELECT file, row_no, (SELECT min(id) FROM properties) AS property_id, {sheet_date_sql("cells[2]", "numeric[2]")} AS service_date,
+       CAST(round({amount_sql("cells[6]")}, 2) AS DECIMAL(12,2)) AS unit_price,
+       CAST(round({amount_sql("cells[7]")}, 2) AS DECIMAL(12,2)) AS total_paid,
+       CASE WHEN upper(trim(cells[8])) = 'YES' THEN {sheet_date_sql("cells[9]", "numeric[9]")} END AS paid_at,
+       {blank_null("cells[11]")} AS notes
+FROM ops_sheet_cells WHERE sheet = 'Lavagens' AND row_no > 3 AND service_date IS NOT NULL AND total_paid IS NOT NULL
+"""
+
+PROPERTY_EXPENSES_SQL = f"""
+WITH keys AS (
+    SELECT upper({blank_null("building")}) AS k, id FROM properties
+    UNION ALL SELECT upper({blank_null("display_name")}), id FROM properties
+), lodges AS (SELECT k, max(id) AS property_id FROM keys WHERE k IS NOT NULL GROUP BY k),
+r AS (
+    SELECT file, row_no, {sheet_date_sql("cells[2]", "numeric[2]")} AS expense_date, upper({blank_null("cells[3]")}) AS lodge,
+           coalesce(upper({blank_null("cells[4]")}), 'OTHER') AS category, {blank_null("cells[8]")} AS supplier_name,
+           CAST(round({amount_sql("cells[9]")}, 2) AS DECIMAL(14,2)) AS amount_gross,
+           CAST(round({amount_sql("cells[10]")}, 2) AS DECIMAL(14,2)) AS amount_net,
+           CASE WHEN upper({blank_null("cells[11]")}) IN ('YES', 'SIM') THEN {sheet_date_sql("cells[12]", "numeric[12]")} END AS paid_at,
+           {blank_null("cells[14]")} AS invoice_ref
+    FROM ops_sheet_cells WHERE sheet = 'Despesas' AND row_no > 3
+)
+SELECT file, row_no, property_id, expense_date, category, supplier_name, amount_gross, amount_net,
+       CAST(amount_gross - amount_net AS DECIMAL(14,2)) AS vat_amount, paid_at, invoice_ref
+FROM r LEFT JOIN lodges ON k = lodge WHERE lodge IS NOT NULL AND expense_date IS NOT NULL AND amount_gross IS NOT NULL
+"""
+
+
 def load_experience_bookings(sheet_cells: DataFrame, sheet: str = "Experiencias", header_row: int = 3) -> DataFrame:
     """Experience bookings with the activity classified by keyword (no match is EVENT,
     flagged `unmatched`).  Total is unit value x pax, or the unit value when pax is

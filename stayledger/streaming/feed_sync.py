@@ -448,16 +448,6 @@ def feed_batch_headers(pms_feed: DataFrame) -> DataFrame:
     return latest_by_source(header_rows(feed_versions(pms_feed))).select(*HEADER_COLUMNS)
 
 
-def sync_monitor(runs: DataFrame, pms_listings: DataFrame, listing_map: DataFrame, last: int = 10) -> tuple[DataFrame, DataFrame]:
-    """(the latest `last` runs with their duration in seconds, listings no property is mapped to)."""
-    recent = runs.select(
-        "*", (F.unix_timestamp("finished_at") - F.unix_timestamp("started_at")).alias("duration_s")
-    ).orderBy(F.col("started_at").desc()).limit(last)
-    listed = pms_listings.filter(F.col("_id").isNotNull()).select(F.col("_id").alias("listing_id")).distinct()
-    unmapped = listed.join(listing_map.select("listing_id"), "listing_id", "left_anti")
-    return recent, unmapped
-
-
 _STATUS_SQL = ("CASE lower(status) WHEN 'confirmed' THEN 'CONFIRMED' WHEN 'reserved' THEN 'CONFIRMED' "
                "WHEN 'checked_in' THEN 'CONFIRMED' WHEN 'checked_out' THEN 'COMPLETED' WHEN 'closed' THEN 'COMPLETED' "
                "WHEN 'canceled' THEN 'CANCELLED' WHEN 'cancelled' THEN 'CANCELLED' WHEN 'declined' THEN 'CANCELLED' "

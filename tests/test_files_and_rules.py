@@ -113,17 +113,3 @@ def test_listing_json_pages_are_flattened(spark, tmp_path):
     got = [tuple(r) for r in files.read_listing_json(spark, str(pages), pages=True)
            .select("listing_id", "title", "active", "typology").collect()]
     assert got == [("L1", "T2 Casa", True, "T2")]
-
-
-def test_sync_monitor(spark):
-    from stayledger.streaming.feed_sync import sync_monitor
-
-    runs = spark.createDataFrame(
-        [(i, dt.datetime(2025, 1, i + 1, 2, 0), dt.datetime(2025, 1, i + 1, 2, 0, 30)) for i in range(12)],
-        "run int, started_at timestamp, finished_at timestamp")
-    listings = table(spark, "pms_listings", [{"_id": "L1", "type": "x"}, {"_id": "L2", "type": "x"}, {"_id": None, "type": "x"}])
-    mapped = spark.createDataFrame([("L1", "P")], "listing_id string, property_id string")
-    recent, unmapped = sync_monitor(runs, listings, mapped)
-    r = recent.collect()
-    assert [x.run for x in r] == list(range(11, 1, -1)) and {x.duration_s for x in r} == {30}
-    assert [x.listing_id for x in unmapped.collect()] == ["L2"]

@@ -68,7 +68,7 @@ def test_legacy_and_pms_imports_are_idempotent(spark, odd_dir, tmp_path):
     t = Tables(spark, odd_dir)
     before = imports.master_tables(t)
     runs = {
-        "legacy": lambda m, d: imports.legacy_workbook_import(m, t.sheet_cells, stage_dir=d),
+        "legacy": lambda m, d: imports.legacy_workbook_import(m, t.sheet_cells, t.ops_sheet_cells, stage_dir=d),
         "pms": lambda m, d: imports.pms_dump_import(m, t.pms_feed, t.pms_listings, stage_dir=d),
     }
     for name, run in runs.items():

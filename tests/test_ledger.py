@@ -1,11 +1,11 @@
-"""Operators over ledger, tier history, pricing decisions and rate cards, on built rows
+"""Operators over ledger, tier history and pricing decisions, on built rows
 (all made up for the tests)."""
 
 import datetime as dt
 from decimal import Decimal
 
 from stayledger.plans import ledger
-from tests.builders import d, table, ts
+from tests.builders import d, ts
 
 
 def test_company_pnl(spark):
@@ -44,24 +44,3 @@ def test_pricing_outcomes(spark):
         "property_id string, status string, booked_at timestamp, checkin_date date, gross_total decimal(10,2)")
     r = ledger.pricing_outcomes(dec, cur, dt.datetime(2025, 2, 1)).collect()[0]
     assert (r.reservations_after_decision, r.revenue_after_decision) == (1, Decimal("100.00"))
-
-
-def test_rate_card_refresh_and_cleaning_price(spark):
-    card = spark.createDataFrame(
-        [("a", "STANDARD", "T2 - 2 quartos", "CO_L", Decimal("30"), Decimal("31.80"), d("2024-01-01"), None),
-         ("b", "STANDARD", "T2", "CO_L", Decimal("25"), Decimal("26.50"), d("2024-01-01"), d("2024-06-01")),
-         ("c", "STANDARD", "T20", "CO_L", Decimal("10"), Decimal("10.60"), d("2024-01-01"), None)],
-        "id string, tier string, tipologia string, service_type string, cost_net decimal(8,2), "
-        "cost_with_vat_6 decimal(8,2), effective_from date, effective_to date")
-    props = table(spark, "properties", [{"id": "P", "current_tier": "STANDARD", "tipologia": "T2"}])
-    cl = table(spark, "cleanings", [
-        {"id": 1, "property_id": "P", "service_type": "CO_L"},
-        {"id": 2, "property_id": "P", "service_type": "CO_L", "cost_gross": Decimal("99")},
-    ])
-    got = {r.id: (r.catalog_id, r.cost_gross) for r in ledger.price_cleanings(cl, props, card).collect()}
-    assert got == {1: ("a", Decimal("31.80")), 2: (None, Decimal("99.00"))}
-    new = spark.createDataFrame([("d", "STANDARD", "T2", "CO_L", Decimal("40"), Decimal("42.40"))],
-                                "id string, tier string, tipologia string, service_type string, cost_net decimal(8,2), "
-                                "cost_with_vat_6 decimal(8,2)")
-    after = {r.id: r.effective_to for r in ledger.refresh_rate_card(card, new, d("2025-01-01")).collect()}
-    assert after == {"a": d("2025-01-01"), "b": d("2024-06-01"), "c": d("2025-01-01"), "d": None}

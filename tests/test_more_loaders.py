@@ -1,14 +1,10 @@
-"""Catalogue, laundry, expense, experience, budget-block and PMS-sheet loaders on built
-sheet rows (all values are made up for the tests)."""
+"""Laundry, expense and experience loaders on built sheet rows (all values are made up for the tests)."""
 
-import datetime as dt
 from decimal import Decimal
 
-from stayledger.sources import budget, catalog, legacy, pms
+from stayledger.sources import legacy
 from tests.builders import d, table
 
-AS_OF = dt.date(2026, 1, 1)
-
 
 def _sheet(spark, sheet, rows, file="w.xlsx"):
     return table(spark, "sheet_cells", [
@@ -16,42 +12,13 @@ def _sheet(spark, sheet, rows, file="w.xlsx"):
     ])
 
 
-def test_cleaning_rates(spark):
-    cells = _sheet(spark, "Master", [
-        (3, ["Cat", "Tipologia"]),
-        (4, ["STANDARD"]),
-        (5, ["std", "T1", "2", "1", "30,00", "31,80", "", "sim", "", "", "", "CO+L deluxe"]),
-        (6, ["PRE", "T2", "3", "2", "40", "42.4", "49.2", "no", "20", "5", "2", "Refresh"]),
-        (7, ["XXX", "T2", "3", "2", "40", "", "", "", "", "", "", "Refresh"]),
-        (8, ["LUX", "T3", "3", "2", "40", "", "", "", "", "", "", "Mystery"]),
-        (9, ["LUX", "T3", "", "2", "40", "", "", "", "", "", "", "Refresh"]),
-        (10, ["STA", "T1", "2.5", "1", "35", "", "", "", "", "", "", "co+l"]),
-    ])
-    got = {(r.tier, r.tipologia, r.service_type): r for r in catalog.load_cleaning_rates(cells, AS_OF).collect()}
-    assert set(got) == {("STANDARD", "T1", "CO_L"), ("PREMIUM", "T2", "REFRESH")}
-    assert got[("STANDARD", "T1", "CO_L")].cost_net == Decimal("35.00")
-    assert got[("PREMIUM", "T2", "REFRESH")].transport_cost == Decimal("2.00")
-
-
-def test_consumables(spark):
-    cells = _sheet(spark, "Consumiveis", [
-        (3, ["Artigo", "", "", "", "T0\n(1 WC)", "T2 (2 WC)", "Total", "T3"]),
-        (4, ["── COZINHA ──", "", "", "", "9", "9"]),
-        (5, ["Sabão", "", "", "", "1,5", "2", "", "0"]),
-        (6, ["Papel", "", "", "", "0.25", "", "", ""]),
-        (7, ["", "", "", "", "100", "100"]),
-    ])
-    got = {r.tipologia: (r.bathrooms, r.cost_per_booking_net) for r in catalog.load_consumables(cells, AS_OF).collect()}
-    assert got == {"T0": (1, Decimal("1.75")), "T2 (2 WC)": (2, Decimal("2.00"))}
-
-
 def test_laundry_expenses_experiences(spark):
-    la = _sheet(spark, "Lavandaria", [
+    la = _sheet(spark, "Lavagens", [
         (3, ["h"]), (4, ["", "01/02/2024", "", "", "", "1,2", "30", "YES", "05/02/2024"]),
         (5, ["", "02/02/2024", "", "", "", "", "", "YES", "05/02/2024"]),
         (6, ["", "03/02/2024", "", "", "", "", "10", "no", "05/02/2024"]),
     ])
-    got = sorted((r.service_date, r.total_paid, r.paid_at) for r in legacy.load_laundry(la, "P").collect())
+    got = sorted((r.service_date, r.total_paid, r.paid_at) for r in legacy.load_laundry(la, table(spark, "properties", [{"id": "P"}])).collect())
     assert got == [(d("2024-02-01"), Decimal("30.00"), d("2024-02-05")), (d("2024-02-03"), Decimal("10.00"), None)]
     props = table(spark, "properties", [{"id": "P1", "building": "Edifício Sol", "display_name": "x"}])
     ex = _sheet(spark, "Despesas", [
@@ -71,40 +38,3 @@ def test_laundry_expenses_experiences(spark):
     got = {r.experience_code: (r.unmatched, r.total_value, r.channel) for r in legacy.load_experience_bookings(xp).collect()}
     assert got == {"HORSE_RIDING": (False, Decimal("60.00"), "AIRBNB"), "EVENT": (True, Decimal("55.50"), "OTHER"),
                    "YOGA": (False, Decimal("1200000.00"), "OTHER")}
-
-
-def test_budget_blocks(spark):
-    def months(*v):
-        return list(v) + [""] * (12 - len(v))
-
-    cells = _sheet(spark, "Dados por casa", [
-        (2, ["1", "Casa Azul"]),
-        (3, ["", "Receita", ""] + months("100", "200")),
-        (4, ["", "Limpeza", ""] + months("10")),
-        (5, ["", "Receita", ""] + months("", "", "300")),
-        (6, ["", "Nada", ""] + months("5")),
-        (7, ["2", "Unknown House"]),
-        (8, ["", "MARGEM %", ""] + months("0,25")),
-    ])
-    props = table(spark, "properties", [{"id": "P1", "display_name": "Casa Azul"}])
-    got = {(r.property_label, r.month): r for r in budget.pivot_budget_blocks(cells, props).collect()}
-    assert set(got) == {("Casa Azul", 1), ("Casa Azul", 3), ("Unknown House", 1)}
-    assert (got[("Casa Azul", 1)].revenue_amount, got[("Casa Azul", 1)].cleaning_amount) == (None, Decimal("10.00"))
-    assert got[("Casa Azul", 3)].revenue_amount == Decimal("300.00")
-    assert got[("Casa Azul", 1)].property_id == "P1" and got[("Unknown House", 1)].placeholder_label == "Unknown House"
-    assert got[("Unknown House", 1)].margin_pct == Decimal("0.2500")
-
-
-def test_pms_sheet_binds_by_header(spark):
-    cells = _sheet(spark, "PMS", [
-        (1, ["ID", "Created at", "Property", "Data de início", "Data de fim", "Total Pago Pelo Hóspede",
-             "TOTAL ESTADIA ANTES IVA", "Comissão"]),
-        (2, ["G1", "2026-01-02 10:00:00", "Casa", "2026-02-01", "2026-02-03", "0", "150", "-15"]),
-        (3, ["G2", "", "Casa", "2025-12-01", "2025-12-03", "100", "90", "-1"]),
-        (4, ["G3", "", "Casa", "2026-03-01", "2026-03-03", "120", "90", ""]),
-    ])
-    got = {r.source_id: r for r in pms.pms_sheet_stays(cells).collect()}
-    assert got["G1"].gross_total == Decimal("150.00") and got["G1"].channel_commission == Decimal("15.00")
-    assert str(got["G1"].booked_at) == "2026-01-02 10:00:00"
-    assert got["G2"].reject_reason == "before_first_year"
-    assert got["G3"].gross_total == Decimal("120.00") and str(got["G3"].booked_at) == "2026-02-15 00:00:00"

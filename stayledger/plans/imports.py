@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.cleanse import legacy_channel, pack_raw_payload, rr_sheet_channel, typology_from_name
 from stayledger.operators.current import current_stays_full
 from stayledger.operators.text_match import ascii_key
-from stayledger.plans import ingest
+from stayledger.plans import ingest, seeding
 from stayledger.plans.costs import rates_in_force
 from stayledger.plans.pipelines import (
     post_import_enrich,
@@ -97,10 +97,18 @@ def history_import(master: dict[str, DataFrame], history_rows: DataFrame, now=DE
 # ---------------------------------------------------------------- accounting reservation sheet
 
 
-def rr_sheet_import(master: dict[str, DataFrame], sheet_cells: DataFrame, now=DEFAULT_NOW, stage_dir=None):
-    """Load the accounting reservation sheet: resolve property names, create the properties
+def rr_sheet_import(
+    master: dict[str, DataFrame], sheet_cells: DataFrame, ops_sheets: DataFrame, now=DEFAULT_NOW, stage_dir=None
+):
+    """Load the accounting reservation sheet: seed properties, owners and contracts from the
+    commissions list (`ops_sheets`), resolve property names, create the properties
     that no name resolves to, match existing stays (any status, within a day), stamp or
     insert headers and append states."""
+    listed = seeding.match_commissions(seeding.commission_rows(ops_sheets), master["properties"])
+    seeded = seeding.seed_master(listed, master, _entity(master["properties"]).toDF("entity_id"), now)
+    if stage_dir is not None:
+        seeded = {name: stage(rows, f"{stage_dir}/seeded/{name}") for name, rows in seeded.items()}
+    master = master | seeded
     typed = accounting.rr_sheet_stays_typed(sheet_cells)
     labels = accounting.resolve_labels(typed.select(F.col("property_label").alias("label")), master["properties"])
     named, properties = seed_labels(labels.select("label", "property_id"), master["properties"], now)
@@ -450,7 +458,7 @@ def _deltas(spark: SparkSession, before: dict[str, DataFrame], after: dict[str,
 def run_rr_sheet_import(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     before = master_tables(t)
-    after, routed = rr_sheet_import(before, t.sheet_cells, stage_dir=work_folder(spark, "rr-sheet-stage"))
+    after, routed = rr_sheet_import(before, t.sheet_cells, t.ops_sheet_cells, stage_dir=work_folder(spark, "rr-sheet-stage"))
     return _deltas(spark, before, after, routed, "rr-sheet-import")
 
 

@@ -4,7 +4,9 @@ typed, screened or resolved rows a load would write."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayledger.session import work_folder
 from stayledger.sources import accounting, legacy, pms, sheets
 from stayledger.sources.tables import Tables, table_path
 from stayledger.streaming import feed_sync
@@ -52,16 +54,20 @@ def run_resolve_property_labels(spark: SparkSession, base_dir: str) -> DataFrame
     return accounting.resolve_property_labels(t.history_rows, t.properties)
 
 
-def run_cost_centre_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    return accounting.cost_centre_import(Tables(spark, base_dir).sheet_cells)
+def run_cost_centre_import(spark: SparkSession, base_dir: str, path: str | None = None, entity_id: str = "company") -> DataFrame:
+    """The company's cost centres stored under `path` (a new table if none is given) after loading the sheet."""
+    stored = accounting.load_cost_centres(Tables(spark, base_dir).sheet_cells, path or work_folder(spark, "cost-centres"), entity_id)
+    return stored.filter(F.col("entity_id") == entity_id).drop("entity_id")
 
 
 def run_cost_centre_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return accounting.cost_centre_distribution(accounting.cost_centre_import(Tables(spark, base_dir).sheet_cells))
 
 
-def run_company_budget_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    return accounting.company_budget_import(Tables(spark, base_dir).sheet_cells)
+def run_company_budget_import(spark: SparkSession, base_dir: str, path: str | None = None, budget_id: str = "2026") -> DataFrame:
+    """The lines of one budget stored under `path` (a new table if none is given) after loading the sheet."""
+    stored = accounting.load_company_budget(Tables(spark, base_dir).sheet_cells, path or work_folder(spark, "budget"), budget_id)
+    return stored.filter(F.col("budget_id") == budget_id).drop("budget_id")
 
 
 def run_listings_flat(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,32 +64,32 @@ def match_commissions(listed: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def seed_master(matched: DataFrame, master: dict[str, DataFrame], entity_id: str, now: dt.datetime) -> dict[str, DataFrame]:
-    """`properties`, `owners` and `owner_contracts` after loading the matched list.
+def seed_master(matched: DataFrame, master: dict[str, DataFrame], company: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
+    """`properties`, `owners` and `owner_contracts` after loading the matched list of a `company` (one row, `entity_id`).
 
     Owners are told apart by company and legal name. New labels become properties. A
     matched property is filled where it lacks a value and keeps the rest. A label with a
     rate sets its property's open contract from `OPEN_CONTRACT_FROM`. Loading the same
     list again changes nothing.
     """
-    entity = F.lit(entity_id)
-    seeds = matched.select(
+    entity = F.col("entity_id")
+    seeds = matched.crossJoin(company).select(
         F.coalesce("property_id", stable_id(F.lit("rental_ready"), F.col("label"))).alias("id"),
         stable_id(F.lit("owner"), entity, F.col("owner_name")).alias("owner_id"),
         "*",
     )
-    owners = seeds.select(F.col("owner_id").alias("id"), entity.alias("entity_id"), F.col("owner_name").alias("legal_name")).distinct()
+    owners = seeds.select(F.col("owner_id").alias("id"), "entity_id", F.col("owner_name").alias("legal_name")).distinct()
     if (known := master.get("owners")) is not None:
         new_owners = owners.join(known.select("entity_id", "legal_name"), ["entity_id", "legal_name"], "left_anti")
         owners = known.unionByName(new_owners.select("id", "entity_id", "legal_name"), allowMissingColumns=True)
-        ids = known.groupBy("entity_id", "legal_name").agg(F.min("id").alias("known_id")).filter(F.col("entity_id") == entity)
-        seeds = seeds.join(ids.select(F.col("legal_name").alias("owner_name"), "known_id"), "owner_name", "left").withColumn(
+        ids = known.groupBy("entity_id", F.col("legal_name").alias("owner_name")).agg(F.min("id").alias("known_id"))
+        seeds = seeds.join(ids, ["entity_id", "owner_name"], "left").withColumn(
             "owner_id", F.coalesce("known_id", "owner_id")
         )
     is_new = F.col("match_kind") == "new"
     source = seeds.select(
         "id", "owner_id", "tipologia", "bedrooms", "status", F.col("tier").alias("current_tier"), "label",
-        entity.alias("entity_id"), F.col("label").alias("display_name"), F.col("label").alias("canonical_name"),
+        "entity_id", F.col("label").alias("display_name"), F.col("label").alias("canonical_name"),
         F.when(is_new, F.col("label")).alias("rental_ready_id"), F.lit(now).cast("timestamp").alias("created_at"),
     )
     filled = dict.fromkeys(("owner_id", "tipologia", "bedrooms", "current_tier"), merge.KEEP_OLD)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayledger.functions.cleanse import (
     clean_amount,
@@ -23,8 +24,10 @@ from stayledger.functions.cleanse import (
     strip_ws,
     trimmed,
 )
+from stayledger.operators import merge
 from stayledger.operators.text_match import ascii_key, containment_pairs
 from stayledger.sources.sheets import cell, data_rows, is_number
+from stayledger.sources.stored import StoredTable, replace_partition
 
 RR_DATE_FORMATS = ("yyyy-MM-dd", "d/M/yyyy")
 HISTORY_DATE_FORMATS = ("d/M/yyyy", "yyyy-MM-dd", "d-M-yyyy")
@@ -209,13 +212,19 @@ def cost_centre_distribution(cost_centres: DataFrame, year: int = 2026) -> DataF
     )
 
 
-def upsert_cost_centres(existing: DataFrame, incoming: DataFrame, entity_id: str) -> DataFrame:
-    """Cost centres after loading: incoming rows replace existing ones with the same
-    (entity, code, year); other existing rows are kept."""
-    new = incoming.withColumn("entity_id", F.lit(entity_id))
+COST_CENTRES = "entity_id string, code_short string, fiscal_year int, description string, cc_type string, primavera_type string, active boolean"
+
+
+def load_cost_centres(sheet_cells: DataFrame, path: str, entity_id: str) -> DataFrame:
+    """The company's cost centres stored under `path` after merging the sheet into them.
+
+    A code keeps one row per company and year; the sheet's values replace stored ones.
+    """
+    incoming = cost_centre_import(sheet_cells).withColumn("entity_id", F.lit(entity_id))
     keys = ["entity_id", "code_short", "fiscal_year"]
-    kept = existing.join(new.select(*keys), keys, "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True)
+    store = StoredTable(sheet_cells.sparkSession, path, StructType.fromDDL(COST_CENTRES))
+    rules = dict.fromkeys([name for name in incoming.columns if name not in keys], merge.OVERWRITE)
+    return store.merge(incoming, keys, rules)
 
 
 # ---------------------------------------------------------------- company budget
@@ -243,16 +252,9 @@ def company_budget_import(sheet_cells: DataFrame, year: int = 2026, first_row: i
     return out.filter(F.col("amount").isNotNull())
 
 
-def replace_budget_lines(lines: DataFrame, budget_id: str, replacement: DataFrame) -> DataFrame:
-    """All company budget lines after replacing those of `budget_id`.
-
-    Lines of other budgets are untouched; an empty replacement clears the
-    budget.  The caller writes the result to a new location (Parquet has no
-    in-place delete).
-    """
-    others = lines.filter(F.col("budget_id").isNull() | (F.col("budget_id") != budget_id))
-    new = replacement.withColumn("budget_id", F.lit(budget_id))
-    return others.unionByName(new, allowMissingColumns=True)
+def load_company_budget(sheet_cells: DataFrame, path: str, budget_id: str) -> DataFrame:
+    """All company budget lines stored under `path` after the sheet's lines replaced those of `budget_id`."""
+    return replace_partition(company_budget_import(sheet_cells), path, "budget_id", budget_id)
 
 
 COST_CENTRE_IMPORT_SQL = """

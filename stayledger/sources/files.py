@@ -60,18 +60,13 @@ def _fields(name: str) -> str:
 
 
 def read_master(spark: SparkSession, base_dir: str, name: str, entities: DataFrame, entity_code: str) -> DataFrame:
-    """A master table scoped to the tenant with company code `entity_code`.
+    """A master table's rows of the company with `entity_code`.
 
-    The scope is a semi join with the matching entity, so the entity table is
-    never collected.  An unknown code gives an empty result; `check_entity`
-    turns that into an error where a caller needs one.
+    The company is looked up inside the plan, as one aggregated row, so nothing is
+    collected. Reading a row fails with a clear error if no company has the code.
     """
-    t = read_table(spark, base_dir, name)
-    scope = entities.filter(F.col("code") == entity_code).select(F.col("id").alias("_eid"))
-    return t.join(scope, t["entity_id"] == scope["_eid"], "left_semi")
-
-
-def check_entity(entities: DataFrame, entity_code: str) -> None:
-    """Raise when no entity has `entity_code` (one tiny existence check)."""
-    if entities.filter(F.col("code") == entity_code).limit(1).count() == 0:
-        raise ValueError(f"unknown entity code {entity_code!r}")
+    known = F.min(F.when(F.col("code") == entity_code, F.col("id")))
+    unknown = F.raise_error(F.lit(f"unknown company code {entity_code!r}")).cast("string")
+    company = entities.agg(F.coalesce(known.cast("string"), unknown).alias("_company"))
+    rows = read_table(spark, base_dir, name)
+    return rows.crossJoin(company).filter(F.col("entity_id") == F.col("_company")).drop("_company")

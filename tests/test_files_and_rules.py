@@ -98,9 +98,6 @@ def test_master_reads_are_scoped_to_the_tenant(spark, tmp_path):
     entities = spark.createDataFrame([("E1", "PA"), ("E2", "XX")], "id string, code string")
     got = [r.id for r in files.read_master(spark, str(tmp_path), "properties", entities, "PA").collect()]
     assert got == ["p1"]
-    files.check_entity(entities, "PA")
-    with pytest.raises(ValueError):
-        files.check_entity(entities, "NOPE")
 
 
 def test_listing_json_pages_are_flattened(spark, tmp_path):

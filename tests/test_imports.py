@@ -22,14 +22,14 @@ def _violations(t: dict, rule: str) -> int:
 def test_rr_sheet_import_keeps_one_open_state_and_reruns_as_updates(spark, odd_dir, tmp_path):
     t = Tables(spark, odd_dir)
     before = imports.master_tables(t)
-    after, routed = imports.rr_sheet_import(before, t.sheet_cells, stage_dir=str(tmp_path / "a"))
+    after, routed = imports.rr_sheet_import(before, t.sheet_cells, t.ops_sheet_cells, stage_dir=str(tmp_path / "a"))
     after = {n: df.cache() for n, df in after.items()}
     outcomes = {r.outcome for r in routed.collect()}
     assert outcomes <= {"inserted", "updated", "matched", "skipped"}
     assert _violations(after, "one_open_state") <= _violations(before, "one_open_state")
     assert after["reservations"].groupBy("source_system", "source_id").count().filter("count > 1").count() == \
         before["reservations"].groupBy("source_system", "source_id").count().filter("count > 1").count()
-    again, routed2 = imports.rr_sheet_import(after, t.sheet_cells, stage_dir=str(tmp_path / "b"))
+    again, routed2 = imports.rr_sheet_import(after, t.sheet_cells, t.ops_sheet_cells, stage_dir=str(tmp_path / "b"))
     first = {r.source_id: r.reservation_id for r in routed.filter("outcome <> 'skipped'").collect()}
     second = {r.source_id: (r.outcome, r.reservation_id) for r in routed2.filter("outcome <> 'skipped'").collect()}
     assert set(first) == set(second)
@@ -39,12 +39,12 @@ def test_rr_sheet_import_keeps_one_open_state_and_reruns_as_updates(spark, odd_d
 def test_rr_sheet_import_loads_every_labelled_stay_and_later_loads_keep_state_ids_unique(spark, sf_mid, tmp_path):
     t = Tables(spark, sf_mid)
     before = imports.master_tables(t)
-    after, routed = imports.rr_sheet_import(before, t.sheet_cells, stage_dir=str(tmp_path / "a"))
+    after, routed = imports.rr_sheet_import(before, t.sheet_cells, t.ops_sheet_cells, stage_dir=str(tmp_path / "a"))
     labelled = accounting.rr_sheet_stays_typed(t.sheet_cells).filter("trim(property_label) <> ''")
     loaded = routed.filter("outcome <> 'skipped'").select("source_id").distinct()
     assert loaded.count() == labelled.select("source_id").distinct().count() > 0
     later = imports.DEFAULT_NOW + dt.timedelta(days=1)
-    again, _ = imports.rr_sheet_import(after, t.sheet_cells, now=later, stage_dir=str(tmp_path / "b"))
+    again, _ = imports.rr_sheet_import(after, t.sheet_cells, t.ops_sheet_cells, now=later, stage_dir=str(tmp_path / "b"))
     states = again["reservation_states"]
     assert states.count() == states.select("id").distinct().count()
     assert again["properties"].count() == after["properties"].count() > before["properties"].count()
@@ -53,7 +53,7 @@ def test_rr_sheet_import_loads_every_labelled_stay_and_later_loads_keep_state_id
 def test_load_deltas_add_up(spark, sf_small, tmp_path):
     t = Tables(spark, sf_small)
     before = imports.master_tables(t)
-    after, routed = imports.rr_sheet_import(before, t.sheet_cells, stage_dir=str(tmp_path))
+    after, routed = imports.rr_sheet_import(before, t.sheet_cells, t.ops_sheet_cells, stage_dir=str(tmp_path))
     d = {r.table_name: r for r in ingest.load_deltas(before, after, routed).collect()}
     r = d["reservations"]
     assert r.rows_added == r.inserted

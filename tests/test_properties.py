@@ -1,5 +1,5 @@
-"""Property tests: split shares add up within a cent, results do not depend on how the
-input is partitioned, and replacing one budget's lines leaves the others alone."""
+"""Property tests: split shares add up within a cent, and results do not depend on how the
+input is partitioned."""
 
 from decimal import Decimal
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stayledger.operators.current import current_stays_full
 from stayledger.plans import enrich, reports
-from stayledger.sources import accounting
 from stayledger.sources.tables import Tables
 from tests.builders import table
 
@@ -38,24 +37,3 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         sts = t.reservation_states.repartition(n)
         again = reports.by_channel(current_stays_full(res, sts)).collect()
         assert sorted(map(tuple, again)) == sorted(map(tuple, base))
-
-
-def test_replacing_a_budget_leaves_the_others(spark):
-    lines = spark.createDataFrame(
-        [(1, "B1", "X", 1, Decimal("1")), (2, "B2", "X", 1, Decimal("2")), (3, None, "Y", 2, Decimal("3"))],
-        "id long, budget_id string, category string, month int, amount decimal(12,2)")
-    new = spark.createDataFrame([(9, "Z", 3, Decimal("9"))], "id long, category string, month int, amount decimal(12,2)")
-    got = {(r.id, r.budget_id) for r in accounting.replace_budget_lines(lines, "B1", new).collect()}
-    assert got == {(2, "B2"), (3, None), (9, "B1")}
-    empty = new.limit(0)
-    assert {r.id for r in accounting.replace_budget_lines(lines, "B1", empty).collect()} == {2, 3}
-
-
-def test_cost_centre_upsert_by_entity_code_year(spark):
-    old = spark.createDataFrame(
-        [("E", "0001", 2026, "old", True), ("E", "0002", 2026, "keep", True), ("F", "0001", 2026, "other", True)],
-        "entity_id string, code_short string, fiscal_year int, description string, active boolean")
-    inc = spark.createDataFrame([("0001", 2026, "new", False), ("0003", 2026, "added", True)],
-                                "code_short string, fiscal_year int, description string, active boolean")
-    got = {(r.entity_id, r.code_short): r.description for r in accounting.upsert_cost_centres(old, inc, "E").collect()}
-    assert got == {("E", "0001"): "new", ("E", "0002"): "keep", ("F", "0001"): "other", ("E", "0003"): "added"}

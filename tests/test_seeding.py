@@ -43,7 +43,8 @@ def test_the_list_seeds_once_and_fills_only_gaps(spark):
         (6, row(" ", "0,25", "", "pre", "", "")),
     ])
     listed = seeding.commission_rows(cells)
-    once = seeding.seed_master(seeding.match_commissions(listed, master["properties"]), master, "E", NOW)
+    company = spark.createDataFrame([("E",)], "entity_id string")
+    once = seeding.seed_master(seeding.match_commissions(listed, master["properties"]), master, company, NOW)
     got = {r.display_name: r for r in once["properties"].collect()}
     assert {name: (r.status, r.tipologia, r.current_tier, r.bedrooms) for name, r in got.items()} == {
         "Old name": ("ACTIVE", None, "STANDARD", 1),
@@ -55,7 +56,7 @@ def test_the_list_seeds_once_and_fills_only_gaps(spark):
     assert sorted(r.legal_name for r in once["owners"].collect()) == ["Ana Teste", "Owner of T2 Casa Lua", "Owner of T3+1 Casa Nova"]
     terms = {(r.property_id, r.effective_from.year): r.pa_commission_pct for r in once["owner_contracts"].collect()}
     assert terms == {("A", 2025): Decimal("0.3"), ("A", 2024): Decimal("0.4"), (got["T3+1 Casa Nova"].id, 2025): Decimal("0.25")}
-    twice = seeding.seed_master(seeding.match_commissions(listed, once["properties"]), once, "E", NOW)
+    twice = seeding.seed_master(seeding.match_commissions(listed, once["properties"]), once, company, NOW)
     for name in once:
         assert sorted(map(str, twice[name].collect())) == sorted(map(str, once[name].collect()))
 

@@ -100,10 +100,12 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = 10, scale:
     Components are taken as floor(scale * x), so scores are exact whole numbers;
     equal scores rank by smaller vec_id. Vectors that are null or hold a null, NaN or
     infinite component take no part, and vectors of another length are not
-    compared. Returns query_id, rank, vec_id and score.
+    compared. Rows that share an id count as one vector, the smallest by its components.
+    Returns query_id, rank, vec_id and score.
     """
     usable = vectors.select("vec_id", whole_numbers(F.col("embedding"), scale).alias("vector"), queries.alias("asks"))
     usable = usable.where("vector is not null and vec_id is not null")
+    usable = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks"))
     rows, asked = usable.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = -(-rows // SHARD_ROWS) or 1, -(-asked // QUERY_ROWS) or 1
 

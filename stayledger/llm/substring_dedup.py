@@ -234,13 +234,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     Texts are taken as UTF-8, strings never cross documents, and the input decides,
     not what is left of it. Spans are byte ranges, end exclusive. A null text is
-    empty; a document without a key is left as it is, and documents that share a key
-    are not supported. Columns of these names are replaced.
+    empty, and a document without a key is left as it is. Of documents that share a key,
+    the one with the smaller text is earlier, so the first of equal rows stays. Columns of
+    these names are replaced.
     """
     if length < 2 * GRAM:
         raise ValueError(f"Strings need at least {2 * GRAM} bytes")
     folder = work_folder(docs.sparkSession, "substrings")
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
+    docs = with_places(docs, key, text, f"{folder}/ordered")
+    texts = docs.select(F.col("__place").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
 
     def by_gram(rows: DataFrame) -> DataFrame:
         return rows.repartition("gram").sortWithinPartitions("gram")
@@ -251,11 +253,22 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     fetched = texts.join(wanted, "doc").mapInArrow(fetch_bytes(length), "gram long, doc long, start long, anchor int, bytes binary")
     compared = stage(by_gram(fetched).mapInArrow(compare_pieces(length), FOUND), f"{folder}/compared")
     spans = found.where("anchor < 0").unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("__spans"))
-    joined = docs.join(spans.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left").drop("__doc")
+    joined = docs.join(spans.withColumnRenamed("doc", "__doc"), F.col("__place") == F.col("__doc"), "left").drop("__doc", "__place")
     added = StructType([StructField("removed_spans", SPANS), StructField("kept_bytes", BinaryType())])
     return with_text_columns(joined, text, added, lambda: lambda batch: cut_spans(batch, text)).drop("__spans")
 
 
+def with_places(docs: DataFrame, key: str, text: str, path: str) -> DataFrame:
+    """Add `__place`, a number of each document's own that grows with its key, or null without a key.
+
+    The key itself will do if no two documents share it. Otherwise they are sorted and written once.
+    """
+    if docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").isEmpty():
+        return docs.withColumn("__place", F.col(key).cast("long"))
+    place = F.when(F.col(key).isNotNull(), F.monotonically_increasing_id())
+    return stage(docs.sort(key, text).withColumn("__place", place), path)
+
+
 def cut_spans(batch: pa.RecordBatch, text: str) -> list:
     removed, kept = [], []
     for value, spans in zip(batch.column(text).to_pylist(), batch.column("__spans").to_pylist(), strict=True):

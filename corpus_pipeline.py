@@ -7,6 +7,8 @@ Each stage takes the documents that the one before kept. Run it with
 from __future__ import annotations
 
 import os
+import secrets
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,28 @@ from stayledger.llm import byte_bpe, cotraining, decontaminate, pseudonyms, simh
 from stayledger.session import stage, work_folder
 
 
+#: Columns that the stages read. Others are carried along, whatever their names.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def apply(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `change` returns, with the columns of `docs` alone.
+
+    Columns that no stage reads are packed away meanwhile, so that a column of the
+    caller's is never taken for one that a stage adds.
+    """
+    others = [name for name in docs.columns if name not in READ]
+    if not others:
+        return change(docs).select(docs.columns)
+    read = [name for name in docs.columns if name in READ]
+    packed = change(docs.select(*read, F.struct(*[F.col(f"`{name}`") for name in others]).alias("__others")))
+    return packed.select(*[F.col(f"__others.`{name}`") if name in others else name for name in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = cotraining.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return cotraining.score_quality(docs, model).where("accepted").select(docs.columns)
+    return apply(docs, lambda read: cotraining.score_quality(read, model).where("accepted"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,13 +59,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not give away benchmark items."""
     phrases = decontaminate.benchmark_phrases(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    found = decontaminate.find_benchmark_passages(docs, phrases)
-    return found.where(~decontaminate.is_contaminated()).select(docs.columns)
+    contaminated = decontaminate.is_contaminated()
+    return apply(docs, lambda read: decontaminate.find_benchmark_passages(read, phrases).where(~contaminated))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with keyed pseudonyms in place of personal numbers, addresses and dates."""
-    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "stayledger")).select(docs.columns)
+    """Documents with keyed pseudonyms in place of personal numbers, addresses and dates.
+
+    Without `PSEUDONYM_KEY` the key is drawn for this run and then forgotten, so its pseudonyms cannot be turned back.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    return apply(docs, lambda read: pseudonyms.pseudonymise(read, key))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

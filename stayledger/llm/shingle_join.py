@@ -33,7 +33,10 @@ CELLS = 256
 RANGES = 4
 
 #: Stands for the owner of a sequence that several texts of a batch have.
-MANY = np.uint32(0xFFFFFFFF)
+MANY = np.uint16(0xFFFF)
+
+#: Texts whose sequences are sent together, so that two bytes tell them apart.
+TEXTS_AT_ONCE = 50_000
 
 ASKED = "part long, batch long, hashes binary, owners binary, sets binary, sizes binary"
 
@@ -93,14 +96,15 @@ def ask_for_repeats(text: str, words_each: int, parts: int):
     import xxhash
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in itertools.chain.from_iterable(text_slices(batch, text) for batch in batches):
+        short = (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in itertools.chain.from_iterable(text_slices(some, text) for some in short):
             hashes, owners, sizes = shingle_sets(batch.column(text), words_each)
             names = set_names(hashes, sizes)
             first_of = {name: place for place, name in reversed(list(enumerate(names)))}
             distinct = np.fromiter((name is not None and first_of[name] == place for place, name in enumerate(names)), bool, len(names))
             kept = distinct[owners]
             order = np.argsort(hashes[kept], kind="stable")
-            hashes, owners = hashes[kept][order], owners[kept][order].astype(np.uint32)
+            hashes, owners = hashes[kept][order], owners[kept][order].astype(np.uint16)
             new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
             repeats = np.diff(np.append(np.flatnonzero(new), len(hashes))) > 1
             repeated = np.repeat(repeats, np.diff(np.append(np.flatnonzero(new), len(hashes))))
@@ -140,7 +144,7 @@ def answer_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         twice = np.unique(together[1:][together[1:] == together[:-1]])
         answers = []
         for row, hashes in zip(rows, asked, strict=True):
-            owners = np.frombuffer(row[3], np.uint32)
+            owners = np.frombuffer(row[3], np.uint16)
             found = np.isin(hashes, twice, assume_unique=True) & (owners != MANY)
             if found.any():
                 answers.append((row[0], row[1], hashes[found].tobytes(), owners[found].tobytes(), None, None))
@@ -158,7 +162,7 @@ def choose_candidates(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in rows_by(batches, 1):
             hashes = np.concatenate([np.frombuffer(row[2], np.uint64) for row in rows])
-            owners = np.concatenate([np.frombuffer(row[3], np.uint32) for row in rows])
+            owners = np.concatenate([np.frombuffer(row[3], np.uint16) for row in rows])
             order = np.lexsort((hashes, owners))
             hashes, owners = hashes[order], owners[order]
             names, sizes = next((row[4], np.frombuffer(row[5], np.int64)) for row in rows if row[4] is not None)

@@ -111,7 +111,7 @@ class PageIntake:
         writer.trigger(availableNow=True).start().awaitTermination()
 
     def table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").drop("batch")
 
     def outcomes(self) -> DataFrame:
         return self.table("pages", OUTCOMES)

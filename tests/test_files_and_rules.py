@@ -91,8 +91,6 @@ def test_accommodation_only_profile(spark):
 
 
 def test_master_reads_are_scoped_to_the_tenant(spark, tmp_path):
-    import pytest
-
     props = table(spark, "properties", [{"id": "p1", "entity_id": "E1"}, {"id": "p2", "entity_id": "E2"}])
     props.write.parquet(str(tmp_path / "properties.parquet"))
     entities = spark.createDataFrame([("E1", "PA"), ("E2", "XX")], "id string, code string")

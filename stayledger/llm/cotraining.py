@@ -98,7 +98,13 @@ def cotrain(views: list[np.ndarray], labels: np.ndarray, worth: np.ndarray) -> t
     `worth` is how many documents one sampled bad and one sampled good document stand for.
     """
     place = np.arange(len(labels))
-    aside = (labels >= 0) & (place % 4 == 3)
+    # Every fourth label of each kind is kept aside to calibrate on; with fewer than four of a kind, all serve both ends.
+    aside = np.zeros(len(labels), bool)
+    for label in (0, 1):
+        aside[np.flatnonzero(labels == label)[3::4]] = True
+    few = any((labels[aside] == label).sum() == 0 for label in (0, 1))
+    if few:
+        aside[:] = False
     known = [np.where(aside, -1, labels) for _ in views]
     lines: list[Line] = []
     for turn in range(ROUNDS):
@@ -113,6 +119,8 @@ def cotrain(views: list[np.ndarray], labels: np.ndarray, worth: np.ndarray) -> t
                     new = np.flatnonzero((labels < 0) & (taught < 0) & (sure > CONFIDENT))
                     best = new[np.argsort(-sure[new], kind="stable")]
                     taught[best[: int(SHARE_PER_ROUND * (known[0] == label).sum()) + 1]] = label
+    if few:
+        aside = labels >= 0
     true = labels[aside]
     scales = [fit_line(line(rows[aside])[:, None], true, worth[true], 1e-4) for line, rows in zip(lines, views, strict=True)]
     return lines, scales
@@ -120,7 +128,7 @@ def cotrain(views: list[np.ndarray], labels: np.ndarray, worth: np.ndarray) -> t
 
 @dataclass
 class QualityModel:
-    """Fitted views; without labels of both kinds every document gets the share of good ones."""
+    """Fitted views; without labels of both kinds there are none, and every document is accepted."""
 
     prior: float
     lines: list[Line]
@@ -147,8 +155,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     counts = {-1: 0, 0: 0, 1: 0} | {row["label"]: row["count"] for row in marked.groupBy("label").count().collect()}
     bad, good = counts[0], counts[1]
     prior = (good + 1) / (good + bad + 2)
-    if min(good, bad) < 8:
-        return QualityModel(prior, [], [])
+    if not (good and bad):
+        return QualityModel(max(prior, 0.5), [], [])
     shares = {label: min(1.0, size / max(counts[label], 1)) for label, size in SAMPLE_DOCUMENTS.items()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
     drawn = reduce(operator.or_, [(F.col("label") == label) & (place < share) for label, share in shares.items()])

@@ -8,6 +8,7 @@ positions locate the matches, whose words merge into spans to remove.
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +21,12 @@ from stayledger.llm.text_batches import with_text_columns
 #: Words of a searched phrase; a shorter item is one phrase.
 WINDOW_WORDS = 13
 
-#: Benchmark text that every task may be sent. Split a larger benchmark and search it in turns.
+#: Benchmark text that every task may be sent, as four bytes a word. Split a larger benchmark and search it in turns.
 MAX_BENCHMARK_BYTES = 256_000_000
 
+#: Benchmark windows searched at once.
+WINDOWS_AT_ONCE = 100_000
+
 #: Each how many text positions the index remembers a suffix's place.
 SAMPLED = 16
 
@@ -43,28 +47,44 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class Phrases:
-    """Distinct benchmark windows as word numbers, padded with zeros, and the items of each."""
+    """Benchmark items as word numbers in a row, and where each of their windows starts."""
 
     vocabulary: dict[bytes, int]
-    windows: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
-    items: list[list[str]]
+    owners: np.ndarray
+    items: list[str | None]
+
+    def windows(self, part: slice) -> np.ndarray:
+        """Words of some windows; what follows a shorter one is not part of it."""
+        return self.words[self.starts[part, None] + np.arange(WINDOW_WORDS)]
 
 
 def benchmark_phrases(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Phrases:
+    """Windows of all items. Texts pass through the driver one partition at a time and stay there as numbers."""
     size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"The benchmark has {size} bytes of text; search it in parts of {MAX_BENCHMARK_BYTES} at most.")
-    found: dict[tuple[bytes, ...], set[str]] = {}
-    for row in benchmark.select(F.col(item).cast("string"), text).collect():
-        words = words_of(row[1])
-        for start in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
-            found.setdefault(tuple(words[start : start + WINDOW_WORDS]), set()).add(row[0])
-    vocabulary = {word: number for number, word in enumerate(sorted({x for window in found for x in window}), 1)}
-    windows = np.zeros((len(found), WINDOW_WORDS), np.int64)
-    for row, window in zip(windows, found, strict=True):
-        row[: len(window)] = [vocabulary[word] for word in window]
-    return Phrases(vocabulary, windows, (windows > 0).sum(axis=1), [sorted(x - {None}) for x in found.values()])
+    vocabulary: dict[bytes, int] = {}
+    words, lengths, items = array("i"), array("q"), []
+    for name, value in benchmark.select(F.col(item).cast("string"), text).distinct().toLocalIterator():
+        found = words_of(value)
+        if found:
+            words.extend([vocabulary.setdefault(word, len(vocabulary) + 1) for word in found])
+            lengths.append(len(found))
+            items.append(name)
+    sizes = np.array(lengths, np.int64)
+    counts = np.maximum(sizes - WINDOW_WORDS + 1, 1)
+    first = np.cumsum(sizes) - sizes
+    return Phrases(
+        vocabulary,
+        np.concatenate([np.array(words, np.int32), np.zeros(WINDOW_WORDS, np.int32)]),
+        (np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())).astype(np.int32),
+        np.repeat(np.minimum(sizes, WINDOW_WORDS), counts).astype(np.int8),
+        np.repeat(np.arange(len(sizes), dtype=np.int32), counts),
+        items,
+    )
 
 
 class FmIndex:
@@ -144,7 +164,7 @@ def find_phrases(phrases: Phrases, texts: list[str | None]) -> tuple[list, list,
     numbers = [np.array([known(word, 0) for word in words_of(text)], np.int64) for text in texts]
     sizes = [len(x) for x in numbers]
     nothing = sizes, [0] * len(texts), [[] for _ in texts], [[] for _ in texts]
-    if not len(phrases.windows):
+    if not len(phrases.starts):
         return nothing
     # Only runs of benchmark words can hold a phrase; a zero parts them from each other and from the next text.
     joined = np.concatenate([part for x in numbers for part in (x, [0])])
@@ -158,21 +178,37 @@ def find_phrases(phrases: Phrases, texts: list[str | None]) -> tuple[list, list,
     source = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
     index = FmIndex(joined[source])
 
-    low, high = index.search(phrases.windows, phrases.sizes)
-    counts = np.maximum(high - low, 0)
+    matches = []
+    for start in range(0, len(phrases.starts), WINDOWS_AT_ONCE):
+        part = slice(start, start + WINDOWS_AT_ONCE)
+        low, high = index.search(phrases.windows(part), phrases.sizes[part])
+        found = np.flatnonzero(low < high)
+        matches.append(np.stack([low[found], high[found], phrases.sizes[part][found], phrases.owners[part][found]]))
+    *found, owners = np.concatenate(matches, axis=1)
+    # Equal windows of several items have the same rows, which are located once.
+    (low, high, lengths), same = np.unique(np.stack(found), axis=1, return_inverse=True)
+    named: list[set[str]] = [set() for _ in low]
+    for window, item in zip(same.ravel().tolist(), owners.tolist(), strict=True):
+        if phrases.items[item] is not None:
+            named[window].add(phrases.items[item])
+
+    counts = high - low
     rows = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     window = np.repeat(np.arange(len(counts)), counts)
     place = source[index.locate(rows)]
     cover = np.zeros(len(joined) + 1, np.int64)
     np.add.at(cover, place, 1)
-    np.add.at(cover, place + phrases.sizes[window], -1)
+    np.add.at(cover, place + lengths[window], -1)
     hit = np.cumsum(cover)[:-1] > 0
 
     bounds = np.concatenate([[0], np.cumsum(np.array(sizes) + 1)])
     owner = np.searchsorted(bounds, place, side="right") - 1
     n_hit, items, spans = nothing[1:]
+    listed: dict[int, set[str]] = {}
     for text, found in np.unique(np.stack([owner, window]), axis=1).T.tolist():
-        items[text] = sorted({*items[text], *phrases.items[found]})
+        listed.setdefault(text, set()).update(named[found])
+    for text, names in listed.items():
+        items[text] = sorted(names)
     for text in np.unique(owner).tolist():
         marks = hit[bounds[text] : bounds[text + 1] - 1]
         n_hit[text] = int(marks.sum())

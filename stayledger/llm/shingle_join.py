@@ -86,6 +86,19 @@ def with_sets(docs: DataFrame, text: str, words_each: int) -> DataFrame:
     return with_text_columns(docs, text, added, lambda: compute)
 
 
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the gaps between them, all first bytes ahead of all second ones.
+
+    Gaps are much smaller than hashes, so their upper bytes are zeros, which the shuffle compresses.
+    """
+    return np.diff(hashes, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.cumsum(gaps, dtype=np.uint64)
+
+
 def ask_for_repeats(text: str, words_each: int, parts: int):
     """Cuts the sequences of each batch of texts by hash range, to be compared with those of other batches.
 
@@ -110,12 +123,12 @@ def ask_for_repeats(text: str, words_each: int, parts: int):
             repeated = np.repeat(repeats, np.diff(np.append(np.flatnonzero(new), len(hashes))))
             joined = b"".join(name or bytes(16) for name in names)
             number = xxhash.xxh3_64_intdigest(joined) >> 1
-            rows = [(-1 - number, number, hashes[repeated].tobytes(), owners[repeated].tobytes(), joined, sizes.astype(np.int64).tobytes())]
+            rows = [(-1 - number, number, pack_sorted(hashes[repeated]), owners[repeated].tobytes(), joined, sizes.astype(np.int64).tobytes())]
             asked, owners = hashes[new], np.where(repeats, MANY, owners[new])
             ranges = np.searchsorted(asked, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
             for part, (start, end) in enumerate(itertools.pairwise([0, *ranges.tolist(), len(asked)])):
                 if end > start:
-                    rows.append((part, number, asked[start:end].tobytes(), owners[start:end].tobytes(), None, None))
+                    rows.append((part, number, pack_sorted(asked[start:end]), owners[start:end].tobytes(), None, None))
             yield binary_rows(rows)
 
     return run
@@ -139,7 +152,7 @@ def answer_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if rows[0][0] < 0:
             yield binary_rows(rows)
             continue
-        asked = [np.frombuffer(row[2], np.uint64) for row in rows]
+        asked = [unpack_sorted(row[2]) for row in rows]
         together = np.sort(np.concatenate(asked))
         twice = np.unique(together[1:][together[1:] == together[:-1]])
         answers = []
@@ -147,7 +160,7 @@ def answer_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             owners = np.frombuffer(row[3], np.uint16)
             found = np.isin(hashes, twice, assume_unique=True) & (owners != MANY)
             if found.any():
-                answers.append((row[0], row[1], hashes[found].tobytes(), owners[found].tobytes(), None, None))
+                answers.append((row[0], row[1], pack_sorted(hashes[found]), owners[found].tobytes(), None, None))
         if answers:
             yield binary_rows(answers)
 
@@ -161,7 +174,7 @@ def choose_candidates(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in rows_by(batches, 1):
-            hashes = np.concatenate([np.frombuffer(row[2], np.uint64) for row in rows])
+            hashes = np.concatenate([unpack_sorted(row[2]) for row in rows])
             owners = np.concatenate([np.frombuffer(row[3], np.uint16) for row in rows])
             order = np.lexsort((hashes, owners))
             hashes, owners = hashes[order], owners[order]

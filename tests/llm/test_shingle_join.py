@@ -70,3 +70,9 @@ def test_tree_finds_every_pair_within_the_bound():
     low = np.minimum(points[:, None], points[None]).sum(axis=2)
     near = (100 * low >= 80 * (sizes[:, None] + sizes[None] - low)) & (group[:, None] == group[None]) & (colour[:, None] != colour[None])
     assert got == set(zip(*(side.tolist() for side in np.nonzero(np.triu(near, 1)))))
+
+
+def test_sorted_hashes_are_packed_and_unpacked():
+    for hashes in [[], [0], [2**64 - 1], [0, 0, 5, 2**63, 2**64 - 1, 2**64 - 1]]:
+        hashes = np.array(hashes, np.uint64)
+        assert shingle_join.unpack_sorted(shingle_join.pack_sorted(hashes)).tolist() == hashes.tolist()

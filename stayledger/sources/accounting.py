@@ -26,6 +26,7 @@ from stayledger.functions.cleanse import (
 )
 from stayledger.operators import merge
 from stayledger.operators.text_match import ascii_key, containment_pairs
+from stayledger.session import stage, work_folder
 from stayledger.sources.sheets import cell, data_rows, is_number
 from stayledger.sources.stored import StoredTable, replace_partition
 
@@ -318,11 +319,14 @@ def resolve_labels(labels: DataFrame, properties: DataFrame) -> DataFrame:
 
     Exact alias match first; otherwise the owner of the shortest alias that
     contains the label or is contained in it (then smallest id).  Containment
-    candidates come from a gram-blocked equi-join, never a full product.
+    candidates come from an equi-join on substrings, never a full product.  The
+    distinct labels and aliases are written first, as each is read several times
+    and may come from a long job.
     """
+    folder = work_folder(labels.sparkSession, "labels")
     labels = labels.select("label").filter(F.col("label").isNotNull()).distinct()
-    labels = labels.withColumn("lk", ascii_key(F.col("label")))
-    aliases = property_aliases(properties)
+    labels = stage(labels.withColumn("lk", ascii_key(F.col("label"))), f"{folder}/labels")
+    aliases = stage(property_aliases(properties), f"{folder}/aliases")
     exact = labels.join(aliases, labels["lk"] == aliases["alias"]).select(
         "label", "property_id", F.lit("exact").alias("match_kind")
     )

@@ -124,3 +124,31 @@ def test_resolve_labels_exact_then_shortest_containing(spark):
     assert got["Mar"] == ("P3", "contains")
     assert got[""] == (None, None)
     assert got["Nowhere Lodge"] == (None, None)
+
+
+def test_no_broadcast_of_substrings_or_word_sets(spark):
+    """A few long names have very many substrings, whatever Spark estimates from the size of the table."""
+    from stayledger.operators.text_match import most_shared_words
+
+    names = [(f"quinta ribeira {n} " + "casa do mar " * 9, f"P{n}") for n in range(30)]
+    l, r = spark.createDataFrame(names, "lk string, l_id string"), spark.createDataFrame(names, "rk string, r_id string")
+    for pairs in (containment_pairs(l, "lk", r, "rk"), most_shared_words(l, "lk", r, "rk", "r_id")):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        for part in plan.split("BroadcastExchange")[1:]:
+            assert "explode" not in part.split("BroadcastExchange")[0].split("Join")[0]
+
+
+def test_most_shared_words_equals_all_pairs_check(spark):
+    from stayledger.operators.text_match import most_shared_words
+
+    rnd = random.Random(9)
+    words = ["casa", "mar", "ribeira", "azul", "monte", "t2", *(f"word{n}" for n in range(14))]
+    texts, names = (sorted({" ".join(rnd.choices(words[: rnd.choice([6, 20])], k=rnd.randint(1, 16))) for _ in range(60)}) for _ in range(2))
+    l = spark.createDataFrame([(s,) for s in [*texts, ""]], "lk string")
+    r = spark.createDataFrame([(s, f"P{rnd.randint(10, 40)}") for s in names], "rk string, id string")
+    got = {x.lk: (-x.shared, x.id) for x in most_shared_words(l, "lk", r, "rk", "id").collect()}
+    want = {}
+    for a, (b, owner) in itertools.product(texts, r.collect()):
+        if (shared := sum(len(w) > 3 and w in b.split() for w in a.split())) > 1:
+            want[a] = min(want.get(a, (0, "")), (-shared, owner))
+    assert got == want

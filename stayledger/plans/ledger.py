@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.money import is_live
 from stayledger.sources.tables import Tables
 
+#: A block of days holds BLOCK blocks of the level below; the largest ones reach beyond the year 9999.
+BLOCK, LEVELS = 8, 8
+
 
 def company_pnl_monthly(pnl: DataFrame, accounts: DataFrame) -> DataFrame:
     """Ledger by entity, year, month, management category and account class.
@@ -57,24 +60,66 @@ def tier_as_of(cur: DataFrame, tier_history: DataFrame) -> DataFrame:
     return as_of_interval(stays, "property_id", "checkin_date", tier_history, "property_id", ["tier"])
 
 
+def day_number(date: Column) -> Column:
+    return F.datediff(date, F.lit("0001-01-01").cast("date"))
+
+
+def every_stay() -> Column:
+    return F.struct(F.lit(-1).alias("level"), F.lit(0).cast("bigint").alias("block"))
+
+
+def blocks_of_day(day: Column) -> Column:
+    """The block of each level that holds the day, and one block of all stays."""
+    levels = [F.struct(F.lit(n).alias("level"), F.floor(day / BLOCK**n).alias("block")) for n in range(LEVELS)]
+    return F.when(day.isNull(), F.array(every_stay())).otherwise(F.array(every_stay(), *levels))
+
+
+def blocks_of_range(first: Column, last: Column) -> Column:
+    """The fewest blocks that cover the days from `first` to `last` exactly; with both open, the block of all stays."""
+    low, end = F.coalesce(day_number(first), F.lit(0)), F.coalesce(day_number(last) + 1, F.lit(BLOCK**LEVELS))
+
+    def between(start: Column, stop: Column, level: int) -> Column:
+        numbers = F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(numbers, lambda n: F.struct(F.lit(level).alias("level"), n.alias("block")))
+
+    parts = []
+    for level in range(LEVELS):
+        start, stop = F.ceil(low / BLOCK**level), F.floor(end / BLOCK**level)
+        if level + 1 < LEVELS:  # what larger blocks cover is left to them
+            inner = F.least(stop, F.ceil(low / BLOCK ** (level + 1)) * BLOCK)
+            outer = F.greatest(inner, F.floor(end / BLOCK ** (level + 1)) * BLOCK)
+            parts += [between(start, inner, level), between(outer, stop, level)]
+        else:
+            parts.append(between(start, stop, level))
+    return F.when(first.isNull() & last.isNull(), F.array(every_stay())).otherwise(F.concat(*parts))
+
+
 def pricing_outcomes(decisions: DataFrame, cur: DataFrame, measured_at: dt.datetime) -> DataFrame:
     """Per pricing decision: live stays of its property booked after the decision and by
-    `measured_at`, with check-in inside the decision's date range (open ends unbounded)."""
-    live = cur.filter(is_live(F.col("status"))).select(
-        F.col("property_id").alias("_pid"), "booked_at", "checkin_date", "gross_total"
-    )
+    `measured_at`, with check-in inside the decision's date range (open ends unbounded).
+
+    A busy property has too many decisions and stays to pair them.  Days are grouped into
+    blocks of several sizes; a decision reads, from each block that its range is made of,
+    the running totals of the stays booked after it.
+    """
     m = F.lit(measured_at).cast("timestamp")
-    cond = (
-        (decisions["property_id"] == live["_pid"])
-        & (live["booked_at"] > decisions["decision_at"])
-        & (live["booked_at"] <= m)
-        & (decisions["date_range_from"].isNull() | (live["checkin_date"] >= decisions["date_range_from"]))
-        & (decisions["date_range_to"].isNull() | (live["checkin_date"] <= decisions["date_range_to"]))
+    live = cur.filter(is_live(F.col("status")) & (F.col("booked_at") <= m) & F.col("property_id").isNotNull()).select(
+        "property_id", F.explode(blocks_of_day(day_number(F.col("checkin_date")))).alias("place"), F.col("booked_at").alias("at"),
+        F.lit(False).alias("asks"), F.lit(None).cast(decisions.schema["id"].dataType).alias("id"), F.lit(1).alias("stays"), "gross_total",
+    )
+    asked = decisions.filter(F.col("property_id").isNotNull() & F.col("decision_at").isNotNull()).select(
+        "property_id", F.explode(blocks_of_range(F.col("date_range_from"), F.col("date_range_to"))).alias("place"),
+        F.col("decision_at").alias("at"), F.lit(True).alias("asks"), "id", F.lit(0).alias("stays"),
+        F.lit(None).cast(cur.schema["gross_total"].dataType).alias("gross_total"),
     )
-    j = decisions.select("id", "property_id", "decision_at", "date_range_from", "date_range_to").join(live, cond, "left")
-    return j.groupBy("id").agg(
-        F.count("_pid").cast("int").alias("reservations_after_decision"),
-        F.coalesce(F.sum("gross_total"), F.lit(0)).cast("decimal(18,2)").alias("revenue_after_decision"),
+    later = Window.partitionBy("property_id", "place").orderBy(F.desc("at"), F.desc("asks")).rowsBetween(Window.unboundedPreceding, 0)
+    found = live.unionByName(asked).select(
+        "asks", "id", F.sum("stays").over(later).alias("stays"), F.sum("gross_total").over(later).alias("gross")
+    ).filter("asks").drop("asks")
+    none = decisions.select("id", F.lit(0).cast("bigint").alias("stays"), F.lit(None).cast(found.schema["gross"].dataType).alias("gross"))
+    return none.unionByName(found).groupBy("id").agg(
+        F.sum("stays").cast("int").alias("reservations_after_decision"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(18,2)").alias("revenue_after_decision"),
     ).select(F.col("id").alias("decision_id"), "reservations_after_decision", "revenue_after_decision",
              m.alias("outcome_measured_at"))
 

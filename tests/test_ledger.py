@@ -44,3 +44,30 @@ def test_pricing_outcomes(spark):
         "property_id string, status string, booked_at timestamp, checkin_date date, gross_total decimal(10,2)")
     r = ledger.pricing_outcomes(dec, cur, dt.datetime(2025, 2, 1)).collect()[0]
     assert (r.reservations_after_decision, r.revenue_after_decision) == (1, Decimal("100.00"))
+
+
+def test_pricing_outcomes_equal_all_pairs_without_a_join(spark):
+    """Made-up decisions and stays of two properties, many of them at the same minute."""
+    import random
+    from decimal import Decimal
+
+    rnd = random.Random(4)
+    start, day = dt.datetime(2025, 1, 1), dt.date(2025, 1, 1)
+    moment = lambda: start + dt.timedelta(hours=rnd.randint(0, 60))
+    date = lambda: None if rnd.random() < 0.2 else day + dt.timedelta(days=rnd.randint(0, 200))
+    decisions = [(n // 2, rnd.choice("AB"), moment(), date(), date()) for n in range(120)]
+    stays = [(rnd.choice("AB"), "CONFIRMED", moment(), date(), Decimal(n)) for n in range(150)]
+    made = spark.createDataFrame(decisions, "id long, property_id string, decision_at timestamp, date_range_from date, date_range_to date")
+    cur = spark.createDataFrame(stays, "property_id string, status string, booked_at timestamp, checkin_date date, gross_total decimal(10,2)")
+    until = start + dt.timedelta(hours=50)
+    out = ledger.pricing_outcomes(made, cur, until)
+    want = {}
+    for n, owner, at, first, last in decisions:
+        fits = [
+            gross for other, _, booked, checkin, gross in stays
+            if other == owner and at < booked <= until and (first is None or checkin and checkin >= first) and (last is None or checkin and checkin <= last)
+        ]
+        count, total = want.get(n, (0, 0))
+        want[n] = count + len(fits), total + sum(fits)
+    assert {r[0]: (r[1], r[2]) for r in out.collect()} == want
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()

@@ -146,6 +146,13 @@ def rows_by(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[list[tup
         yield list(group)
 
 
+def among_sorted(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in `known`, which is in order and is not sorted or copied again."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def answer_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Returns to each batch those of its sequences that another batch has, too."""
     for rows in rows_by(batches, 0):
@@ -158,7 +165,7 @@ def answer_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         answers = []
         for row, hashes in zip(rows, asked, strict=True):
             owners = np.frombuffer(row[3], np.uint16)
-            found = np.isin(hashes, twice, assume_unique=True) & (owners != MANY)
+            found = among_sorted(hashes, twice) & (owners != MANY)
             if found.any():
                 answers.append((row[0], row[1], pack_sorted(hashes[found]), owners[found].tobytes(), None, None))
         if answers:

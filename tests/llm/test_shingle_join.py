@@ -1,6 +1,7 @@
 """Similar texts against brute force. All texts are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 
@@ -76,3 +77,14 @@ def test_sorted_hashes_are_packed_and_unpacked():
     for hashes in [[], [0], [2**64 - 1], [0, 0, 5, 2**63, 2**64 - 1, 2**64 - 1]]:
         hashes = np.array(hashes, np.uint64)
         assert shingle_join.unpack_sorted(shingle_join.pack_sorted(hashes)).tolist() == hashes.tolist()
+
+
+def test_many_small_batches_are_answered_without_sorting_all_repeats_for_each():
+    many = np.arange(1, 1_000_001, dtype=np.uint64) << np.uint64(20)
+    asked = [many, many, *(many[k::2000] + np.uint64(k % 2) for k in range(600))]
+    rows = [(0, k, shingle_join.pack_sorted(some), bytes(2 * len(some)), None, None) for k, some in enumerate(asked)]
+    start = time.process_time()
+    answers = {row[1]: row[2] for batch in shingle_join.answer_repeats(iter([shingle_join.binary_rows(rows)])) for row in zip(*(column.to_pylist() for column in batch.columns))}
+    assert time.process_time() - start < 10
+    assert set(answers) == {0, 1, *range(2, 602, 2)}
+    assert all((shingle_join.unpack_sorted(answers[k]) == asked[k]).all() for k in answers)

@@ -29,6 +29,11 @@ BOOKINGS = (
 REFUSED_PAGES = PAGE_SCHEMA
 REFUSED_RECORDS = "page_id string, record string"
 
+PARSED_SCHEMA = f"{PAGE_SCHEMA}, records array<struct<{RECORD}>>"
+
+#: For files of pages, which are large rows: a row group, which one task reads at once, holds few of them.
+ROW_GROUPS = {"parquet.block.row.count.limit": 10}
+
 
 def read_pages(pages: DataFrame) -> DataFrame:
     """Adds `records`, the reservations of each page, NULL for a page that is broken."""
@@ -87,7 +92,10 @@ class PageIntake:
         self.spark, self.root = configure(spark), root.rstrip("/")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        pages = read_pages(batch).persist()
+        # Parsed once into files: in memory they would take many times that room in each task.
+        parsed = f"{self.root}/parsed/batch={number}"
+        read_pages(batch).write.mode("overwrite").options(**ROW_GROUPS).parquet(parsed)
+        pages = self.spark.read.schema(PARSED_SCHEMA).parquet(parsed)
         records = records_of(pages)
         named = records.filter("source_id is not null").select(
             "source_id", "record.status", F.col("record.checkIn").alias("checkin"), F.col("record.checkOut").alias("checkout"),
@@ -102,7 +110,6 @@ class PageIntake:
         }
         for name, rows in tables.items():
             rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={number}")
-        pages.unpersist()
 
     def run(self, landing: str, files_at_once: int = 1000) -> None:
         """Applies all pages that landed since the last run, at most `files_at_once` files per batch, then stops."""

@@ -3,12 +3,15 @@
 import json
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stayledger.session import work_folder
 from stayledger.sources import accounting
 from stayledger.sources.stored import numbered_folders
+from stayledger.streaming import page_intake
 from stayledger.streaming.page_intake import PAGE_SCHEMA, PageIntake
 from tests.builders import table, ts
 
@@ -79,3 +82,17 @@ def test_pages_are_applied_once_and_broken_ones_set_aside(spark):
     assert {r.source_id: (r.gross_total, r.updated_at.day) for r in intake.bookings().collect()} == {"A": (Decimal("10.01"), 2), "B": (Decimal("0.00"), 4)}
     assert sorted(r.page_id for r in intake.refused_pages().collect()) == ["2", "3", "5"]
     assert [r.page_id for r in intake.refused_records().collect()] == ["1"]
+
+
+def test_pages_are_parsed_into_files_of_small_row_groups_and_not_kept_in_memory(spark, monkeypatch):
+    root = work_folder(spark, "test-large-pages")
+    levels, outcomes = [], page_intake.page_outcomes
+    monkeypatch.setattr(page_intake, "page_outcomes", lambda pages: levels.append(pages.storageLevel) or outcomes(pages))
+    spark.range(95).selectExpr("cast(id as string) page_id", "'[]' body").coalesce(1).write.parquet(f"{root}/landing")
+    intake = PageIntake(spark, f"{root}/master")
+    intake.run(f"{root}/landing")
+    assert intake.outcomes().count() == 95
+    assert [level.useMemory for level in levels] == [False]
+    files = Path(root.removeprefix("file:")).glob("master/parsed/*/*.parquet")
+    groups = [found.row_group(k).num_rows for found in map(pq.read_metadata, files) for k in range(found.num_row_groups)]
+    assert sum(groups) == 95 and max(groups) <= 10

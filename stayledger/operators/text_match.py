@@ -48,7 +48,8 @@ def containment_pairs(
     Both inputs keep their columns; key columns must have different names.
     Empty keys never match.  Only lengths that the shorter texts have are cut out of
     the longer ones.  There are many more substrings than texts, which Spark's size
-    estimate does not know, so a merge join is asked for: they are never broadcast.
+    estimate does not know, so merge joins are asked for: neither substrings nor texts
+    are ever broadcast, and the driver's memory does not grow with them.
     """
     l = left.filter(F.length(left_key) > 0)
     r = right.filter(F.length(right_key) > 0)
@@ -60,7 +61,7 @@ def containment_pairs(
         parts = whole.select("_whole", outer_key).distinct().crossJoin(lengths).select(
             "_whole", F.explode(substring_hashes(F.col(outer_key), F.col("_lengths"))).alias("_part")
         )
-        pairs = heads.join(parts.hint("merge"), "_part").join(whole, "_whole")
+        pairs = heads.join(parts.hint("merge"), "_part").join(whole.hint("merge"), "_whole")
         return pairs.filter(F.col(outer_key).contains(F.col(inner_key))).select(*l.columns, *r.columns)
 
     return inside(r, right_key, l, left_key).unionByName(inside(l, left_key, r, right_key)).distinct()

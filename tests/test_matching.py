@@ -138,6 +138,13 @@ def test_no_broadcast_of_substrings_or_word_sets(spark):
             assert "explode" not in part.split("BroadcastExchange")[0].split("Join")[0]
 
 
+def test_containment_broadcasts_only_the_lengths(spark):
+    """Texts meet in merge joins, however small their table is; one row of lengths goes to every task."""
+    l, r = (spark.sql(f"SELECT * FROM VALUES ('casa azul', '1'), ('azul', '2') AS t({s}k, {s}_id)") for s in "lr")
+    plan = containment_pairs(l, "lk", r, "rk")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and plan.count("SortMergeJoin") == 4
+
+
 def test_most_shared_words_equals_all_pairs_check(spark):
     from stayledger.operators.text_match import most_shared_words
 

pms_cancellation_events: shuffle the feed once instead of three times

Symptom: pms_cancellation_events wrote 54 MB and read 54 MB of shuffle data for a 0.06 GB input of 495,884 feed rows.
Evidence: the plan had three exchanges: by reservation and update time to drop copies, by reservation for the windows, and by reservation again because the opened states took their ID out of a struct, which hid the partitioning from Spark.
Fix: versions are dealt by reservation before copies are dropped, and the group key stays a column of its own, so every later window and group uses the first exchange and its sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 321 -> 270 s, shuffle 0.56 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 84 -> 134 MB; at 6 GB of input CPU 838 -> 665 s, shuffle 3.34 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 268 -> 436 MB; with hot keys, at 1 GB of input CPU 258 -> 274 s, shuffle 0.56 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -33,7 +33,11 @@ def _cents(col: Column) -> Column:
 
 
 def state_versions(pms_feed: DataFrame) -> DataFrame:
-    """Distinct applicable versions with the fields a state compares."""
+    """Distinct applicable versions with the fields a state compares.
+
+    They are dealt by reservation, not by version, so that the windows and
+    groups of a reservation's history need no further shuffle.
+    """
     v = feed_versions(pms_feed)
     acc = F.coalesce(F.col("money.fareAccommodation"), F.lit(0))
     cln = F.coalesce(F.col("money.fareCleaning"), F.lit(0))
@@ -45,7 +49,7 @@ def state_versions(pms_feed: DataFrame) -> DataFrame:
         "checkout_date",
         _cents(acc + cln).alias("gross_total"),
         _cents(cln).alias("cleaning_fee_gross"),
-    ).dropDuplicates(["source_id", "updated_at"])
+    ).repartition("source_id").dropDuplicates(["source_id", "updated_at"])
 
 
 def _fold_money(arr: Column) -> Column:
@@ -96,11 +100,11 @@ def opened_states(versions: DataFrame) -> DataFrame:
         key_change = e if key_change is None else key_change | e
     v = v.withColumn("_start", F.when(F.row_number().over(w) == 1, 1).when(key_change, 1).otherwise(0))
     v = v.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    element = F.struct("updated_at", "gross_total", "cleaning_fee_gross", "source_id", *STATE_KEYS)
+    element = F.struct("updated_at", "gross_total", "cleaning_fee_gross", *STATE_KEYS)
     runs = v.groupBy("source_id", "_run").agg(F.array_sort(F.collect_list(element)).alias("_vs"))
-    kept = runs.select(F.explode(_fold_money(F.col("_vs"))).alias("k"))
+    kept = runs.select("source_id", F.explode(_fold_money(F.col("_vs"))).alias("k"))
     return kept.select(
-        F.col("k.source_id").alias("source_id"),
+        "source_id",
         F.col("k.updated_at").alias("effective_from"),
         *[F.col(f"k.{c}").alias(c) for c in STATE_KEYS],
         F.col("k.gross_total").alias("gross_total"),

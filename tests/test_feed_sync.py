@@ -39,6 +39,36 @@ def test_cancellation_only_on_change(spark):
     assert [r.previous_status for r in ev] == [None, "CONFIRMED"]
 
 
+def test_cancellations_shuffle_the_feed_once(spark):
+    f = feed(spark, [{"id": "A", "updated": "2025-01-01T00:00:00Z"}])
+    plan = fs.pms_cancellation_events(f)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_history_of_copies_and_of_rows_without_id_time_or_dates(spark):
+    rows = [
+        {"id": "A", "updated": "2025-01-01T00:00:00Z"},
+        {"id": "A", "updated": "2025-01-02T00:00:00Z", "status": "canceled", "acc": None, "cln": None},
+        {"id": None, "updated": "2025-01-01T00:00:00Z", "checkin": None},
+        {"id": None, "updated": "2025-01-03T00:00:00Z", "checkin": None, "status": "expired"},
+        {"id": "B", "updated": None, "status": "canceled"},
+        {"id": "B", "updated": "2025-01-04T00:00:00Z", "status": ""},
+        {"id": "C", "updated": "2025-01-05T00:00:00Z", "status": None},
+    ]
+    f = feed(spark, rows * 3).repartition(5)
+    h = fs.pms_state_history(f)
+    got = {(r.source_id, r.effective_from and r.effective_from.day, r.status, r.effective_to and r.effective_to.day)
+           for r in h.collect()}
+    assert h.count() == len(got) == 6
+    assert got == {
+        ("A", 1, "CONFIRMED", 2), ("A", 2, "CANCELLED", None), (None, 1, "CONFIRMED", 3), (None, 3, "CANCELLED", None),
+        ("B", None, "CANCELLED", 4), ("B", 4, "PENDING", None),
+    }
+    events = {(r.source_id, r.event_at and r.event_at.day, r.previous_status) for r in fs.pms_cancellation_events(f).collect()}
+    assert events == {("A", 2, "CONFIRMED"), (None, 3, "CONFIRMED"), ("B", None, None)}
+    assert fs.pms_cancellation_events(f.limit(0)).count() == 0
+
+
 def test_quarantine_reasons_in_order(spark):
     f = feed(spark, [
         {"id": "1", "updated": "2025-01-01T00:00:00Z", "checkin": None},

@@ -127,15 +127,19 @@ def pms_state_history(pms_feed: DataFrame) -> DataFrame:
     )
 
 
+def turned_cancelled(states: DataFrame) -> DataFrame:
+    """The event of each CANCELLED state whose `previous_status` is another one or none."""
+    return states.filter(
+        (F.col("status") == "CANCELLED")
+        & (F.col("previous_status").isNull() | (F.col("previous_status") != "CANCELLED"))
+    ).select("source_id", F.col("effective_from").alias("event_at"), "previous_status")
+
+
 def cancellation_events(history: DataFrame) -> DataFrame:
     """One event each time a reservation's state turns CANCELLED, with the status it left."""
     w = Window.partitionBy("source_id").orderBy("effective_from")
     prev = F.lag("status").over(w)
-    h = history.select("source_id", "effective_from", "status", prev.alias("previous_status"))
-    return h.filter(
-        (F.col("status") == "CANCELLED")
-        & (F.col("previous_status").isNull() | (F.col("previous_status") != "CANCELLED"))
-    ).select("source_id", F.col("effective_from").alias("event_at"), "previous_status")
+    return turned_cancelled(history.select("source_id", "effective_from", "status", prev.alias("previous_status")))
 
 
 def pms_cancellation_events(pms_feed: DataFrame) -> DataFrame:
@@ -360,18 +364,16 @@ class FeedSync:
         fresh_states = state_versions(batch).join(current, "source_id", "left").filter(
             F.col("_applied").isNull() | (F.col("updated_at") > F.col("_applied"))
         ).drop("_applied").withColumn("_seed", F.lit(False))
-        touched = fresh_states.select("source_id").distinct()
+        touched = fresh.select("source_id").distinct()
         seeded = seed.join(touched, "source_id", "left_semi").unionByName(fresh_states)
         opened = opened_states(seeded.drop("_seed"))
         seed_keys = seed.select("source_id", F.col("updated_at").alias("effective_from"), F.lit(True).alias("_s"))
         opened_all = opened.join(seed_keys, ["source_id", "effective_from"], "left")
-        new_states = opened_all.filter(F.col("_s").isNull()).drop("_s")
         w = Window.partitionBy("source_id").orderBy("effective_from")
         with_prev = opened_all.withColumn("previous_status", F.lag("status").over(w))
-        events = with_prev.filter(F.col("_s").isNull()).filter(
-            (F.col("status") == "CANCELLED")
-            & (F.col("previous_status").isNull() | (F.col("previous_status") != "CANCELLED"))
-        ).select("source_id", F.col("effective_from").alias("event_at"), "previous_status")
+        # states and events are both written from these rows, so the history is folded once
+        new_states = with_prev.filter(F.col("_s").isNull()).drop("_s").persist()
+        events = turned_cancelled(new_states)
 
         def write(df: DataFrame, name: str) -> None:
             (
@@ -380,10 +382,8 @@ class FeedSync:
                 .parquet(f"{self._path(name)}/batch_id={batch_id}")
             )
 
-        new_states = new_states.persist()
-        events = events.persist()
         write(headers, "headers")
-        write(new_states, "states")
+        write(new_states.drop("previous_status"), "states")
         write(events, "events")
         write(
             bad.select(F.col("_id").alias("source_id"), feed_time(F.col("updatedAt")).alias("updated_at"),
@@ -398,7 +398,6 @@ class FeedSync:
         )
         write(summary, "runs")
         new_states.unpersist()
-        events.unpersist()
         batch.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)

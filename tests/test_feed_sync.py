@@ -215,3 +215,36 @@ def test_history_has_exactly_one_open_state_per_reservation(spark, odd_dir):
     per = h.groupBy("source_id").agg(F.count_if(F.col("effective_to").isNull()).alias("open"))
     assert per.filter(F.col("open") != 1).count() == 0
     assert h.filter(F.col("effective_to").isNotNull() & (F.col("effective_to") <= F.col("effective_from"))).count() == 0
+
+
+def test_stream_folds_each_batch_once_into_states_and_events(spark, monkeypatch):
+    kept, turned_cancelled = [], fs.turned_cancelled
+    monkeypatch.setattr(fs, "turned_cancelled", lambda states: kept.append(states.storageLevel) or turned_cancelled(states))
+    first = [
+        {"id": "A", "updated": "2025-01-01T00:00:00Z"},
+        {"id": "A", "updated": "2025-01-01T00:00:00Z"},
+        {"id": "B", "updated": "2025-01-01T00:00:00Z", "status": "canceled"},
+        {"id": "C", "updated": "2025-01-01T00:00:00Z", "status": None, "listing": None},
+        {"id": "D", "updated": "2025-01-01T00:00:00Z", "checkin": None, "acc": None, "cln": None},
+    ]
+    second = [
+        {"id": "A", "updated": "2025-01-02T00:00:00Z", "status": "declined"},
+        {"id": "A", "updated": "2025-01-03T00:00:00Z", "status": "expired", "acc": "50"},
+        {"id": "B", "updated": "2025-01-02T00:00:00Z", "status": "cancelled", "acc": "50"},
+        {"id": "B", "updated": "2025-01-01T00:00:00Z", "status": "canceled"},
+    ]
+    work = tempfile.mkdtemp(prefix="sync-")
+    sync = fs.FeedSync(spark, os.path.join(work, "master"))
+    for k, rows in enumerate((first, second)):
+        feed(spark, rows).write.parquet(os.path.join(work, "land", f"part-{k}"))
+        sync.run(os.path.join(work, "land", "*"), os.path.join(work, "ckpt"))
+    assert [level.useMemory for level in kept] == [True, True]
+    batch = fs.pms_state_history(feed(spark, first + second))
+    assert sorted(sync.states().collect()) == sorted(batch.select(*sync.states().columns).collect())
+    read = lambda name: spark.read.parquet(os.path.join(work, "master", name))
+    events = {(r.source_id, r.event_at.day, r.previous_status) for r in read("events").collect()}
+    assert events == {("A", 2, "CONFIRMED"), ("B", 1, None)}
+    assert "previous_status" not in read("states").columns
+    assert [(r.source_id, r.reason) for r in read("quarantine").collect()] == [("C", "no_status")]
+    runs = read("runs").orderBy("batch_id").select("fetched", "bad_records", "states_created", "cancellations")
+    assert [tuple(r) for r in runs.collect()] == [(5, 1, 3, 1), (4, 0, 3, 1)]

pms_feed_sync_stream: keep only the columns that a batch applies

Symptom: the kept copy of a micro-batch took 373 MB of memory for a 0.06 GB input, and making it was the slowest stage of pms_feed_sync_stream.
Evidence: a batch reaches foreachBatch as a finished scan, so nothing chosen later narrows it; guests, listings and invoice items were read, kept and passed over five times though no step uses them.
Fix: the stream selects the applied columns and the two fares before its batches are formed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 900 -> 674 s, shuffle 1.97 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 27.15 -> 4.98 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3029 -> 1694 s, shuffle 11.86 -> 5.58 GB, spill 0.71 -> 0.00 GB, read 102.42 -> 30.19 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 839 -> 575 s, shuffle 1.96 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 27.25 -> 4.99 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -246,6 +246,11 @@ def feed_record_quarantine(pms_feed: DataFrame, pms_listings: DataFrame) -> Data
 
 # ---------------------------------------------------------------- the stream
 
+#: What a batch uses of the feed, besides its fares. Batches are kept in memory, and guests and invoices would fill most of it.
+APPLIED_COLUMNS = (
+    "_id", "status", "checkIn", "checkOut", "createdAt", "updatedAt", "source", "listingId", "confirmationCode", "guestsCount",
+)
+
 HEADER_COLUMNS = (
     "source_id", "listing_id", "status", "checkin_date", "checkout_date", "channel", "gross_total", "updated_at",
 )
@@ -408,8 +413,9 @@ class FeedSync:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(feed_path)
+        fares = F.struct("money.fareAccommodation", "money.fareCleaning").alias("money")
         q = (
-            stream.writeStream.foreachBatch(lambda df, bid: self.apply_batch(df, bid))
+            stream.select(*APPLIED_COLUMNS, fares).writeStream.foreachBatch(lambda df, bid: self.apply_batch(df, bid))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

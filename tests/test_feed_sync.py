@@ -248,3 +248,13 @@ def test_stream_folds_each_batch_once_into_states_and_events(spark, monkeypatch)
     assert [(r.source_id, r.reason) for r in read("quarantine").collect()] == [("C", "no_status")]
     runs = read("runs").orderBy("batch_id").select("fetched", "bad_records", "states_created", "cancellations")
     assert [tuple(r) for r in runs.collect()] == [(5, 1, 3, 1), (4, 0, 3, 1)]
+
+
+def test_stream_batches_hold_only_what_is_applied(spark):
+    work = tempfile.mkdtemp(prefix="sync-")
+    feed(spark, [{"id": "A", "updated": "2025-01-01T00:00:00Z"}]).write.parquet(os.path.join(work, "land"))
+    sync, seen = fs.FeedSync(spark, os.path.join(work, "master")), []
+    sync.apply_batch = lambda batch, number: seen.append(batch.schema)
+    sync.run(os.path.join(work, "land"), os.path.join(work, "ckpt"))
+    assert seen[0]["money"].dataType.names == ["fareAccommodation", "fareCleaning"]
+    assert not {"guest", "listing", "integration"} & {*seen[0].names}

pms_page_intake: store page text only for broken pages and mark them in the parsed files

Symptom: pms_page_intake wrote the text of every page a second time, beside the reservations parsed from it, and opened all parsed reservations just to find broken pages.
Evidence: for a 0.06 GB feed the parsed files took 170 MB, most of it text that no step reads; the step that sets broken pages aside tested the nested list of reservations, which Parquet cannot filter by, and so read all 8,160 pages.
Fix: the parsed files hold the text of broken pages only, and a flag tells whether a page was applied; outcomes and refused pages use the flag, which Spark passes to the Parquet reader.
Effect: at 1 GB of input CPU 704 -> 590 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.06 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 109 -> 117 MB; at 6 GB of input CPU 2814 -> 2500 s, shuffle 14.30 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 28.09 -> 17.42 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 151 -> 336 MB; with hot keys, at 1 GB of input CPU 714 -> 643 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.03 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 109 -> 117 MB.

@@ -29,19 +29,20 @@ BOOKINGS = (
 REFUSED_PAGES = PAGE_SCHEMA
 REFUSED_RECORDS = "page_id string, record string"
 
-PARSED_SCHEMA = f"{PAGE_SCHEMA}, records array<struct<{RECORD}>>"
+PARSED_SCHEMA = f"{PAGE_SCHEMA}, applied boolean, records array<struct<{RECORD}>>"
 
 #: For files of pages, which are large rows: a row group, which one task reads at once, holds few of them.
 ROW_GROUPS = {"parquet.block.row.count.limit": 10}
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Adds `records`, the reservations of each page, NULL for a page that is broken."""
+    """Each page's reservations as `records`, or for a broken page, which is not `applied`, its text as `body`."""
     text = F.trim("body")
     whole = F.when(text.startswith("["), F.concat(F.lit('{"results":'), text, F.lit("}"))).otherwise(text)
     page = F.from_json(whole, f"results array<struct<{RECORD}>>, broken string", {"columnNameOfCorruptRecord": "broken"})
+    records = F.when(F.col("page.broken").isNull(), F.col("page.results"))
     return pages.withColumn("page", page).select(
-        "page_id", "body", F.when(F.col("page.broken").isNull(), F.col("page.results")).alias("records")
+        "page_id", F.when(records.isNull(), F.col("body")).alias("body"), records.isNotNull().alias("applied"), records.alias("records")
     )
 
 
@@ -68,8 +69,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
         F.max(F.when(named, F.col("updated_at"))).alias("latest_update"),
     )
     outcome = F.when(F.col("applied"), "applied").otherwise("quarantined").alias("outcome")
-    found = pages.select("page_id", F.col("records").isNotNull().alias("applied"))
-    return found.join(totals, F.col("page_id") == F.col("id"), "left").select(
+    return pages.select("page_id", "applied").join(totals, F.col("page_id") == F.col("id"), "left").select(
         "page_id",
         outcome,
         *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("records", "bad_records")],
@@ -105,7 +105,7 @@ class PageIntake:
         tables = {
             "pages": page_outcomes(pages),
             "bookings": newest_bookings(named),
-            "refused_pages": pages.filter("records is null").select("page_id", "body"),
+            "refused_pages": pages.filter("not applied").select("page_id", "body"),
             "refused_records": records.filter("source_id is null").select("page_id", F.to_json("record").alias("record")),
         }
         for name, rows in tables.items():

@@ -96,3 +96,22 @@ def test_pages_are_parsed_into_files_of_small_row_groups_and_not_kept_in_memory(
     files = Path(root.removeprefix("file:")).glob("master/parsed/*/*.parquet")
     groups = [found.row_group(k).num_rows for found in map(pq.read_metadata, files) for k in range(found.num_row_groups)]
     assert sum(groups) == 95 and max(groups) <= 10
+
+
+def test_page_text_is_kept_only_where_a_page_is_broken(spark):
+    # The pages are made up for this test, the broken ones too.
+    root = work_folder(spark, "test-page-text")
+    good, other = ('{"results": [{"_id": "%s", "money": {"fareCleaning": 2}}]}' % name for name in "AB")
+    pages = [("1", good), ("2", good[:-1]), ("3", None), ("4", ""), ("5", other), ("5", other), (None, good), (None, "{"), ("6", '{"results": null}')]
+    spark.createDataFrame(pages, PAGE_SCHEMA).write.parquet(f"{root}/landing")
+    intake = PageIntake(spark, f"{root}/master")
+    intake.run(f"{root}/landing")
+    parsed = spark.read.schema(page_intake.PARSED_SCHEMA).parquet(f"{root}/master/parsed")
+    assert {r.body for r in parsed.filter("records is not null").collect()} == {None}
+    refused = [(None, "{"), ("2", good[:-1]), ("3", None), ("4", ""), ("6", '{"results": null}')]
+    assert sorted(map(str, map(tuple, intake.refused_pages().collect()))) == sorted(map(str, refused))
+    got = sorted(str((r.page_id, r.outcome, r.records, str(r.gross_total))) for r in intake.outcomes().collect())
+    assert got == sorted(map(str, [
+        ("1", "applied", 1, "2.00"), *[(name, "quarantined", 0, "0.00") for name in ("2", "3", "4", "6", None)],
+        ("5", "applied", 2, "4.00"), ("5", "applied", 2, "4.00"), (None, "applied", 0, "0.00"),
+    ]))
